@@ -2,12 +2,14 @@
 
 Jobs write only under the folder the cluster names as its checkpoint
 directory (``spark.checkpoint.dir``), which is shared by every executor and
-survives the loss of any one of them. The library never chooses a
-machine-local folder itself.
+survives the loss of any one of them. On a cluster the library never picks
+a folder itself; only a local-mode session (one machine, as in tests and
+development) without one gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
     found = checkpoint_dir(spark)
+    if not found and spark.sparkContext.master.startswith("local"):
+        found = tempfile.mkdtemp(prefix="basketry-checkpoint-")
     if not found:
         raise RuntimeError(
             "No checkpoint directory is set. Set spark.checkpoint.dir (or call "
