@@ -14,8 +14,11 @@ with the widest spread (approximate quantiles give the cuts). Pass 1 finds
 each row's k nearest inside its own strip; that k-th distance r bounds the
 search, so pass 2 sends the row only to the other strips that overlap
 [x - r, x + r] on the strip axis, which holds every closer row. The two
-candidate lists are merged per row. Each task sees one strip and the rows
-sent to it.
+candidate lists are merged per row. A strip that many rows share because
+they tie on the strip axis is cut into sub-strips of about `strip_size`
+rows by a hash of the key; the pass-1 radius from a sub-strip still bounds
+the search, and pass 2 then also visits the row's sibling sub-strips. Each
+task sees one sub-strip and the rows sent to it, however the values pile up.
 
 All draws come from seeded hashes of keys, so the result does not depend
 on partitioning.
@@ -100,8 +103,17 @@ def nearest_neighbours(
     else:
         bucket = Bucketizer(splits=splits, inputCol=f"_s{axis}", outputCol="_strip")
         stripped = bucket.transform(pts)
+        # One row per strip: how many sub-strips each needs.
+        subs = F.broadcast(
+            stripped.groupBy("_strip").agg(
+                F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(strip_size))).cast("int").alias("_nsub")
+            )
+        )
+        stripped = stripped.join(subs, "_strip").withColumn(
+            "_sub", F.pmod(F.xxhash64(F.col("_key")), F.col("_nsub")).cast("int")
+        ).drop("_nsub")
         members = stripped.withColumn("_role", F.lit("m"))
-        first = members.groupBy("_strip").applyInPandas(solver, out_schema)
+        first = members.groupBy("_strip", "_sub").applyInPandas(solver, out_schema)
         radius = first.groupBy("qkey").agg(
             F.max("dist").alias("_r"), F.count("*").alias("_n")
         )
@@ -123,15 +135,26 @@ def nearest_neighbours(
                 "_key",
                 *[f"_s{i}" for i in range(n_feat)],
                 "_strip",
+                "_sub",
                 F.explode(F.sequence(F.col("_blo").cast("int"), F.col("_bhi").cast("int"))).alias("_to"),
             )
-            .filter(F.col("_to") != F.col("_strip").cast("int"))
-            .select("_key", *[f"_s{i}" for i in range(n_feat)], F.col("_to").cast("double").alias("_strip"))
+            .withColumn("_to", F.col("_to").cast("double"))
+            .join(subs.withColumnRenamed("_strip", "_to"), "_to")
+            .select(
+                "*", F.explode(F.sequence(F.lit(0), F.col("_nsub") - 1)).alias("_to_sub")
+            )
+            .filter((F.col("_to") != F.col("_strip")) | (F.col("_to_sub") != F.col("_sub")))
+            .select(
+                "_key",
+                *[f"_s{i}" for i in range(n_feat)],
+                F.col("_to").alias("_strip"),
+                F.col("_to_sub").alias("_sub"),
+            )
             .withColumn("_role", F.lit("q"))
         )
         second = (
             members.unionByName(queries)
-            .groupBy("_strip")
+            .groupBy("_strip", "_sub")
             .applyInPandas(_make_cross_solver(k, n_feat), out_schema)
         )
         cand = first.unionByName(second)
