@@ -11,7 +11,7 @@ the lowest group is 'Low LTV', the second 'Med LTV' and the top two
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.kmeans1d import fit_kmeans_1d, group_index
@@ -102,6 +102,37 @@ def segment_one_hot(dataset: DataFrame) -> DataFrame:
     )
 
 
+def segment_ltv_transition(dataset: DataFrame) -> DataFrame:
+    """How early value segments turn into later LTV tiers.
+
+    One row per (feature-period segment, outcome LTV tier), all nine cells
+    kept: households, their share of the segment's households in percent,
+    and their mean lifetime value (null for an empty cell). It shows how far
+    the RFM segments alone already separate later value, which the tier
+    models then try to improve on. The counts are one aggregation of the
+    model table; the grid it is matched to has nine rows.
+    """
+    from basketry.plans.rfm import SEGMENTS
+
+    spark = dataset.sparkSession
+    cells = dataset.groupBy("segment", "ltv_seg").agg(
+        F.count("*").alias("households"), F.avg(F.col("ltv").cast("double")).alias("mean_ltv")
+    )
+    grid = spark.createDataFrame([(s, t) for s in SEGMENTS for t in TIERS], "segment string, ltv_seg string")
+    filled = grid.join(F.broadcast(cells), ["segment", "ltv_seg"], "left").select(
+        "segment", "ltv_seg", F.coalesce("households", F.lit(0)).cast("bigint").alias("households"), "mean_ltv"
+    )
+    # Nine rows: the per-segment window is trivially small.
+    per_segment = F.sum("households").over(Window.partitionBy("segment"))
+    return filled.select(
+        "segment",
+        "ltv_seg",
+        "households",
+        F.when(per_segment > 0, F.col("households") * 100.0 / per_segment).alias("share_pct"),
+        "mean_ltv",
+    ).orderBy("segment", "ltv_seg")
+
+
 def ltv_train_test_split(
     dataset: DataFrame, frac: float = TRAIN_FRACTION, seed: int = SPLIT_SEED
 ) -> DataFrame:
@@ -200,3 +231,7 @@ def run_ltv_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_ltv_score_vif(spark: SparkSession, base_dir: str) -> DataFrame:
     return ltv_score_vif(run_ltv_dataset(spark, base_dir))
+
+
+def run_segment_ltv_transition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_ltv_transition(ltv_dataset(Tables(spark, base_dir).basket_lines))

@@ -216,3 +216,25 @@ def test_segment_sizes_sum(spark, sf001):
     for period in ("all", "feature"):
         assert sum(r.share for r in rows if r.period == period) == pytest.approx(1.0)
     _ = assert_same
+
+
+def test_segment_ltv_transition_matches_brute_force(spark, sf0001):
+    dataset = L.ltv_dataset(Tables(spark, sf0001).basket_lines).cache()
+    rows = dataset.select("segment", "ltv_seg", "ltv").collect()
+    got = {(r["segment"], r["ltv_seg"]): r for r in L.segment_ltv_transition(dataset).collect()}
+    assert len(got) == len(R.SEGMENTS) * len(L.TIERS)
+    for seg in R.SEGMENTS:
+        in_seg = [r for r in rows if r["segment"] == seg]
+        for tier in L.TIERS:
+            cell = [float(r["ltv"]) for r in in_seg if r["ltv_seg"] == tier]
+            out = got[(seg, tier)]
+            assert out["households"] == len(cell)
+            if in_seg:
+                assert out["share_pct"] == pytest.approx(100.0 * len(cell) / len(in_seg))
+            else:
+                assert out["share_pct"] is None
+            if cell:
+                assert out["mean_ltv"] == pytest.approx(sum(cell) / len(cell))
+            else:
+                assert out["mean_ltv"] is None
+    dataset.unpersist()
