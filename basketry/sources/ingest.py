@@ -9,7 +9,7 @@ quarantined rows always account for the whole input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import campaign_type
@@ -65,17 +65,33 @@ def ingest_products(spark: SparkSession, source: str, out_dir: str, fmt: str = "
         "curr_size_of_product", F.when(size == "", F.lit(None)).otherwise(size)
     )
     others = [c for c in tidy.columns if c != "product_id"]
-    rank = F.row_number().over(
-        Window.partitionBy("product_id").orderBy(*[F.col(c).asc_nulls_first() for c in others])
+    # Identical rows collapse to one row with a count (map-side, so a product
+    # id repeated across much of the feed never piles up in one task). Each
+    # product keeps its smallest row in column order, nulls first; every other
+    # row, and every extra copy of the kept row, is quarantined.
+    counted = tidy.groupBy(*tidy.columns).agg(F.count("*").alias("_n"))
+    row = F.struct(*[F.col(c) for c in others])
+    keep = (
+        counted.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.min(row).alias("_keep"))
     )
-    ranked = tidy.withColumn("_rank", rank).withColumn(
-        "reason",
-        F.when(F.col("product_id").isNull(), F.lit("product_id is null")).when(
-            F.col("_rank") > 1, F.lit("repeated product_id")
-        ),
+    joined = counted.join(keep, "product_id", "left").withColumn(
+        "_kept", F.col("product_id").isNotNull() & row.eqNullSafe(F.col("_keep"))
+    )
+    good = joined.filter("_kept").select(*tidy.columns)
+    extra = F.when(F.col("_kept"), F.col("_n") - 1).otherwise(F.col("_n"))
+    bad = (
+        joined.filter(extra > 0)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), extra.cast("int"))))
+        .withColumn(
+            "reason",
+            F.when(F.col("product_id").isNull(), F.lit("product_id is null")).otherwise(
+                F.lit("repeated product_id")
+            ),
+        )
+        .select(*tidy.columns, "reason")
     )
-    good = ranked.filter(F.col("reason").isNull()).drop("_rank", "reason")
-    bad = ranked.filter(F.col("reason").isNotNull()).drop("_rank")
     good.write.mode("overwrite").parquet(f"{out_dir}/products")
     bad.write.mode("overwrite").parquet(f"{out_dir}/products_quarantine")
     return spark.read.parquet(f"{out_dir}/products")

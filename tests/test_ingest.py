@@ -106,3 +106,27 @@ def test_demographics(spark, odd_dir, scratch):
     assert_same(
         got, odd_dir, f"SELECT household_key, {', '.join(f'trim({a})' for a in A)} FROM demographics"
     )
+
+
+def test_products_repeats_account_for_every_row(spark, scratch):
+    # Made-up catalog rows: id 1 three identical copies and one variant, id 2 once, a null id.
+    cols = ["product_id", "manufacturer", "department", "brand", "commodity_desc",
+            "sub_commodity_desc", "curr_size_of_product"]
+    rows = [
+        (1, 10, "grocery", "National", "A", "a1", "1 LB"),
+        (1, 10, "grocery", "National", "A", "a1", "1 LB"),
+        (1, 10, "grocery", "National", "A", "a1", "1 LB"),
+        (1, 9, "grocery", "Private", "A", "a1", None),
+        (2, 11, " deli ", "National", "B", "b1", " "),
+        (None, 12, "misc", "National", "C", "c1", "2 OZ"),
+    ]
+    src = os.path.join(scratch, "raw_products")
+    spark.createDataFrame(rows, cols).write.parquet(src)
+    out = os.path.join(scratch, "p2")
+    good = I.ingest_products(spark, src, out)
+    kept = sorted((r["product_id"], r["manufacturer"]) for r in good.collect())
+    assert kept == [(1, 9), (2, 11)]
+    bad = spark.read.parquet(os.path.join(out, "products_quarantine"))
+    reasons = sorted((r["product_id"] or 0, r["reason"]) for r in bad.collect())
+    assert reasons == [(0, "product_id is null")] + [(1, "repeated product_id")] * 3
+    assert good.count() + bad.count() == len(rows)
