@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import campaign_type, flag, money_sum, ratio, revenue, zero_money
+from basketry.operators.joins import broadcast_if_small
 from basketry.sources.readers import Tables
 from basketry.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
 
@@ -341,8 +342,8 @@ FROM r LEFT JOIN l USING (household_key)
 def campaign_days(campaigns: DataFrame) -> DataFrame:
     """(campaign, day) for every day of every campaign's inclusive validity period.
 
-    Its size is the number of campaigns times their period length, bounded
-    by the 714-day calendar, so it is small enough to broadcast.
+    Its size is the number of campaigns times their period length; callers
+    broadcast it only after checking that size.
     """
     return campaigns.select(
         "campaign", F.explode(F.sequence("start_day", "end_day")).alias("day")
@@ -362,7 +363,7 @@ def campaign_window_spend(
     """
     targeted = targets.select("household_key", "campaign").distinct()
     n_targeted = targeted.groupBy("campaign").agg(F.count("*").alias("targeted"))
-    cal = F.broadcast(campaign_days(campaigns))
+    cal = broadcast_if_small(campaign_days(campaigns))
     spend = (
         _household_days(lines)
         .join(cal, "day")
@@ -372,7 +373,7 @@ def campaign_window_spend(
     )
     periods = campaigns.select("campaign", "start_day", "end_day")
     reds = (
-        redemptions.join(F.broadcast(periods), "campaign")
+        redemptions.join(broadcast_if_small(periods), "campaign")
         .filter(F.col("day").between(F.col("start_day"), F.col("end_day")))
         .groupBy("campaign")
         .agg(F.count("*").alias("redemptions_in_period"))
@@ -425,7 +426,7 @@ def redemption_anomalies(
     flagged = (
         redemptions.join(tgt, ["household_key", "campaign"], "left")
         .join(cpn, ["coupon_upc", "campaign"], "left")
-        .join(F.broadcast(periods), "campaign", "left")
+        .join(broadcast_if_small(periods), "campaign", "left")
         .select(
             "household_key",
             "day",

@@ -106,3 +106,16 @@ def test_cohort_counts_sql(spark, sf001):
     want = sql_rows(sf001, f"SELECT COUNT(*) FROM ({P.PROPENSITY_DATASET_SQL})")[0][0]
     assert n == want
     _ = Tables(spark, sf001)
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from basketry.operators.joins import broadcast_if_small
+
+    small = spark.range(5)
+    big = spark.range(50)
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = fact.join(broadcast_if_small(small, max_rows=10), fact.k == small.id)
+    plain = fact.join(broadcast_if_small(big, max_rows=10), fact.k == big.id)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+    assert plain.count() == 50 and hinted.count() == 5
