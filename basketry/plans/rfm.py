@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.kmeans1d import GroupFit, fit_kmeans_1d, ranked_score
 from basketry.operators.profile import crosstab_long, describe
 from basketry.plans.households import household_measures
-from basketry.plans.trends import FEATURE_END_WEEK
+from basketry.plans.trends import FEATURE_END_WEEK, OUTCOME_AFTER_WEEK
 from basketry.session import materialize
 from basketry.sources.readers import Tables
 from basketry.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
@@ -93,6 +93,55 @@ def household_rfm_scores_feature_period(
     return score_households(lines.filter(F.col("week_no") <= feature_end)).scores
 
 
+def household_rfm_scores_outcome_period(
+    lines: DataFrame, outcome_after: int = OUTCOME_AFTER_WEEK
+) -> DataFrame:
+    """RFM scores and segment computed on weeks after `outcome_after` only."""
+    return score_households(lines.filter(F.col("week_no") > outcome_after)).scores
+
+
+# Level for a household that buys in one period but not the other.
+ABSENT = "none"
+
+
+def segment_migration(early: DataFrame, late: DataFrame) -> DataFrame:
+    """How households move between value segments from one scoring to the next.
+
+    One row per (from_segment, to_segment) with the household count and its
+    share of the from-segment's households in percent; every cell of the
+    segment grid is kept, with 'none' for households present in only one
+    scoring (new or lapsed). Scores are re-fitted on each period, so a
+    segment means the same relative standing in both.
+    """
+    a = early.select("household_key", F.col("segment").alias("from_segment"))
+    b = late.select("household_key", F.col("segment").alias("to_segment"))
+    cells = (
+        a.join(b, "household_key", "full")
+        .select(
+            F.coalesce("from_segment", F.lit(ABSENT)).alias("from_segment"),
+            F.coalesce("to_segment", F.lit(ABSENT)).alias("to_segment"),
+        )
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count("*").alias("households"))
+    )
+    levels = (*SEGMENTS, ABSENT)
+    grid = early.sparkSession.createDataFrame(
+        [(f, t) for f in levels for t in levels if (f, t) != (ABSENT, ABSENT)],
+        "from_segment string, to_segment string",
+    )
+    filled = grid.join(F.broadcast(cells), ["from_segment", "to_segment"], "left").select(
+        "from_segment", "to_segment", F.coalesce("households", F.lit(0)).cast("bigint").alias("households")
+    )
+    # Fifteen rows: the per-segment window is trivially small.
+    per_from = F.sum("households").over(Window.partitionBy("from_segment"))
+    return filled.select(
+        "from_segment",
+        "to_segment",
+        "households",
+        F.when(per_from > 0, F.col("households") * 100.0 / per_from).alias("share_pct"),
+    ).orderBy("from_segment", "to_segment")
+
+
 def cluster_centres(fits: dict[str, GroupFit], spark: SparkSession) -> DataFrame:
     """Centre, size and within-group sum of squares of each measure's groups, by score."""
     rows = []
@@ -204,3 +253,10 @@ def run_rfm_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_segment_by_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return segment_by_demographics(household_rfm_scores(t.basket_lines), t.demographics)
+
+
+def run_rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = Tables(spark, base_dir).basket_lines
+    return segment_migration(
+        household_rfm_scores_feature_period(lines), household_rfm_scores_outcome_period(lines)
+    )

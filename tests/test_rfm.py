@@ -238,3 +238,26 @@ def test_segment_ltv_transition_matches_brute_force(spark, sf0001):
             else:
                 assert out["mean_ltv"] is None
     dataset.unpersist()
+
+
+def test_segment_migration_matches_brute_force(spark, sf0001):
+    lines = Tables(spark, sf0001).basket_lines
+    early = R.household_rfm_scores_feature_period(lines).cache()
+    late = R.household_rfm_scores_outcome_period(lines).cache()
+    a = {r["household_key"]: r["segment"] for r in early.collect()}
+    b = {r["household_key"]: r["segment"] for r in late.collect()}
+    got = {(r["from_segment"], r["to_segment"]): r for r in R.segment_migration(early, late).collect()}
+    levels = (*R.SEGMENTS, R.ABSENT)
+    assert len(got) == len(levels) ** 2 - 1
+    moves: dict[tuple[str, str], int] = {}
+    for hh in set(a) | set(b):
+        key = (a.get(hh, R.ABSENT), b.get(hh, R.ABSENT))
+        moves[key] = moves.get(key, 0) + 1
+    for (f, t), row in got.items():
+        assert row["households"] == moves.get((f, t), 0)
+        total = sum(n for (ff, _), n in moves.items() if ff == f)
+        if total:
+            assert row["share_pct"] == pytest.approx(100.0 * moves.get((f, t), 0) / total)
+        else:
+            assert row["share_pct"] is None
+    assert sum(r["households"] for r in got.values()) == len(set(a) | set(b))
