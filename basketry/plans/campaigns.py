@@ -416,6 +416,82 @@ LEFT JOIN r USING (campaign)
 """
 
 
+def campaign_uplift(campaigns: DataFrame, targets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per campaign: mean spend in its validity period of targeted and of
+    untargeted buying households, and the difference (targeted minus untargeted).
+
+    A household is a buyer of a campaign's period if it has a purchase line on
+    one of its days; its spend is its net revenue over those days. The
+    difference is a plain comparison of the two groups, not a causal effect:
+    campaigns target households chosen for their value.
+
+    Lines are reduced to household-days, matched to the campaigns running
+    that day through the size-checked campaign calendar, summed per
+    (campaign, household) and flagged by a join to the distinct targeting
+    pairs.
+    """
+    pairs = targets.select("household_key", "campaign").distinct().withColumn("_t", F.lit(True))
+    cal = broadcast_if_small(campaign_days(campaigns))
+    buyers = (
+        _household_days(lines)
+        .join(cal, "day")
+        .groupBy("campaign", "household_key")
+        .agg(money_sum(F.col("rev")).alias("rev"))
+        .join(pairs, ["household_key", "campaign"], "left")
+        .withColumn("_t", F.coalesce(F.col("_t"), F.lit(False)))
+    )
+    t, u = F.col("_t"), ~F.col("_t")
+    agg = buyers.groupBy("campaign").agg(
+        F.count_if(t).alias("targeted_buyers"),
+        F.count_if(u).alias("untargeted_buyers"),
+        F.sum(F.when(t, F.col("rev"))).alias("_t_rev"),
+        F.sum(F.when(u, F.col("rev"))).alias("_u_rev"),
+    )
+    t_mean = F.when(
+        F.col("targeted_buyers") > 0, F.col("_t_rev").cast("double") / F.col("targeted_buyers")
+    )
+    u_mean = F.when(
+        F.col("untargeted_buyers") > 0, F.col("_u_rev").cast("double") / F.col("untargeted_buyers")
+    )
+    return (
+        campaigns.select("campaign", campaign_type(F.col("description")).alias("type"))
+        .join(agg, "campaign", "left")
+        .select(
+            "campaign",
+            "type",
+            F.coalesce("targeted_buyers", F.lit(0)).cast("bigint").alias("targeted_buyers"),
+            F.coalesce("untargeted_buyers", F.lit(0)).cast("bigint").alias("untargeted_buyers"),
+            t_mean.alias("targeted_mean_spend"),
+            u_mean.alias("untargeted_mean_spend"),
+            (t_mean - u_mean).alias("uplift"),
+        )
+        .orderBy("campaign")
+    )
+
+
+CAMPAIGN_UPLIFT_SQL = f"""
+WITH hd AS (SELECT household_key, day,
+                   SUM(sales_value - (COALESCE(retail_disc, 0) + coupon_match_disc)) AS rev
+            FROM basket_lines GROUP BY 1, 2),
+b AS (SELECT c.campaign, hd.household_key, SUM(hd.rev) AS rev
+      FROM campaigns c JOIN hd ON hd.day BETWEEN c.start_day AND c.end_day GROUP BY 1, 2),
+p AS (SELECT DISTINCT household_key, campaign FROM campaign_targets),
+f AS (SELECT b.campaign, b.rev, p.household_key IS NOT NULL AS t
+      FROM b LEFT JOIN p ON p.household_key = b.household_key AND p.campaign = b.campaign),
+a AS (SELECT campaign, COUNT(*) FILTER (WHERE t) AS tn, COUNT(*) FILTER (WHERE NOT t) AS un,
+             CAST(SUM(rev) FILTER (WHERE t) AS DOUBLE) AS tr,
+             CAST(SUM(rev) FILTER (WHERE NOT t) AS DOUBLE) AS ur
+      FROM f GROUP BY 1)
+SELECT c.campaign, {TYPE_SQL} AS type,
+       CAST(COALESCE(a.tn, 0) AS BIGINT) AS targeted_buyers,
+       CAST(COALESCE(a.un, 0) AS BIGINT) AS untargeted_buyers,
+       a.tr / NULLIF(a.tn, 0) AS targeted_mean_spend,
+       a.ur / NULLIF(a.un, 0) AS untargeted_mean_spend,
+       a.tr / NULLIF(a.tn, 0) - a.ur / NULLIF(a.un, 0) AS uplift
+FROM campaigns c LEFT JOIN a USING (campaign)
+"""
+
+
 def redemption_anomalies(
     redemptions: DataFrame, campaigns: DataFrame, targets: DataFrame, coupons: DataFrame
 ) -> DataFrame:
@@ -612,3 +688,8 @@ def run_redemption_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_redemption_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return redemption_rates(campaign_cohort(t.campaign_targets), t.campaign_targets, t.redemptions)
+
+
+def run_campaign_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return campaign_uplift(t.campaigns, t.campaign_targets, t.basket_lines)

@@ -19,6 +19,7 @@ CASES = [
     ("unredeemed_coupons", C.run_unredeemed_coupons, C.UNREDEEMED_COUPONS_SQL),
     ("campaign_audit", C.run_campaign_audit, C.CAMPAIGN_AUDIT_SQL),
     ("campaign_window_spend", C.run_campaign_window_spend, C.CAMPAIGN_WINDOW_SPEND_SQL),
+    ("campaign_uplift", C.run_campaign_uplift, C.CAMPAIGN_UPLIFT_SQL),
     ("redemption_anomalies", C.run_redemption_anomalies, C.REDEMPTION_ANOMALIES_SQL),
     ("campaign_exposure", C.run_campaign_exposure, C.CAMPAIGN_EXPOSURE_SQL),
     ("redemption_label", C.run_redemption_label, C.REDEMPTION_LABEL_SQL),
