@@ -492,6 +492,66 @@ FROM campaigns c LEFT JOIN a USING (campaign)
 """
 
 
+def coupon_product_reach(
+    campaigns: DataFrame, targets: DataFrame, coupons: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Per campaign: distinct products its coupons cover, how many of them its
+    targeted households bought during its validity period, and that share in percent.
+
+    Lines are first narrowed to products that carry any coupon (a semi-join
+    to the distinct coupon products) and reduced to distinct
+    (household, day, product), then matched to the campaigns running that
+    day through the size-checked calendar and kept only where the household
+    was targeted by the campaign and the product is one of its coupons'.
+    """
+    cp = coupons.select("campaign", "product_id").distinct()
+    pairs = targets.select("household_key", "campaign").distinct()
+    cal = broadcast_if_small(campaign_days(campaigns))
+    bought = (
+        lines.select("household_key", "day", "product_id")
+        .join(cp.select("product_id").distinct(), "product_id", "left_semi")
+        .distinct()
+        .join(cal, "day")
+        .join(pairs, ["household_key", "campaign"], "left_semi")
+        .join(cp, ["campaign", "product_id"], "left_semi")
+        .select("campaign", "product_id")
+        .distinct()
+        .groupBy("campaign")
+        .agg(F.count("*").alias("bought_products"))
+    )
+    offered = cp.groupBy("campaign").agg(F.count("*").alias("coupon_products"))
+    n_off = F.coalesce(F.col("coupon_products"), F.lit(0)).cast("bigint")
+    n_got = F.coalesce(F.col("bought_products"), F.lit(0)).cast("bigint")
+    return (
+        campaigns.select("campaign")
+        .join(offered, "campaign", "left")
+        .join(bought, "campaign", "left")
+        .select(
+            "campaign",
+            n_off.alias("coupon_products"),
+            n_got.alias("bought_products"),
+            F.when(n_off > 0, n_got * 100.0 / n_off).alias("share_pct"),
+        )
+        .orderBy("campaign")
+    )
+
+
+COUPON_PRODUCT_REACH_SQL = """
+WITH cp AS (SELECT DISTINCT campaign, product_id FROM coupons),
+p AS (SELECT DISTINCT household_key, campaign FROM campaign_targets),
+b AS (SELECT DISTINCT c.campaign, l.product_id
+      FROM basket_lines l JOIN campaigns c ON l.day BETWEEN c.start_day AND c.end_day
+      JOIN p ON p.household_key = l.household_key AND p.campaign = c.campaign
+      JOIN cp ON cp.campaign = c.campaign AND cp.product_id = l.product_id),
+o AS (SELECT campaign, COUNT(*) AS n FROM cp GROUP BY 1),
+g AS (SELECT campaign, COUNT(*) AS n FROM b GROUP BY 1)
+SELECT c.campaign, CAST(COALESCE(o.n, 0) AS BIGINT) AS coupon_products,
+       CAST(COALESCE(g.n, 0) AS BIGINT) AS bought_products,
+       CASE WHEN COALESCE(o.n, 0) > 0 THEN COALESCE(g.n, 0) * 100.0 / o.n END AS share_pct
+FROM campaigns c LEFT JOIN o USING (campaign) LEFT JOIN g USING (campaign)
+"""
+
+
 def redemption_anomalies(
     redemptions: DataFrame, campaigns: DataFrame, targets: DataFrame, coupons: DataFrame
 ) -> DataFrame:
@@ -693,3 +753,8 @@ def run_redemption_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_campaign_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return campaign_uplift(t.campaigns, t.campaign_targets, t.basket_lines)
+
+
+def run_coupon_product_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return coupon_product_reach(t.campaigns, t.campaign_targets, t.coupons, t.basket_lines)

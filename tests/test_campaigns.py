@@ -20,6 +20,7 @@ CASES = [
     ("campaign_audit", C.run_campaign_audit, C.CAMPAIGN_AUDIT_SQL),
     ("campaign_window_spend", C.run_campaign_window_spend, C.CAMPAIGN_WINDOW_SPEND_SQL),
     ("campaign_uplift", C.run_campaign_uplift, C.CAMPAIGN_UPLIFT_SQL),
+    ("coupon_product_reach", C.run_coupon_product_reach, C.COUPON_PRODUCT_REACH_SQL),
     ("redemption_anomalies", C.run_redemption_anomalies, C.REDEMPTION_ANOMALIES_SQL),
     ("campaign_exposure", C.run_campaign_exposure, C.CAMPAIGN_EXPOSURE_SQL),
     ("redemption_label", C.run_redemption_label, C.REDEMPTION_LABEL_SQL),
