@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import in_weeks, money_sum, revenue
 from basketry.operators.ordering import with_row_id
 from basketry.plans.trends import OUTCOME_AFTER_WEEK
+from basketry.session import materialize
 from basketry.sources.readers import Tables
 
 
@@ -28,10 +29,14 @@ def lines_in_weeks(lines: DataFrame, weeks: tuple[int, int] | None) -> DataFrame
 
 def household_measures(lines: DataFrame) -> DataFrame:
     """(household_key, rec, freq, sls) for every household with a line."""
-    per_hh = lines.groupBy("household_key").agg(
-        F.max("day").alias("last_day"),
-        F.count_distinct("day").alias("freq"),
-        money_sum(revenue()).alias("sls"),
+    # Written once, so the last day in the data and the result are both read
+    # from the household table instead of aggregating the lines twice.
+    per_hh = materialize(
+        lines.groupBy("household_key").agg(
+            F.max("day").alias("last_day"),
+            F.count_distinct("day").alias("freq"),
+            money_sum(revenue()).alias("sls"),
+        )
     )
     last_day = per_hh.select(F.max("last_day")).scalar()
     return per_hh.select(
@@ -45,7 +50,7 @@ def household_measures(lines: DataFrame) -> DataFrame:
 def household_recency(lines: DataFrame, weeks: tuple[int, int] | None = None) -> DataFrame:
     """Days from the last day in the (week-restricted) data to each household's last day."""
     scoped = lines_in_weeks(lines, weeks)
-    per_hh = scoped.groupBy("household_key").agg(F.max("day").alias("last_day"))
+    per_hh = materialize(scoped.groupBy("household_key").agg(F.max("day").alias("last_day")))
     last_day = per_hh.select(F.max("last_day")).scalar()
     return per_hh.select("household_key", (last_day - F.col("last_day")).cast("int").alias("rec"))
 

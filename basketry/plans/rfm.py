@@ -21,7 +21,6 @@ from basketry.operators.kmeans1d import GroupFit, fit_kmeans_1d, ranked_score
 from basketry.operators.profile import crosstab_long, describe
 from basketry.plans.households import household_measures
 from basketry.plans.trends import FEATURE_END_WEEK, OUTCOME_AFTER_WEEK
-from basketry.session import materialize
 from basketry.sources.readers import Tables
 from basketry.sources.schemas import DEMOGRAPHIC_ATTRIBUTES
 
@@ -62,7 +61,7 @@ def score_households(
     lines: DataFrame, k: int = N_GROUPS, curve_k: int | None = None
 ) -> RfmResult:
     """Score every household of `lines` on R, F and M, sum the scores, name a segment."""
-    measures = materialize(household_measures(lines))
+    measures = household_measures(lines)  # read from a checkpointed household table
     fits = fit_kmeans_1d(_long_measures(measures), "value", "measure", k=k, curve_k=curve_k)
     rec_score = ranked_score(F.col("rec"), fits["rec"], reverse=True).cast("int")
     freq_score = ranked_score(F.col("freq"), fits["freq"]).cast("int")
@@ -164,7 +163,7 @@ def rfm_cluster_centres(lines: DataFrame) -> DataFrame:
 
 def rfm_elbow_curve(lines: DataFrame, k_max: int = ELBOW_MAX_K) -> DataFrame:
     """Least within-group sum of squares for k = 1..k_max groups of each measure."""
-    measures = materialize(household_measures(lines))
+    measures = household_measures(lines)  # read from a checkpointed household table
     fits = fit_kmeans_1d(_long_measures(measures), "value", "measure", k=1, curve_k=k_max)
     rows = [(m, kc, fits[m].curve.get(kc, 0.0)) for m in MEASURES for kc in range(1, k_max + 1)]
     return lines.sparkSession.createDataFrame(rows, "measure string, k int, wss double")
