@@ -161,7 +161,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-_SNIPPET = np.dtype([("content", "<u8"), ("least", "<i8"), ("most", "<i8"), ("windows", "<u1")])
+_SNIPPET = np.dtype([("content", "<u8"), ("least", "<i8"), ("most", "<i8"), ("anchor", "<u4"), ("windows", "<u1")])
 
 
 def _snippets(docs: pa.Table, hits: pa.Table, buckets: int) -> pa.Table:
@@ -182,22 +182,22 @@ def _snippets(docs: pa.Table, hits: pa.Table, buckets: int) -> pa.Table:
         key = (bucket << np.uint64(32)) | (r.anchor & _LOW)
         hot = _among(key, crowded)
         some = _among(key, shared) & ~hot
-        found.append((bucket[some], r.content[some], r.first[some] + base, r.windows[some], ids[r.text[some] + i]))
+        found.append((bucket[some], r.anchor[some] & _LOW, r.content[some], r.first[some] + base, r.windows[some], ids[r.text[some] + i]))
         if hot.any():
             first, content, text = r.single(np.flatnonzero(hot))
-            found.append((content % np.uint64(buckets), content, first + base, np.ones_like(first), ids[text + i]))
-    bucket, content, first, windows, doc = (np.concatenate(c) for c in zip(*found))
+            found.append((content % np.uint64(buckets), content & _LOW, content, first + base, np.ones_like(first), ids[text + i]))
+    bucket, anchor, content, first, windows, doc = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((doc, content, bucket))
-    bucket, content, first, windows, doc = (c[order] for c in (bucket, content, first, windows, doc))
+    bucket, anchor, content, first, windows, doc = (c[order] for c in (bucket, anchor, content, first, windows, doc))
     cut = _cut(content)
     rows = np.zeros(len(cut), _SNIPPET)
-    rows["content"], rows["least"], rows["windows"] = content[cut], doc[cut], windows[cut]
+    rows["content"], rows["least"], rows["anchor"], rows["windows"] = content[cut], doc[cut], anchor[cut], windows[cut]
     rows["most"] = doc[np.append(cut[1:], len(doc)) - 1] if len(cut) else 0
     first, bucket = first[cut], bucket[cut]
     edges = np.append(_cut(bucket), len(bucket))
     block, out = docs.column("block")[0].as_py(), []
     for a, b in zip(edges, edges[1:]):
-        out.append((int(bucket[a]), block, rows[a:b].tobytes(), data[_spread(first[a:b], rows["windows"][a:b] + np.int64(MIN_BYTES - 1))].tobytes()))
+        out.append((int(bucket[a]), block, rows[a:b].tobytes(), _gathered(data, first[a:b], rows["windows"][a:b] + np.int64(MIN_BYTES - 1)).tobytes()))
     return _table(out, names)
 
 
@@ -206,6 +206,13 @@ def _spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
+def _gathered(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The bytes of many pieces end to end, gathered in steps that bound the memory of their index."""
+    step = 10_000
+    parts = [data[_spread(first[k : k + step], length[k : k + step])] for k in range(0, len(first), step)]
+    return np.concatenate(parts or [data[:0]])
+
+
 def maximal_repeats(texts: np.ndarray, starts: np.ndarray, docs: np.ndarray, least: int = MIN_BYTES) -> tuple[np.ndarray, ...]:
     """Maximal repeats of at least `least` bytes among short texts, with all their occurrences.
 
@@ -263,20 +270,56 @@ def maximal_repeats(texts: np.ndarray, starts: np.ndarray, docs: np.ndarray, lea
 _REPEAT = np.dtype([("content", "<u8"), ("first_doc", "<i8"), ("offset", "<u1"), ("length", "<u1"), ("windows", "<u1")])
 
 
+def _parts_from_earlier(rows: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The parts of distinct snippets that smaller documents hold in other snippets, joined where they touch.
+
+    Such a part is removed wherever its snippet occurs, since the snippet's
+    own smallest document already comes later.
+    """
+    order = np.argsort(rows["anchor"], kind="stable")
+    cut = _cut(rows["anchor"][order])
+    size = np.diff(np.append(cut, len(rows)))
+    order = order[np.repeat(size > 1, size)]  # an anchor with one snippet has no other to share with
+    cut = np.append(_cut(rows["anchor"][order]), len(order))
+    length = np.diff(starts)
+    ends = np.cumsum(length[order])
+    found, i = [np.zeros(0, _REPEAT)], 0
+    while i < len(order):
+        # Whole anchors of about one chunk of text at a time.
+        wanted = np.searchsorted(ends, (ends[i - 1] if i else 0) + CHUNK_BYTES)
+        j = int(cut[min(np.searchsorted(cut, max(wanted, i + 1)), len(cut) - 1)])
+        own = order[i:j]
+        text, offset, n, doc = maximal_repeats(_gathered(texts, starts[own], length[own]), np.concatenate(([0], np.cumsum(length[own]))), rows["least"][own])
+        earlier = doc < rows["least"][own][text]
+        text, offset, n, doc = text[earlier], offset[earlier], n[earlier], doc[earlier]
+        by = np.lexsort((offset, text))
+        begin = text[by] * 1000 + offset[by]
+        end = np.maximum.accumulate(begin + n[by]) if len(by) else begin
+        new = np.concatenate(([True], begin[1:] > end[:-1]))[: len(by)]
+        at = np.flatnonzero(new)
+        part = np.zeros(len(at), _REPEAT)
+        last = np.append(at[1:], len(by)) - 1
+        part["content"], part["windows"] = rows["content"][own][text[by][at]], rows["windows"][own][text[by][at]]
+        part["first_doc"] = np.minimum.reduceat(doc[by], at) if len(at) else 0
+        part["offset"], part["length"] = offset[by][at], end[last] - begin[at]
+        found.append(part)
+        i = j
+    return np.concatenate(found)
+
+
 def _repeats(table: pa.Table) -> pa.Table:
-    """Of one bucket: for each block, the repeats in its snippets that begin in a smaller document than some of its own."""
+    """Of one bucket: for each block, what to remove from its snippets, and for which documents."""
     held = [np.frombuffer(d, _SNIPPET) for d in table.column("data").to_pylist()]
     rows = np.concatenate(held)
     texts = np.concatenate([np.frombuffer(t, np.uint8) for t in table.column("text").to_pylist()])
     starts = np.concatenate(([0], np.cumsum(rows["windows"] + np.int64(MIN_BYTES - 1))))
     order = np.lexsort((rows["least"], rows["content"]))
-    cut = _cut(rows["content"][order])
-    one = order[cut]  # of equal snippets, the one from the smallest document
-    length = starts[one + 1] - starts[one]
-    text, offset, size, doc = maximal_repeats(texts[_spread(starts[one], length)], np.concatenate(([0], np.cumsum(length))), rows["least"][one])
-    found = np.zeros(len(one) + len(text), _REPEAT)
-    for name, whole, part in (("content", rows["content"][one], rows["content"][one][text]), ("first_doc", rows["least"][one], doc), ("offset", 0, offset), ("length", length, size), ("windows", rows["windows"][one], rows["windows"][one][text])):
-        found[name][: len(one)], found[name][len(one) :] = whole, part
+    one = order[_cut(rows["content"][order])]  # of equal snippets, the one from the smallest document
+    length = np.diff(starts)[one]
+    whole = np.zeros(len(one), _REPEAT)
+    whole["content"], whole["first_doc"], whole["length"], whole["windows"] = rows["content"][one], rows["least"][one], length, rows["windows"][one]
+    distinct = _gathered(texts, starts[one], length)
+    found = np.concatenate((whole, _parts_from_earlier(rows[one], distinct, np.concatenate(([0], np.cumsum(length))))))
     found = found[np.argsort(found["content"], kind="stable")]
     out = []
     for block, own in zip(table.column("block").to_pylist(), held):
