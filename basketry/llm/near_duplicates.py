@@ -9,8 +9,9 @@ once in 200,000 pairs. Candidates are confirmed on their full shingle sets.
 
 Work stays linear in large groups of copies. Documents with equal sets enter
 the search once. In each band's bucket, members are first compared with the
-smallest document only; after linked documents are joined into components,
-the rest are compared across components, so no link between them is lost.
+most central document only, and linked documents are joined into components.
+For members that are still apart, an exact filter on their rarest shingles
+finds every other document they can be linked with.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ MIN_PERCENT = 75
 FUNCTIONS = 64
 BAND_VALUES = 4
 #: Of 256 signature bits, unrelated documents differ in about 128 and documents of similarity 0.75 in about 32.
-MOST_BITS_APART = 64
+MOST_BITS_APART = 58
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_id long, bands array<long>, bits array<long>"
@@ -114,6 +115,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.filter(100 * common >= MIN_PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components, one of them outside, that can still be similar enough.
+
+    Two sets of similarity t share a shingle among the n - ceil(t n) + 1
+    rarest of each. A document with more shingles of its own than that has no
+    partner, so copies that drifted too far apart give no pairs at all.
+    """
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = each.join(held, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common"))
+    n = F.size("shingles")
+    prefix = n - F.ceil(n * MIN_PERCENT / 100).cast("int") + 1 - (n - F.size("common"))
+    rare = (
+        sets.join(ranked, "doc_id")
+        .select("doc_id", "component", "outside", n.alias("n"), F.size("common").alias("c"), F.slice("common", F.lit(1), F.greatest(prefix, F.lit(0))).alias("rare"))
+        .select("doc_id", "component", "outside", "n", "c", F.posexplode("rare.shingle").alias("at", "shingle"))
+    )
+    a = rare.filter("outside").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"), (F.col("c") - F.col("at")).alias("left_a"))
+    b = rare.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"), (F.col("c") - F.col("at")).alias("left_b"))
+    # From the first shingle they share, no more can be common than the shorter rest of shingles that others hold.
+    enough = (100 + MIN_PERCENT) * F.least("left_a", "left_b") >= MIN_PERCENT * (F.col("n_a") + F.col("n_b"))
+    pairs = a.join(b, "shingle").filter((F.col("component_a") != F.col("component_b")) & enough)
+    return written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each row's near-duplicate component: (doc_id, n_shingles, component_id, kept).
 
@@ -134,39 +160,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits")).alias("least"))
     )
     classes = written(classes.select("set_id", "least.*"), "sets")
-    slots = classes.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("band"))
-    buckets = slots.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last")
-    # Every member against the smallest of its bucket; estimates first, then the full sets.
-    led = slots.join(buckets.select("band", "a"), "band").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    led = (
-        led.join(_side(classes, "b"), "b").join(_side(classes, "a"), "a").filter(_alike()).select("a", "b")
-    )
-    led = written(led, "candidates")
-    crowded = written(slots.join(buckets.select("band", F.col("a").alias("leader")), "band"), "buckets")
-
-    def sets_of(pairs: DataFrame) -> DataFrame:
+    slots = classes.select("doc_id", F.explode("bands").alias("band"))
+    shared = slots.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    buckets = written(slots.join(shared, "band"), "buckets")
+    # Whoever shares most bands with most documents is the likeliest centre of its copies.
+    central = buckets.groupBy("doc_id").agg(F.sum("members").alias("central"))
+    members = written(buckets.drop("members").join(central, "doc_id").join(classes.select("doc_id", "n_shingles", "bits"), "doc_id"), "buckets")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
         # Written, so that Spark knows its size and can spare the texts a shuffle.
-        wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-        chosen = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, _SETS)
-        return written(chosen.dropDuplicates(["doc_id"]), "shingle_sets")
-
-    links = written(_confirmed(led, sets_of(led)), "links")
+        wanted = written(wanted.distinct(), "candidates")
+        sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, _SETS)
+        return written(sets.dropDuplicates(["doc_id"]), "shingle_sets")
+
+    centre = F.max_by(F.struct("doc_id", "n_shingles", "bits"), F.struct("central", -F.col("doc_id"))).alias("c")
+    centres = members.groupBy("band").agg(centre).select("band", "c.*")
+    pairs = _side(members, "b", "band").join(_side(centres, "a", "band"), "band").filter((F.col("a") != F.col("b")) & _alike())
+    pairs = written(pairs.select("a", "b").distinct(), "candidates")
+    links = written(_confirmed(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))), "links")
     groups = connected_components(links)
-    # What the smallest member did not link is compared with the bucket's other components.
-    named = crowded.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-    leaders = groups.select(F.col("node").alias("leader"), F.col("component").alias("led_by"))
-    apart = named.join(leaders, "leader", "left").filter("component != coalesce(led_by, leader)")
-    rest = (
-        _side(apart, "a", "band", F.col("component").alias("group_a"))
-        .join(_side(named, "b", "band", F.col("component").alias("group_b")), "band")
-        .filter((F.col("group_a") != F.col("group_b")) & _alike())
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(led, ["a", "b"], "left_anti")
-    )
-    rest = written(rest, "candidates")
-    if not rest.isEmpty():
-        more = written(_confirmed(rest, sets_of(rest)), "links")
+    named = members.select("band", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+    named = named.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    main = centres.select("band", F.col("doc_id").alias("node")).join(groups, "node", "left").select("band", F.coalesce("component", "node").alias("main"))
+    apart = written(named.join(main, "band").withColumn("outside", F.col("component") != F.col("main")), "buckets")
+    crowd = apart.join(apart.filter("outside").select("band").distinct(), "band", "left_semi")
+    crowd = written(crowd.groupBy("doc_id", "component").agg(F.bool_or("outside").alias("outside")), "apart")
+    if not crowd.isEmpty():
+        sets = sets_of(crowd.select("doc_id"))
+        more = written(_confirmed(_sharing_rare_shingles(sets.join(crowd, "doc_id")), sets), "links")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
     found = classes.join(groups, F.col("doc_id") == F.col("node")).select("set_id", "component")
