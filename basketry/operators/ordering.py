@@ -13,6 +13,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import materialize
+
 _POS_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -30,8 +32,10 @@ def with_row_id(
     """Append a dense 1..n row number in the order of `order_by`.
 
     `order_by` must be a total order (break ties with a unique key), so the
-    numbering does not depend on partitioning. Cost: one range shuffle and
-    one pass to count each partition.
+    numbering does not depend on partitioning. Cost: one range shuffle,
+    written once, and one pass over it to count each partition. The write
+    matters: range boundaries come from samples, so counting and numbering
+    must see the same partitions.
     """
     n_parts = partitions or _target_partitions(df)
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -43,6 +47,7 @@ def with_row_id(
             "_pos"
         ),
     )
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
     # One row per partition: a tiny, bounded table, so the window over it and
     # the broadcast below are both cheap.

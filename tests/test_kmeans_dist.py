@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators.kmeans1d import fit_kmeans_1d, solve_histogram
 from basketry.operators.kmeans1d_dist import fit_large_group
@@ -46,3 +47,11 @@ def test_front_end_routes_large_groups(spark):
     assert fits["b"].curve[4] == pytest.approx(want.curve[4], rel=1e-6)
     vals_a, counts_a = np.unique([v for _, v in small], return_counts=True)
     assert fits["a"].uppers == solve_histogram(vals_a, counts_a, 4).uppers
+
+
+def test_200000_distinct_values_agree_with_the_in_task_solver(spark):
+    df = spark.range(200_000).select(F.xxhash64("id").cast("double").alias("v"))
+    one = fit_kmeans_1d(df, "v", k=3)["all"]
+    many = fit_kmeans_1d(df, "v", k=3, local_limit=60_000)["all"]
+    assert many.uppers == one.uppers
+    assert many.sizes == one.sizes
