@@ -65,10 +65,8 @@ def household_spend_stream(
     return read_household_spend(spark, state_dir)
 
 
-def basket_lines_upsert(
-    feed: DataFrame, state_dir: str, dates_per_step: int = 64, stop_after_steps: int | None = None
-) -> DataFrame:
-    return upsert_by_arrival_date(feed, state_dir, dates_per_step, stop_after_steps=stop_after_steps)
+def basket_lines_upsert(feed: DataFrame, state_dir: str, dates_per_step: int = 64) -> DataFrame:
+    return upsert_by_arrival_date(feed, state_dir, dates_per_step)
 
 
 def run_basket_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ with its first arrival:
 1. the batch is de-duplicated on its own, keeping the earliest loaded_at;
 2. lines already stored are removed with a null-safe anti-join. A copy
    shares its week with the original, so only the stored partitions of the
-   weeks in the batch are read, and with a `horizon` only batches that
-   arrived within it (the commit log records each batch's arrival span);
+   weeks in the batch are read, and of these only committed batches;
 3. the new lines are written to partitions (week_no, batch_id) with dynamic
    partition overwrite, so replaying a batch after a failure rewrites the
    same partitions instead of adding copies;
@@ -23,7 +22,6 @@ progress in the commit log alone).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,13 +104,6 @@ class CommitLog:
             return set()
         return {r.c for r in log.select(F.explode("covers").alias("c")).collect()}
 
-    def batches_since(self, spark: SparkSession, cutoff) -> list[int]:
-        """Committed batches whose latest arrival is at or after `cutoff`."""
-        log = self.table(spark)
-        if log is None:
-            return []
-        return [r.batch_id for r in log.filter(F.col("max_loaded") >= F.lit(cutoff)).select("batch_id").collect()]
-
     def ids(self, spark: SparkSession) -> DataFrame | None:
         log = self.table(spark)
         return None if log is None else log.select("batch_id")
@@ -127,11 +118,9 @@ class LineTableSink:
     def __init__(
         self,
         state_dir: str,
-        horizon: dt.timedelta | None = None,
         updaters: Sequence[Updater] = (),
     ):
         self.state_dir = state_dir
-        self.horizon = horizon
         self.updaters = list(updaters)
         self.log = CommitLog(state_dir)
         self.lines_path = f"{state_dir}/{LINES}"
@@ -155,21 +144,26 @@ class LineTableSink:
         stored = _read_partitions(spark, self.lines_path, "week_no", weeks)
         new = deduped
         if stored is not None:
-            prior = stored.filter(F.col("batch_id") < batch_id)
-            if self.horizon is not None:
-                eligible = self.log.batches_since(spark, span["lo"] - self.horizon)
-                prior = prior.filter(F.col("batch_id").isin(eligible))
+            # What an interrupted batch left behind is not stored: readers ignore it too.
+            ids = self.log.ids(spark)
+            prior = stored.join(ids, "batch_id", "left_semi") if ids is not None else stored.limit(0)
             prior = prior.select(*[F.col(c).alias(f"_p_{c}") for c in LINE_IDENTITY])
             cond = [deduped[c].eqNullSafe(prior[f"_p_{c}"]) for c in LINE_IDENTITY]
             new = deduped.join(prior, cond, "left_anti")
         new = new.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
         _write_batch(new, self.lines_path, ["week_no", "batch_id"])
         written = _read_partitions(spark, self.lines_path, "week_no", weeks)
-        written = written.filter(F.col("batch_id") == batch_id)
-        for update in self.updaters:
-            update(written, batch_id, weeks)
+        written = written.filter(F.col("batch_id") == batch_id) if written is not None else None
+        if written is not None and not written.isEmpty():  # else every line was a copy
+            for update in self.updaters:
+                update(written, batch_id, weeks)
         self.log.record(spark, batch_id, span["lo"], span["hi"], span["n"], None, covers)
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The largest batch id in storage, committed or not; 0 without any."""
+        stored = [_read(spark, self.lines_path), self.log.table(spark)]
+        return max([0, *(t.agg(F.max("batch_id")).first()[0] or 0 for t in stored if t is not None)])
+
 
 def committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """Rows of a state table that belong to committed batches."""
@@ -367,7 +361,6 @@ def run_stream(
     checkpoint: str,
     sink: LineTableSink,
     files_per_trigger: int = 64,
-    timeout_s: float | None = None,
 ) -> None:
     """Process everything in the feed folder now, in order, then stop.
 
@@ -381,7 +374,7 @@ def run_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -391,29 +384,29 @@ def upsert_by_arrival_date(
     state_dir: str,
     dates_per_step: int = 64,
     updaters: Sequence[Updater] = (),
-    stop_after_steps: int | None = None,
 ) -> DataFrame:
     """Merge the feed into the line table one arrival date (UTC) at a time, in date order.
 
-    Batch ids are the dates' UTC day numbers since 1970-01-01, so a restart
-    finds the first uncommitted date in the commit log and continues there.
+    The commit log lists the dates that every step covers, as UTC day numbers
+    since 1970-01-01, so a restart continues at the first date without a
+    record. Each step takes a batch id that no stored line has yet; what an
+    interrupted step wrote therefore never mixes with a later one, whatever
+    dates that covers.
     Consecutive dates are merged together `dates_per_step` at a time: keeping
     the earliest arrival makes that identical to applying them one by one,
     and the step's single commit record lists every date it covers.
     """
     spark = feed.sparkSession
-    sink = LineTableSink(state_dir, horizon=None, updaters=updaters)
+    sink = LineTableSink(state_dir, updaters=updaters)
     utc_day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400 * 1_000_000)).cast("long")
     dated = feed.withColumn("_day", utc_day)
     days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()]
     done = sink.log.covered(spark)
     pending = [d for d in days if d not in done]
-    steps = 0
+    batch_id = sink.last_batch(spark)
     for start in range(0, len(pending), dates_per_step):
         group = pending[start : start + dates_per_step]
         batch = dated.filter(F.col("_day").isin(group)).drop("_day")
-        sink(batch, group[-1], covers=group)
-        steps += 1
-        if stop_after_steps is not None and steps >= stop_after_steps:
-            break
+        batch_id += 1
+        sink(batch, batch_id, covers=group)
     return read_line_table(spark, state_dir)

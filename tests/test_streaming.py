@@ -19,7 +19,7 @@ from basketry.plans.quality import basket_lines_dedup
 from basketry.plans.trends import weekly_kpis
 from basketry.sources.schemas import BASKET_LINES
 from basketry.streaming import jobs
-from basketry.streaming.lines import CommitLog
+from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, read_household_spend
 
 DAY_ONE = dt.datetime(2024, 1, 1)
 
@@ -109,15 +109,41 @@ def test_stream_resumes_exactly(spark, scratch, feed_rows, job):
     assert _as_set(got) == _as_set(want)
 
 
-def test_upsert_restarts_at_first_uncommitted_date(spark, scratch, feed_rows):
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("dates_after", [5, 8])
+def test_upsert_restarts_after_a_stop_between_write_and_commit(spark, scratch, feed_rows, monkeypatch, dates_after):
     feed = spark.createDataFrame(feed_rows, BASKET_LINES)
+    early = feed.filter("loaded_at < '2024-03-01'")
     state = os.path.join(scratch, "upsert")
-    partial = jobs.basket_lines_upsert(feed, state, dates_per_step=5, stop_after_steps=3)
-    assert 0 < partial.count() < basket_lines_dedup(feed).count()
-    final = jobs.basket_lines_upsert(feed, state, dates_per_step=5)
-    assert _as_set(final) == _as_set(basket_lines_dedup(feed))
-    covered = CommitLog(state).table(spark).select(F.explode("covers").alias("d")).collect()
-    days = [r.d for r in covered]
-    assert len(days) == len(set(days))
-    n_dates = feed.select(F.to_date("loaded_at")).distinct().count()
-    assert len(days) == n_dates
+    record, calls = CommitLog.record, []
+
+    def stops(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise _Stopped
+        return record(self, *args, **kwargs)
+
+    monkeypatch.setattr(CommitLog, "record", stops)
+    with pytest.raises(_Stopped):
+        jobs.basket_lines_upsert(early, state, dates_per_step=5)
+    monkeypatch.undo()
+    # New dates have arrived before the restart.
+    final = jobs.basket_lines_upsert(feed, state, dates_per_step=dates_after)
+    want = basket_lines_dedup(feed)
+    assert final.count() == want.count()
+    assert _as_set(final) == _as_set(want)
+    days = [r.d for r in CommitLog(state).table(spark).select(F.explode("covers").alias("d")).collect()]
+    assert len(days) == len(set(days)) == feed.select(F.to_date("loaded_at")).distinct().count()
+
+
+def test_batch_of_copies_only_changes_nothing(spark, scratch, feed_rows):
+    state = os.path.join(scratch, "copies")
+    sink = LineTableSink(state, updaters=[HouseholdSpendState(state)])
+    rows = spark.createDataFrame(feed_rows[:40], BASKET_LINES)
+    sink(rows, 0)
+    before = _as_set(read_household_spend(spark, state))
+    sink(rows, 1)
+    assert _as_set(read_household_spend(spark, state)) == before
