@@ -22,18 +22,20 @@ LAST_DAY = 714
 REQUIRED_LINE_COLUMNS = ("household_key", "basket_id", "day", "week_no", "product_id", "sales_value")
 
 
-def load(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def load(
+    spark: SparkSession, path: str, schema, fmt: str = "parquet", malformed: str | None = None
+) -> DataFrame:
     """Read a raw file, normalise its column names and conform it to `schema`."""
-    return conform(clean_names(read_raw(spark, path, fmt)), schema)
+    return conform(clean_names(read_raw(spark, path, fmt)), schema, malformed)
 
 
 def line_problem() -> Column:
-    """Why a purchase line is unusable, or null when it is good."""
-    out = None
+    """Why a purchase line is unusable, or null when it is good. `_malformed` lists values that could not be read."""
+    out = F.when(F.size("_malformed") > 0, F.concat(F.lit("malformed "), F.array_join("_malformed", ", ")))
     for c in REQUIRED_LINE_COLUMNS:
         cond = F.col(c).isNull()
         msg = F.lit(f"{c} is null")
-        out = F.when(cond, msg) if out is None else out.when(cond, msg)
+        out = out.when(cond, msg)
     out = out.when(~F.col("day").between(FIRST_DAY, LAST_DAY), F.lit("day outside 1-714"))
     expected_week = F.floor((F.col("day") - 1) / 7).cast("int") + 1
     return out.when(F.col("week_no") != expected_week, F.lit("week_no disagrees with day"))
@@ -46,7 +48,8 @@ def ingest_basket_lines(
 
     Returns the good lines (repeats kept) as written.
     """
-    lines = load(spark, source, schemas.BASKET_LINES, fmt).withColumn("_problem", line_problem())
+    lines = load(spark, source, schemas.BASKET_LINES, fmt, malformed="_malformed")
+    lines = lines.withColumn("_problem", line_problem()).drop("_malformed")
     good = lines.filter(F.col("_problem").isNull()).drop("_problem")
     bad = lines.filter(F.col("_problem").isNotNull()).withColumnRenamed("_problem", "reason")
     good.write.mode("overwrite").partitionBy("week_no").parquet(f"{out_dir}/basket_lines")

@@ -36,30 +36,36 @@ def snake_case(name: str) -> str:
 
 
 def clean_names(df: DataFrame) -> DataFrame:
-    """Rename every column to unique lower snake case; repeats get _2, _3, ..."""
-    seen: dict[str, int] = {}
-    names = []
+    """Rename every column to unique lower snake case; repeats get the first free of _2, _3, ..."""
+    names: list[str] = []
     for raw in df.columns:
-        base = snake_case(raw)
-        n = seen.get(base, 0) + 1
-        seen[base] = n
-        names.append(base if n == 1 else f"{base}_{n}")
+        base = name = snake_case(raw)
+        n = 1
+        while name in names:
+            n += 1
+            name = f"{base}_{n}"
+        names.append(name)
     return df.toDF(*names)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, malformed: str | None = None) -> DataFrame:
     """Select the schema's columns by name and cast them to its types.
 
     A column missing from the input is an error: the declared schema is the
-    contract of the table.
+    contract of the table. A value that its type cannot hold becomes null;
+    with `malformed`, a column of that name lists the columns where this happened.
     """
     have = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in have]
     if missing:
         raise ValueError(f"input lacks required columns {missing}; has {df.columns}")
-    return df.select(
-        *[F.col(have[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    raw = {f.name: F.col(have[f.name.lower()]) for f in schema.fields}
+    typed = {f.name: raw[f.name].try_cast(f.dataType) for f in schema.fields}
+    columns = [c.alias(name) for name, c in typed.items()]
+    if malformed:
+        lost = [F.when(raw[n].isNotNull() & typed[n].isNull(), F.lit(n)) for n in typed]
+        columns.append(F.array_compact(F.array(*lost)).alias(malformed))
+    return df.select(*columns)
 
 
 def table_path(base_dir: str, name: str) -> str:
