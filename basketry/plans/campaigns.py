@@ -758,3 +758,86 @@ def run_campaign_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_coupon_product_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return coupon_product_reach(t.campaigns, t.campaign_targets, t.coupons, t.basket_lines)
+
+
+# --- days between purchase and redemption -------------------------------------
+
+
+def coupon_redemption_lag(
+    campaigns: DataFrame, coupons: DataFrame, redemptions: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Per campaign: days from a household's first purchase of a coupon's
+    products in the campaign's period to its redemption of that coupon.
+
+    A positive lag means that the household bought before redeeming. Every
+    redemption row counts; those without such a purchase are not matched.
+
+    Lines are cut to the households, products and days of redeemed coupons
+    before anything is grouped, and reduced to first days, so a household
+    with very many lines never meets its redemptions line by line.
+    """
+    periods = broadcast_if_small(campaigns.select("campaign", "start_day", "end_day"))
+    redeemed = redemptions.groupBy("household_key", "campaign", "coupon_upc", "day").agg(F.count("*").alias("n"))
+    products = coupons.select("coupon_upc", "campaign", "product_id").distinct()
+    wanted = (
+        redeemed.select("household_key", "campaign", "coupon_upc")
+        .distinct()
+        .join(products, ["coupon_upc", "campaign"])
+        .join(periods, "campaign")
+    )
+    bought = lines.select("household_key", "product_id", F.col("day").alias("bought")).distinct()
+    first = (
+        wanted.join(bought, ["household_key", "product_id"])
+        .filter(F.col("bought").between(F.col("start_day"), F.col("end_day")))
+        .groupBy("household_key", "campaign", "coupon_upc")
+        .agg(F.min("bought").alias("first_day"))
+    )
+    lags = redeemed.join(first, ["household_key", "campaign", "coupon_upc"], "left").withColumn(
+        "lag", F.col("day") - F.col("first_day")
+    )
+    # Equal lags collapse first, so the exact median works on at most one row per day of lag.
+    counted = lags.groupBy("campaign", "lag").agg(F.sum("n").alias("n"))
+    n = F.col("n")
+    summed = counted.groupBy("campaign").agg(
+        F.sum(n).alias("redemptions"),
+        F.sum(F.when(F.col("lag").isNotNull(), n)).alias("matched"),
+        F.sum(F.when(F.col("lag") > 0, n)).alias("bought_before"),
+        F.sum(F.when(F.col("lag") == 0, n)).alias("same_day"),
+        F.sum(F.when(F.col("lag") < 0, n)).alias("bought_after"),
+        F.sum(F.col("lag") * n).alias("days"),
+        F.expr("percentile(lag, 0.5, n)").alias("median_lag"),
+    )
+    counts = ("redemptions", "matched", "bought_before", "same_day", "bought_after")
+    return (
+        campaigns.select("campaign")
+        .join(summed, "campaign", "left")
+        .select(
+            "campaign",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+            (F.col("days") / F.col("matched")).cast("double").alias("mean_lag"),
+            F.col("median_lag").cast("double").alias("median_lag"),
+        )
+    )
+
+
+COUPON_REDEMPTION_LAG_SQL = """
+WITH lags AS (
+  SELECT r.campaign, r.day - (
+    SELECT min(l.day) FROM basket_lines l
+    JOIN coupons k ON k.product_id = l.product_id
+    JOIN campaigns c ON c.campaign = k.campaign
+    WHERE l.household_key = r.household_key AND k.coupon_upc = r.coupon_upc
+      AND k.campaign = r.campaign AND l.day BETWEEN c.start_day AND c.end_day) AS lag
+  FROM redemptions r)
+SELECT c.campaign, count(l.campaign) AS redemptions, count(l.lag) AS matched,
+  count(*) FILTER (l.lag > 0) AS bought_before, count(*) FILTER (l.lag = 0) AS same_day,
+  count(*) FILTER (l.lag < 0) AS bought_after,
+  avg(l.lag) AS mean_lag, CAST(median(l.lag) AS DOUBLE) AS median_lag
+FROM campaigns c LEFT JOIN lags l ON l.campaign = c.campaign
+GROUP BY c.campaign
+"""
+
+
+def run_coupon_redemption_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return coupon_redemption_lag(t.campaigns, t.coupons, t.redemptions, t.basket_lines)

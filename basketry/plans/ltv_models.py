@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,18 +106,16 @@ def boosted_predictions(
     depth: int = BOOST_DEPTH,
     seed: int = SEED,
 ) -> DataFrame:
+    """Squared-error boosting from the training mean: each tree fits what is left and adds `rate` of it."""
     data = _assembled(rows).withColumn("target", _tier_code(F.col("ltv_seg")).cast("double"))
-    model = GBTRegressor(
-        featuresCol="features",
-        labelCol="target",
-        maxIter=rounds,
-        stepSize=rate,
-        maxDepth=depth,
-        lossType="squared",
-        subsamplingRate=1.0,
-        seed=seed,
-    ).fit(data.filter(F.col("split") == "train"))
-    scored = model.transform(data).withColumnRenamed("prediction", "score")
+    start = data.filter(F.col("split") == "train").agg(F.avg("target")).first()[0] or 0.0
+    scored = data.withColumn("score", F.lit(float(start)))
+    for _ in range(rounds):
+        scored = scored.withColumn("residual", F.col("target") - F.col("score"))
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="residual", maxDepth=depth, seed=seed)
+        fitted = tree.fit(scored.filter(F.col("split") == "train"))
+        scored = fitted.transform(scored).withColumn("score", F.col("score") + rate * F.col("prediction"))
+        scored = scored.drop("residual", "prediction")
     code = F.least(F.greatest(F.bround(F.col("score"), 0), F.lit(1.0)), F.lit(3.0))
     return scored.select(
         "household_key", "split", "ltv_seg", "score", _tier_name(code).alias("predicted")
