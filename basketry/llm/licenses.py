@@ -108,13 +108,25 @@ def _signatures() -> tuple[Rule, ...]:
 
 
 RULES = _signatures()
-#: Every rule's keyword contains one of these, so a text without any of them needs no rules.
-_GATE = sorted({r.keyword for r in RULES})
+#: A text that holds none of the rules' keywords needs no rules.
+_KEYWORDS = sorted({r.keyword for r in RULES})
+
+
+def _has_keyword(lowered: Column) -> Column:
+    """Whether any keyword occurs, whatever stands between its words; a search for its longest word comes first."""
+    by_word: dict[str, list[str]] = {}
+    for keyword in _KEYWORDS:
+        by_word.setdefault(max(keyword.split(), key=len), []).append(keyword)
+    found = F.lit(False)
+    for word, keywords in sorted(by_word.items()):
+        whole = "|".join(k.replace(" ", _BETWEEN) for k in keywords)
+        found = found | (F.contains(lowered, F.lit(word)) if word in keywords else F.contains(lowered, F.lit(word)) & lowered.rlike(whole))
+    return found
 
 
 def spaced_words(text: Column) -> Column:
-    """The words in lower case with one space before each and one at the end."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), _BETWEEN, " ")), F.lit(" "))
+    """The words of a lower-case text with one space before each and one at the end."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(text, _BETWEEN, " ")), F.lit(" "))
 
 
 def _spaces(text: Column) -> Column:
@@ -180,8 +192,7 @@ def license_findings(docs: DataFrame) -> DataFrame:
     """
     added = {"n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "words", "base", "findings"}
     text = F.coalesce(F.col("text"), F.lit(""))
-    gate = "|".join(_GATE).replace(" ", f"{_BETWEEN}")
-    gated = F.when(F.lower(text).rlike(gate), F.array(spaced_words(text))).otherwise(F.array().cast("array<string>"))
+    gated = F.transform(F.filter(F.array(F.lower(text)), _has_keyword), spaced_words)
     phrases = "|".join(PHRASES)
     base = F.flatten(F.transform(gated, lambda w: _places(w, F.lit(phrases))))
     named = F.array(*(F.struct(F.lit(p).alias("phrase"), F.lit(label).alias("label")) for p, label in PHRASES.items()))
