@@ -299,7 +299,7 @@ def _parts_from_earlier(rows: np.ndarray, texts: np.ndarray, starts: np.ndarray)
         at = np.flatnonzero(new)
         part = np.zeros(len(at), _REPEAT)
         last = np.append(at[1:], len(by)) - 1
-        part["content"], part["windows"] = rows["content"][own][text[by][at]], rows["windows"][own][text[by][at]]
+        part["content"], part["windows"] = rows["content"][own][text[by][at]], _alone(rows[own[text[by][at]]])
         part["first_doc"] = np.minimum.reduceat(doc[by], at) if len(at) else 0
         part["offset"], part["length"] = offset[by][at], end[last] - begin[at]
         found.append(part)
@@ -307,6 +307,11 @@ def _parts_from_earlier(rows: np.ndarray, texts: np.ndarray, starts: np.ndarray)
     return np.concatenate(found)
 
 
+def _alone(rows: np.ndarray) -> np.ndarray:
+    """The number of windows, or 0 for a window of a crowded anchor, which was dealt out by its own content."""
+    return np.where(rows["anchor"] == (rows["content"] & _LOW), 0, rows["windows"])
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Of one bucket: for each block, what to remove from its snippets, and for which documents."""
     held = [np.frombuffer(d, _SNIPPET) for d in table.column("data").to_pylist()]
@@ -317,7 +322,7 @@ def _repeats(table: pa.Table) -> pa.Table:
     one = order[_cut(rows["content"][order])]  # of equal snippets, the one from the smallest document
     length = np.diff(starts)[one]
     whole = np.zeros(len(one), _REPEAT)
-    whole["content"], whole["first_doc"], whole["length"], whole["windows"] = rows["content"][one], rows["least"][one], length, rows["windows"][one]
+    whole["content"], whole["first_doc"], whole["length"], whole["windows"] = rows["content"][one], rows["least"][one], length, _alone(rows[one])
     distinct = _gathered(texts, starts[one], length)
     found = np.concatenate((whole, _parts_from_earlier(rows[one], distinct, np.concatenate(([0], np.cumsum(length))))))
     found = found[np.argsort(found["content"], kind="stable")]
@@ -351,11 +356,11 @@ def _without_repeats(docs: pa.Table, repeats: pa.Table, texts: bool) -> pa.Table
         np.add.at(cover, begin + known["length"][which][earlier], -1)
 
     if len(known):
-        alone = (known["windows"] == 1).any()
+        alone = (known["windows"] == 0).any()
         for r, base, i in _runs(data, starts):
             mark(r.first + base, r.content, ids[r.text + i])
             if alone:  # windows of crowded anchors were dealt out one by one
-                first, content, text = r.single(np.flatnonzero(r.windows > 1))
+                first, content, text = r.single(np.arange(len(r.windows)))
                 mark(first + base, content, ids[text + i])
     removed = np.cumsum(cover[:-1]) > 0
     begins = removed.copy()
