@@ -288,22 +288,23 @@ def _parts_from_earlier(rows: np.ndarray, texts: np.ndarray, starts: np.ndarray)
         # Whole anchors of about one chunk of text at a time.
         wanted = np.searchsorted(ends, (ends[i - 1] if i else 0) + CHUNK_BYTES)
         j = int(cut[min(np.searchsorted(cut, max(wanted, i + 1)), len(cut) - 1)])
-        own = order[i:j]
+        own, i = order[i:j], j
         text, offset, n, doc = maximal_repeats(_gathered(texts, starts[own], length[own]), np.concatenate(([0], np.cumsum(length[own]))), rows["least"][own])
         earlier = doc < rows["least"][own][text]
+        if not earlier.any():
+            continue
         text, offset, n, doc = text[earlier], offset[earlier], n[earlier], doc[earlier]
         by = np.lexsort((offset, text))
         begin = text[by] * 1000 + offset[by]
-        end = np.maximum.accumulate(begin + n[by]) if len(by) else begin
-        new = np.concatenate(([True], begin[1:] > end[:-1]))[: len(by)]
+        end = np.maximum.accumulate(begin + n[by])
+        new = np.concatenate(([True], begin[1:] > end[:-1]))
         at = np.flatnonzero(new)
         part = np.zeros(len(at), _REPEAT)
         last = np.append(at[1:], len(by)) - 1
         part["content"], part["windows"] = rows["content"][own][text[by][at]], _alone(rows[own[text[by][at]]])
-        part["first_doc"] = np.minimum.reduceat(doc[by], at) if len(at) else 0
+        part["first_doc"] = np.minimum.reduceat(doc[by], at)
         part["offset"], part["length"] = offset[by][at], end[last] - begin[at]
         found.append(part)
-        i = j
     return np.concatenate(found)
 
 
