@@ -6,23 +6,25 @@ with increasing cut points zeta and no intercept (McCullagh, "Regression
 models for ordinal data", JRSS B 42(2), 1980). MLlib has no ordinal model.
 
 Maximum likelihood by Newton's method. The training rows are first reduced
-on Spark to their distinct (features, level) combinations with counts;
-for the RFM scores (1-4 each) and three tiers that is at most 192 rows, so
-each Newton step works on that small weighted table. Steps that lower the
-likelihood or disorder the cut points are halved. Scoring is a column
-expression, so it runs on Spark over any number of rows.
+on Spark to their distinct (features, level) combinations with counts. Each
+Newton step sums the likelihood, its gradient and its Hessian over that table
+in one Spark job, so only these sums reach the driver, however many
+combinations there are. Steps that lower the likelihood or disorder the cut
+points are halved. Scoring is a column expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_GROUPS = 500_000
+from basketry.ml.linear import estimable
+from basketry.session import materialize
 
 
 def _cdf(z: np.ndarray) -> np.ndarray:
@@ -36,12 +38,15 @@ def _cdf(z: np.ndarray) -> np.ndarray:
 
 @dataclass
 class OrdinalFit:
+    """A fitted model; `features` leaves out those that are constant or collinear with earlier ones."""
+
     features: list[str]
     levels: list[str]
     cuts: np.ndarray
     beta: np.ndarray
     loglik: float
     gradient: np.ndarray
+    std_errors: np.ndarray  # of the cut points, then of beta; from the observed information
     iterations: int
     converged: bool
 
@@ -72,7 +77,7 @@ class OrdinalFit:
         return out.otherwise(F.lit(self.levels[-1]))
 
 
-def _loglik_parts(theta, x, y, w, n_cuts, need_hessian=True):
+def _loglik_parts(theta, x, y, w, n_cuts):
     n, p = x.shape
     cuts, beta = theta[:n_cuts], theta[n_cuts:]
     eta = x @ beta
@@ -84,8 +89,6 @@ def _loglik_parts(theta, x, y, w, n_cuts, need_hessian=True):
     fl = np.where(np.isinf(lower), np.where(lower > 0, 1.0, 0.0), _cdf(np.clip(lower, -big, big)))
     prob = np.maximum(fu - fl, 1e-300)
     ll = float(np.sum(w * np.log(prob)))
-    if not need_hessian:
-        return ll, None, None
     du = np.where(np.isinf(upper), 0.0, fu * (1 - fu))
     dl = np.where(np.isinf(lower), 0.0, fl * (1 - fl))
     d2u = du * (1 - 2 * fu)
@@ -111,6 +114,30 @@ def _loglik_parts(theta, x, y, w, n_cuts, need_hessian=True):
     return ll, grad, hess
 
 
+def _summed_parts(grouped: DataFrame, features: list[str], theta: np.ndarray, n_cuts: int):
+    """Log-likelihood, gradient and Hessian at `theta`, summed over all rows of `grouped`."""
+    k = len(theta)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 + k + k * k)
+        for pdf in batches:
+            ll, grad, hess = _loglik_parts(
+                theta,
+                pdf[features].to_numpy(dtype=float),
+                pdf["_y"].to_numpy(dtype=np.int64),
+                pdf["_w"].to_numpy(dtype=float),
+                n_cuts,
+            )
+            total += np.concatenate([[ll], grad, hess.ravel()])
+        yield pd.DataFrame({"place": np.arange(len(total)), "part": total})
+
+    total = np.zeros(1 + k + k * k)
+    parts = grouped.mapInPandas(partial, "place long, part double").groupBy("place").agg(F.sum("part").alias("v"))
+    for r in parts.collect():
+        total[r["place"]] = r["v"]
+    return total[0], total[1 : k + 1], total[k + 1 :].reshape(k, k)
+
+
 def fit_ordinal(
     df: DataFrame,
     label: str,
@@ -119,52 +146,49 @@ def fit_ordinal(
     max_iter: int = 100,
     tol: float = 1e-9,
 ) -> OrdinalFit:
-    """Fit the proportional-odds model of `label` (ordered `levels`) on `features`."""
-    features, levels = list(features), list(levels)
+    """Fit the proportional-odds model of `label` (ordered `levels`) on `features`.
+
+    Rows with another label or a null feature are left out.
+    """
+    levels = list(levels)
     level_idx = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(label)) - 1
-    grouped = (
+    known = (
         df.select(*[F.col(f).cast("double").alias(f) for f in features], level_idx.alias("_y"))
         .filter(F.col("_y") >= 0)
-        .groupBy(*features, "_y")
-        .agg(F.count("*").cast("double").alias("_w"))
+        .dropna()
     )
-    n_groups = grouped.count()
-    if n_groups > MAX_GROUPS:
-        raise ValueError(
-            f"{n_groups} distinct feature/level combinations; ordinal fitting expects "
-            f"discrete scores (at most {MAX_GROUPS})"
-        )
-    pdf = grouped.toPandas()
-    x = pdf[features].to_numpy(dtype=float)
-    y = pdf["_y"].to_numpy(dtype=np.int64)
-    w = pdf["_w"].to_numpy(dtype=float)
+    features = estimable(known, features)
+    grouped = materialize(known.groupBy(*features, "_y").agg(F.count("*").cast("double").alias("_w")))
     n_cuts = len(levels) - 1
-    counts = np.array([w[y == j].sum() for j in range(len(levels))])
+    counts = np.zeros(len(levels))
+    for r in grouped.groupBy("_y").agg(F.sum("_w").alias("n")).collect():
+        counts[r["_y"]] = r["n"]
+    if not counts.any():
+        raise ValueError("no row to fit the ordinal model on")
     cum = np.clip(np.cumsum(counts)[:-1] / counts.sum(), 1e-6, 1 - 1e-6)
     theta = np.concatenate([np.log(cum / (1 - cum)), np.zeros(len(features))])
-    ll, grad, hess = _loglik_parts(theta, x, y, w, n_cuts)
+    ll, grad, hess = _summed_parts(grouped, features, theta, n_cuts)
     converged = False
     it = 0
     for it in range(1, max_iter + 1):
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        scale = 1.0
-        while True:
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        slack = 1e-12 * max(1.0, abs(ll))  # sums differ in their last digits from run to run
+        scale, better = 1.0, None
+        while better is None and scale >= 1e-10:
             cand = theta - scale * step
-            ordered = np.all(np.diff(cand[:n_cuts]) > 0)
-            cand_ll = _loglik_parts(cand, x, y, w, n_cuts, need_hessian=False)[0] if ordered else -np.inf
-            if cand_ll >= ll - 1e-12 or scale < 1e-10:
-                break
-            scale /= 2
-        if scale < 1e-10 and cand_ll < ll - 1e-12:
+            if np.all(np.diff(cand[:n_cuts]) > 0):
+                parts = _summed_parts(grouped, features, cand, n_cuts)
+                better = parts if parts[0] >= ll - slack else None
+            if better is None:
+                scale /= 2
+        if better is None:
             break
-        theta = cand
-        ll, grad, hess = _loglik_parts(theta, x, y, w, n_cuts)
-        if np.max(np.abs(grad)) < tol * max(1.0, w.sum()) or np.max(np.abs(scale * step)) < 1e-12:
+        theta, (ll, grad, hess) = cand, better
+        if np.max(np.abs(grad)) < tol * max(1.0, counts.sum()) or np.max(np.abs(scale * step)) < 1e-12:
             converged = True
             break
+    variances = np.diag(np.linalg.pinv(-hess))
+    std_errors = np.sqrt(np.where(variances > 0, variances, np.nan))
     return OrdinalFit(
-        features, levels, theta[:n_cuts], theta[n_cuts:], ll, grad, it, converged
+        features, levels, theta[:n_cuts], theta[n_cuts:], ll, grad, std_errors, it, converged
     )

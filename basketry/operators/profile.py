@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.session import materialize
+
 PROFILE_QUANTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 
 
@@ -108,6 +110,36 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def value_frequencies(df: DataFrame, columns: Sequence[str], few: int = 20, ends: int = 5) -> DataFrame:
+    """(column_name, value, n, share): how often each value of a column occurs.
+
+    Columns with more than `few` distinct values give only their `ends`
+    lowest and highest ones. Values are text; numbers are ordered as numbers.
+    """
+    numeric = {f.name for f in df.schema.fields if _is_numeric(f.dataType)}
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c) if c in numeric else F.lit(None)).cast("decimal(38,2)").alias("number"),
+            F.col(c).cast("string").alias("value"),
+        )
+        for c in columns
+    ]
+    counted = materialize(
+        df.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "value").agg(F.count("*").alias("n"))
+    )
+    sizes = counted.groupBy("column_name").agg(F.count("*").alias("levels"), F.sum("n").alias("rows")).collect()
+    if not sizes:
+        return counted.select("column_name", "value", "n", F.lit(0.0).alias("share"))
+    out = counted.filter(F.col("column_name").isin([r["column_name"] for r in sizes if r["levels"] <= few]))
+    for r in sizes:
+        if r["levels"] > few:
+            own = counted.filter(F.col("column_name") == r["column_name"])
+            for order in (("number", "value"), (F.desc("number"), F.desc("value"))):
+                out = out.union(own.orderBy(*order).limit(ends))
+    return out.select("column_name", "value", "n", (F.col("n") / F.lit(sizes[0]["rows"])).alias("share"))
+
+
 def crosstab_long(
     df: DataFrame, row_cols: Sequence[str], col: str, levels: Sequence[str], name: str = "n"
 ) -> DataFrame:

@@ -250,13 +250,14 @@ GROUP BY 1
 # --- audit and anomalies -------------------------------------------------------
 
 
-def _household_days(lines: DataFrame) -> DataFrame:
-    """Lines pre-aggregated to (household_key, day): line count and revenue.
+def _household_days(lines: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Lines on campaign days, aggregated to (household_key, day): line count and revenue.
 
     Shrinks the line table by the basket size before any join, and the
     partial aggregation keeps a very large household to one row per task.
     """
-    return lines.groupBy("household_key", "day").agg(
+    days = broadcast_if_small(campaign_days(campaigns).select("day").distinct())
+    return lines.join(days, "day", "left_semi").groupBy("household_key", "day").agg(
         F.count("*").alias("n_lines"), money_sum(revenue()).alias("rev")
     )
 
@@ -295,8 +296,7 @@ def campaign_audit(
     if start is not None:
         spend = (
             lines.filter(F.col("day").between(start, end))
-            .join(per_hh.select("household_key"), "household_key", "left_semi")
-            .groupBy("household_key")
+            .groupBy("household_key")  # before any join, so a very large household is one row
             .agg(F.count("*").alias("n_lines"), money_sum(revenue()).alias("rev"))
         )
     else:
@@ -365,7 +365,7 @@ def campaign_window_spend(
     n_targeted = targeted.groupBy("campaign").agg(F.count("*").alias("targeted"))
     cal = broadcast_if_small(campaign_days(campaigns))
     spend = (
-        _household_days(lines)
+        _household_days(lines, campaigns)
         .join(cal, "day")
         .join(targeted, ["household_key", "campaign"], "left_semi")
         .groupBy("campaign")
@@ -433,7 +433,7 @@ def campaign_uplift(campaigns: DataFrame, targets: DataFrame, lines: DataFrame)
     pairs = targets.select("household_key", "campaign").distinct().withColumn("_t", F.lit(True))
     cal = broadcast_if_small(campaign_days(campaigns))
     buyers = (
-        _household_days(lines)
+        _household_days(lines, campaigns)
         .join(cal, "day")
         .groupBy("campaign", "household_key")
         .agg(money_sum(F.col("rev")).alias("rev"))

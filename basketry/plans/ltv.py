@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from basketry.operators.kmeans1d import fit_kmeans_1d, group_index
 from basketry.operators.ordering import seeded_split
-from basketry.operators.profile import null_percent
+from basketry.operators.profile import null_percent, value_frequencies
 from basketry.plans.households import outcome_ltv
-from basketry.plans.rfm import household_rfm_scores_feature_period
+from basketry.plans.rfm import household_rfm_scores, household_rfm_scores_feature_period
 from basketry.plans.trends import FEATURE_END_WEEK, OUTCOME_AFTER_WEEK
 from basketry.session import materialize
 from basketry.sources.readers import Tables
@@ -235,3 +235,16 @@ def run_ltv_score_vif(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_segment_ltv_transition(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_ltv_transition(ltv_dataset(Tables(spark, base_dir).basket_lines))
+
+
+def run_rfm_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value frequencies of the household RFM tables and of the LTV tiers, named by `source`."""
+    lines = Tables(spark, base_dir).basket_lines
+    scores = ("rec", "freq", "sls", *SCORES, "overall_score", "segment")
+    sources = {
+        "household_rfm_scores": (household_rfm_scores(lines), scores),
+        "household_rfm_scores_feature_period": (household_rfm_scores_feature_period(lines), scores),
+        "ltv_tiers": (ltv_tiers(lines), ("ltv", "ltv_seg")),
+    }
+    parts = [value_frequencies(df, columns).select(F.lit(name).alias("source"), "*") for name, (df, columns) in sources.items()]
+    return parts[0].union(parts[1]).union(parts[2])

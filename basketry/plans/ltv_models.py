@@ -17,25 +17,47 @@ households, and the scored test households as CSV.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.ml.evaluation import multiclass_report
+from basketry.ml.evaluation import binary_metrics, multiclass_report
 from basketry.ml.linear import fit_ols
 from basketry.ml.ordinal import OrdinalFit, fit_ordinal
+from basketry.operators.ordering import seeded_uniform
+from basketry.plans.households import lines_in_weeks
 from basketry.plans.ltv import SCORES, TIERS, ltv_dataset, ltv_train_test_split
+from basketry.plans.rfm import household_rfm_scores
 from basketry.session import materialize, output_dir
 from basketry.sources.readers import Tables, write_csv
 
 FOREST_TREES = 500
 FOREST_MAX_DEPTH = 30  # the deepest MLlib allows; unpruned in practice for 1-4 scores
+#: The forest is fitted on about this many training households at most, drawn by a seeded hash.
+FOREST_FIT_ROWS = 200_000
 BOOST_ROUNDS = 2
 BOOST_RATE = 0.3
 BOOST_DEPTH = 6
 SEED = 234
+# Order of the scores in the ordinal model: of two collinear ones, the earlier is kept.
+ORDINAL_SCORES = ("freq_score", "rec_score", "mon_score")
+LATEST_WEEKS = (53, 102)
+CLASS_RATES = (
+    "sensitivity",
+    "specificity",
+    "pos_pred_value",
+    "neg_pred_value",
+    "f1",
+    "prevalence",
+    "detection_rate",
+    "detection_prevalence",
+    "balanced_accuracy",
+)
+PREDICTIONS = {"ordinal": "pred_ordinal", "forest": "pred_forest", "boosted": "pred_boosted"}
 
 
 def _tier_code(col):
@@ -59,18 +81,15 @@ def model_rows(lines: DataFrame) -> DataFrame:
 
 
 def ordinal_predictions(rows: DataFrame) -> tuple[DataFrame, OrdinalFit]:
-    fit = fit_ordinal(rows.filter(F.col("split") == "train"), "ltv_seg", SCORES, TIERS)
-    probs = fit.probabilities()
-    scored = rows.select(
-        "household_key",
-        "split",
-        "ltv_seg",
-        probs[0].alias("p_low"),
-        probs[1].alias("p_med"),
-        probs[2].alias("p_high"),
-    )
-    names = [F.col("p_low"), F.col("p_med"), F.col("p_high")]
-    return scored.withColumn("predicted", fit.predicted_level(names)), fit
+    fit = fit_ordinal(rows.filter(F.col("split") == "train"), "ltv_seg", ORDINAL_SCORES, TIERS)
+    return _with_tier_odds(rows, fit, "household_key", "split", "ltv_seg"), fit
+
+
+def _with_tier_odds(rows: DataFrame, fit: OrdinalFit, *keep: str) -> DataFrame:
+    """The kept columns, each tier's probability and the most probable tier."""
+    names = ("p_low", "p_med", "p_high")
+    scored = rows.select(*keep, *[p.alias(n) for p, n in zip(fit.probabilities(), names)])
+    return scored.withColumn("predicted", fit.predicted_level([F.col(n) for n in names]))
 
 
 def _assembled(rows: DataFrame) -> DataFrame:
@@ -80,9 +99,19 @@ def _assembled(rows: DataFrame) -> DataFrame:
 
 
 def forest_predictions(
-    rows: DataFrame, num_trees: int = FOREST_TREES, max_depth: int = FOREST_MAX_DEPTH, seed: int = SEED
+    rows: DataFrame,
+    num_trees: int = FOREST_TREES,
+    max_depth: int = FOREST_MAX_DEPTH,
+    seed: int = SEED,
+    fit_rows: int = FOREST_FIT_ROWS,
 ) -> DataFrame:
+    """Every household's tier by a forest fitted on about `fit_rows` training households at most.
+
+    The trees are asked once for each combination of scores (at most 64).
+    """
     data = _assembled(rows)
+    train = data.filter(F.col("split") == "train")
+    share = fit_rows / max(train.count(), 1)
     model = RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
@@ -93,10 +122,11 @@ def forest_predictions(
         subsamplingRate=1.0,
         minInstancesPerNode=1,
         seed=seed,
-    ).fit(data.filter(F.col("split") == "train"))
-    return model.transform(data).select(
-        "household_key", "split", "ltv_seg", _tier_name(F.col("prediction") + 1).alias("predicted")
+    ).fit(train.filter(seeded_uniform(seed, F.lit("forest"), "household_key") < share))
+    answers = model.transform(data.dropDuplicates(list(SCORES))).select(
+        *SCORES, _tier_name(F.col("prediction") + 1).alias("predicted")
     )
+    return data.join(F.broadcast(answers), list(SCORES)).select("household_key", "split", "ltv_seg", "predicted")
 
 
 def boosted_predictions(
@@ -146,11 +176,32 @@ def ltv_linear_regression(dataset: DataFrame) -> DataFrame:
     )
 
 
-def _ordinal_summary(spark: SparkSession, fit: OrdinalFit) -> DataFrame:
-    rows = [(f"{TIERS[j]}|{TIERS[j + 1]}", "cut", float(z)) for j, z in enumerate(fit.cuts)]
-    rows += [(name, "coefficient", float(b)) for name, b in zip(fit.features, fit.beta)]
-    rows += [("log_likelihood", "fit", fit.loglik), ("converged", "fit", float(fit.converged))]
-    return spark.createDataFrame(rows, "term string, kind string, value double")
+def ordinal_coefficients(spark: SparkSession, fit: OrdinalFit) -> DataFrame:
+    """Coefficients and cut points with standard errors, and the fit's deviance and AIC on every row.
+
+    Scores that could not be estimated have nulls.
+    """
+    cuts = [f"{low}|{high}" for low, high in zip(TIERS, TIERS[1:])]
+    found = dict(zip([*cuts, *fit.features], zip([*fit.cuts, *fit.beta], fit.std_errors)))
+    deviance = -2 * float(fit.loglik)
+    rows = []
+    for term in (*ORDINAL_SCORES, *cuts):
+        value, error = map(float, found.get(term, (math.nan, math.nan)))
+        figures = [None if math.isnan(v) else v for v in (value, error, value / error if error else math.nan)]
+        rows.append((term, *figures, deviance, deviance + 2 * len(found)))
+    return spark.createDataFrame(
+        rows,
+        "term string, estimate double, std_error double, t_value double, residual_deviance double, aic double",
+    )
+
+
+def all_predictions(rows: DataFrame) -> tuple[DataFrame, OrdinalFit]:
+    """Each household's tier by all three models, written once, and the ordinal fit."""
+    ordinal, fit = ordinal_predictions(rows)
+    combined = ordinal.select("household_key", "split", "ltv_seg", F.col("predicted").alias("pred_ordinal"))
+    for name, made in (("forest", forest_predictions(rows)), ("boosted", boosted_predictions(rows))):
+        combined = combined.join(made.select("household_key", F.col("predicted").alias(PREDICTIONS[name])), "household_key")
+    return materialize(combined), fit
 
 
 def ltv_tier_prediction(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -163,23 +214,14 @@ def ltv_tier_prediction(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     rows = model_rows(lines)
     rows.write.mode("overwrite").parquet(f"{out_dir}/model_table")
-    ordinal, fit = ordinal_predictions(rows)
-    forest = forest_predictions(rows)
-    boosted = boosted_predictions(rows)
-    combined = (
-        ordinal.select("household_key", "split", "ltv_seg", F.col("predicted").alias("pred_ordinal"))
-        .join(forest.select("household_key", F.col("predicted").alias("pred_forest")), "household_key")
-        .join(boosted.select("household_key", F.col("predicted").alias("pred_boosted")), "household_key")
-    )
-    combined = materialize(combined)
-    _ordinal_summary(spark, fit).write.mode("overwrite").parquet(f"{out_dir}/ordinal_summary")
+    combined, fit = all_predictions(rows)
+    ordinal_coefficients(spark, fit).write.mode("overwrite").parquet(f"{out_dir}/ordinal_summary")
     ltv_linear_regression(ltv_dataset_from_rows(rows)).write.mode("overwrite").parquet(
         f"{out_dir}/linear_summary"
     )
-    preds = {"ordinal": "pred_ordinal", "forest": "pred_forest", "boosted": "pred_boosted"}
     for part in ("train", "test"):
         multiclass_report(
-            spark, combined.filter(F.col("split") == part), "ltv_seg", preds, TIERS
+            spark, combined.filter(F.col("split") == part), "ltv_seg", PREDICTIONS, TIERS
         ).write.mode("overwrite").parquet(f"{out_dir}/confusion_{part}")
     test = combined.filter(F.col("split") == "test").select(
         "household_key", "ltv_seg", "pred_ordinal", "pred_forest", "pred_boosted"
@@ -195,8 +237,44 @@ def ltv_dataset_from_rows(rows: DataFrame) -> DataFrame:
 
 def ltv_confusion_report(predictions: DataFrame) -> DataFrame:
     """Three-class confusion table, accuracy and kappa of each model on the given rows."""
-    preds = {"ordinal": "pred_ordinal", "forest": "pred_forest", "boosted": "pred_boosted"}
-    return multiclass_report(predictions.sparkSession, predictions, "ltv_seg", preds, TIERS)
+    return multiclass_report(predictions.sparkSession, predictions, "ltv_seg", PREDICTIONS, TIERS)
+
+
+def ltv_class_statistics(predictions: DataFrame) -> DataFrame:
+    """Per model, split and tier: the tier against the other two, in counts and rates."""
+    counted = predictions.groupBy("split", "ltv_seg", *PREDICTIONS.values()).agg(F.count("*").alias("n")).collect()
+    rows = []
+    for model, column in PREDICTIONS.items():
+        for split in ("train", "test"):
+            own = [r for r in counted if r["split"] == split]
+            for tier in TIERS:
+                cell = {
+                    (a, p): sum(r["n"] for r in own if ((r["ltv_seg"] == tier), (r[column] == tier)) == (a, p))
+                    for a in (True, False)
+                    for p in (True, False)
+                }
+                stats = binary_metrics(cell[True, True], cell[True, False], cell[False, True], cell[False, False])
+                rows.append((model, split, tier, *[int(stats[c]) for c in ("tp", "fn", "fp", "tn")], *[stats[c] for c in CLASS_RATES]))
+    counts = "tp bigint, fn bigint, fp bigint, tn bigint"
+    rates = ", ".join(f"{c} double" for c in CLASS_RATES)
+    return predictions.sparkSession.createDataFrame(rows, f"model string, split string, level string, {counts}, {rates}")
+
+
+def ltv_tier_forecast(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Each current household's next LTV tier, from the scores of its latest 50 weeks.
+
+    The ordinal model learns from every past household how early scores lead
+    to later value. Writes under `out_dir`: coefficients, forecast (Parquet)
+    and forecast_csv (CSV with household_key).
+    """
+    spark = lines.sparkSession
+    fit = fit_ordinal(ltv_dataset(lines), "ltv_seg", ORDINAL_SCORES, TIERS)
+    ordinal_coefficients(spark, fit).write.parquet(f"{out_dir}/coefficients")
+    latest = household_rfm_scores(lines_in_weeks(lines, LATEST_WEEKS))
+    _with_tier_odds(latest, fit, "household_key", *SCORES).write.parquet(f"{out_dir}/forecast")
+    forecast = spark.read.parquet(f"{out_dir}/forecast")
+    write_csv(forecast, f"{out_dir}/forecast_csv")
+    return forecast
 
 
 # --- runners -----------------------------------------------------------------
@@ -225,3 +303,15 @@ def run_ltv_tier_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_ltv_confusion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return ltv_confusion_report(run_ltv_tier_prediction(spark, base_dir))
+
+
+def run_ltv_class_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ltv_class_statistics(all_predictions(model_rows(Tables(spark, base_dir).basket_lines))[0])
+
+
+def run_ltv_ordinal_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ordinal_coefficients(spark, ordinal_predictions(model_rows(Tables(spark, base_dir).basket_lines))[1])
+
+
+def run_ltv_tier_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ltv_tier_forecast(Tables(spark, base_dir).basket_lines, output_dir(spark, "ltv_tier_forecast"))

@@ -18,12 +18,14 @@ from basketry.functions.columns import in_day_windows, ratio
 from basketry.operators.ordering import seeded_split
 from basketry.plans.campaigns import (
     CAMPAIGN_COHORT_SQL,
+    OBS_CAMPAIGNS,
     REDEMPTION_LABEL_SQL,
     REDEMPTION_RATES_SQL,
     campaign_cohort,
     redemption_label,
     redemption_rates,
 )
+from basketry.session import materialize
 from basketry.sources.readers import Tables
 from basketry.sources.schemas import LINE_COLUMNS
 
@@ -130,8 +132,8 @@ def shopping_features(enriched: DataFrame) -> DataFrame:
     households (times 10,000), as the study defines it; display and mailer
     are promoted rows per distinct shopping day.
     """
-    total_rows = enriched.select(F.count("*")).scalar()
-    per_hh = enriched.groupBy("household_key").agg(
+    aggregated = enriched.groupBy("household_key").agg(
+        F.count("*").alias("_rows"),
         F.count_distinct("store_id").alias("str_cnt"),
         F.count_distinct("manufacturer").alias("mnf_cnt"),
         F.count_distinct(F.lower(F.trim(F.col("department")))).alias("dpt_cnt"),
@@ -140,6 +142,9 @@ def shopping_features(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("mailer") != F.lit("0")).alias("_mail"),
         F.count_distinct("day").alias("_days"),
     )
+    # Written once, so the rows of all households are summed without a second pass over the lines.
+    per_hh = materialize(aggregated)
+    total_rows = per_hh.select(F.sum("_rows")).scalar()
     return per_hh.select(
         "household_key",
         F.col("str_cnt").cast("bigint").alias("str_cnt"),
@@ -168,15 +173,19 @@ def propensity_dataset(
     products: DataFrame,
     promotions: DataFrame,
     redemptions: DataFrame,
+    windows: Sequence[tuple[int, int]] = OBS_WINDOWS,
+    past: Sequence[int] = OBS_CAMPAIGNS,
 ) -> DataFrame:
     """Model table: eight behaviour features and the redemption label per household.
 
+    Shopping is observed in `windows`, redemptions in the `past` campaigns.
+
     Cohort households without an enriched observation line are absent.
     """
     cohort = campaign_cohort(targets)
-    observed = observation_purchases(lines, cohort)
+    observed = observation_purchases(lines, cohort, windows)
     feats = shopping_features(enriched_observation_lines(observed, products, promotions))
-    rates = redemption_rates(cohort, targets, redemptions)
+    rates = redemption_rates(cohort, targets, redemptions, past)
     label = redemption_label(cohort, redemptions)
     return (
         feats.join(rates, "household_key")
@@ -206,13 +215,9 @@ LEFT JOIN ({REDEMPTION_LABEL_SQL}) l USING (household_key)
 
 def propensity_class_balance(model_table: DataFrame) -> DataFrame:
     """Households per redeem value and their share of the table."""
-    total = model_table.select(F.count("*")).scalar()
-    return (
-        model_table.groupBy("redeem")
-        .agg(F.count("*").alias("n"))
-        .select("redeem", "n", ratio(F.col("n"), total).alias("share"))
-        .orderBy("redeem")
-    )
+    sizes = materialize(model_table.groupBy("redeem").agg(F.count("*").alias("n")))
+    total = sizes.select(F.sum("n")).scalar()
+    return sizes.select("redeem", "n", ratio(F.col("n"), total).alias("share")).orderBy("redeem")
 
 
 PROPENSITY_CLASS_BALANCE_SQL = f"""

@@ -13,15 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.ml.evaluation import binary_report
+from basketry.ml.accuracy import accuracy_tests
+from basketry.ml.evaluation import binary_report, confusion_cells
 from basketry.ml.linear import LogisticFit, fit_logistic, logistic_probability
+from basketry.operators.ordering import with_row_id
 from basketry.operators.smote import smote
+from basketry.plans.campaigns import PERF_CAMPAIGNS
+from basketry.plans.ltv import TIERS
+from basketry.plans.ltv_models import PREDICTIONS, run_ltv_tier_prediction
 from basketry.plans.propensity import FEATURES, propensity_dataset, propensity_train_test_split
 from basketry.session import materialize, output_dir
 from basketry.sources.readers import Tables, write_csv
 
 THRESHOLD = 0.5
 SEED = 234
+# Inclusive day windows of the performance campaigns 13 and 16.
+LATEST_WINDOWS = ((500, 540), (560, 600))
 
 
 def model_rows(tables: Tables) -> DataFrame:
@@ -100,6 +107,50 @@ def redemption_confusion_report(scored_test: DataFrame) -> DataFrame:
     return binary_report(scored_test.sparkSession, scored_test, "redeem", "predicted")
 
 
+def next_campaign_propensity(tables: Tables, out_dir: str) -> DataFrame:
+    """The campaign cohort ranked by its chance of redeeming in the next campaign.
+
+    The model learns from the observation campaigns who redeems later; it is
+    applied to the same households' behaviour in the later campaigns. Writes
+    under `out_dir`: coefficients, ranked (Parquet) and ranked_csv (CSV with
+    household_key).
+    """
+    spark = tables.spark
+    fit = fit_redemption_model(materialize(smote_balanced_training(model_rows(tables))))
+    coefficient_table(fit, spark).write.parquet(f"{out_dir}/coefficients")
+    latest = propensity_dataset(
+        tables.basket_lines,
+        tables.campaign_targets,
+        tables.products,
+        tables.promotions,
+        tables.redemptions,
+        windows=LATEST_WINDOWS,
+        past=PERF_CAMPAIGNS,
+    )
+    scored = latest.select("household_key", *FEATURES, logistic_probability(fit.coefficients).alias("prob"))
+    ranked = with_row_id(scored.withColumn("_order", -F.col("prob")), ["_order", "household_key"], name="rank")
+    ranked.select("household_key", *FEATURES, "prob", F.col("rank").cast("bigint").alias("rank")).write.parquet(f"{out_dir}/ranked")
+    ranked = spark.read.parquet(f"{out_dir}/ranked")
+    write_csv(ranked, f"{out_dir}/ranked_csv")
+    return ranked
+
+
+def model_accuracy_tests(ltv_test: DataFrame, redemption_test: DataFrame) -> DataFrame:
+    """How sure the accuracy of the three LTV models and the redemption model is, on their test households."""
+    tests = [(name, ltv_test, "ltv_seg", column, TIERS) for name, column in PREDICTIONS.items()]
+    tests.append(("redemption", redemption_test, "redeem", "predicted", (1, 0)))
+    rows = []
+    for name, scored, actual, predicted, levels in tests:
+        cells = confusion_cells(scored, actual, predicted, levels)
+        matrix = [[cells.get((a, p), 0) for p in levels] for a in levels]
+        rows.append((name, *accuracy_tests(matrix, corrected=len(levels) == 2)))
+    return ltv_test.sparkSession.createDataFrame(
+        rows,
+        "model string, n bigint, accuracy double, ci_low double, ci_high double, "
+        "no_information_rate double, p_accuracy double, mcnemar_p double",
+    )
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -119,3 +170,11 @@ def run_redemption_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_redemption_confusion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return redemption_confusion_report(run_redemption_propensity(spark, base_dir))
+
+
+def run_next_campaign_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return next_campaign_propensity(Tables(spark, base_dir), output_dir(spark, "next_campaign_propensity"))
+
+
+def run_model_accuracy_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_accuracy_tests(run_ltv_tier_prediction(spark, base_dir), run_redemption_propensity(spark, base_dir))

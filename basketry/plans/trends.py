@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue
+from basketry.session import materialize
 from basketry.sources.readers import Tables
 
 FEATURE_END_WEEK = 50
@@ -89,6 +90,41 @@ FROM (SELECT DISTINCT week_no FROM basket_lines) w LEFT JOIN c USING (week_no)
 """
 
 
+def new_household_retention(lines: DataFrame) -> DataFrame:
+    """Of the households that started in a week, how many buy in each later week.
+
+    Each household is reduced to its set of weeks, so the lines are read and
+    shuffled once; the rest works on one row per pair of weeks.
+    """
+    weeks = lines.groupBy("household_key").agg(F.collect_set("week_no").alias("weeks"))
+    active = materialize(
+        weeks.select(F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week"))
+        .groupBy("first_week", (F.col("week") - F.col("first_week")).alias("weeks_since"))
+        .agg(F.count("*").alias("active"))
+    )
+    last = active.select(F.max(F.col("first_week") + F.col("weeks_since"))).scalar()
+    started = active.filter("weeks_since = 0").select("first_week", F.col("active").alias("households"))
+    since = F.explode(F.sequence(F.lit(0), last - F.col("first_week")))
+    return (
+        started.select("first_week", since.alias("weeks_since"), "households")
+        .join(active, ["first_week", "weeks_since"], "left")
+        .withColumn("active", F.coalesce("active", F.lit(0)).cast("bigint"))
+        .withColumn("retention", F.col("active").cast("double") / F.col("households"))
+    )
+
+
+NEW_HOUSEHOLD_RETENTION_SQL = """
+WITH f AS (SELECT household_key, MIN(week_no) AS first_week FROM basket_lines GROUP BY 1),
+s AS (SELECT first_week, COUNT(*) AS households FROM f GROUP BY 1),
+a AS (SELECT first_week, week_no, COUNT(DISTINCT household_key) AS active
+      FROM basket_lines JOIN f USING (household_key) GROUP BY 1, 2)
+SELECT s.first_week, CAST(w.n AS INTEGER) AS weeks_since, households, COALESCE(active, 0) AS active,
+       CAST(COALESCE(active, 0) AS DOUBLE) / households AS retention
+FROM s JOIN range(200) w(n) ON s.first_week + w.n <= (SELECT MAX(week_no) FROM basket_lines)
+LEFT JOIN a ON a.first_week = s.first_week AND a.week_no = s.first_week + w.n
+"""
+
+
 def household_first_week(lines: DataFrame) -> DataFrame:
     """Every purchase line with its household's first trading week attached.
 
@@ -215,3 +251,7 @@ def run_period_household_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_basket_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return basket_totals(Tables(spark, base_dir).basket_lines)
+
+
+def run_new_household_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return new_household_retention(Tables(spark, base_dir).basket_lines)

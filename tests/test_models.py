@@ -3,8 +3,13 @@
 import numpy as np
 import pytest
 
+from basketry.ml.accuracy import accuracy_tests, chi_squared_tail, exact_interval, mcnemar
+from basketry.ml.evaluation import binary_metrics
+from basketry.ml.linear import INTERCEPT, fit_logistic, fit_ols
+from basketry.operators.profile import value_frequencies
+from basketry.plans import assortment, campaigns, ltv_models, trends
 from basketry.plans.ltv_models import boosted_predictions
-from basketry.plans import campaigns
+from helpers import assert_same
 
 
 def _scored(spark):
@@ -34,3 +39,81 @@ def test_redemption_lag_by_hand(spark):
     assert tuple(got[1])[:6] == (1, 4, 3, 2, 0, 1)
     assert got[1]["mean_lag"] == pytest.approx(2 / 3) and got[1]["median_lag"] == 2
     assert tuple(got[2]) == (2, 0, 0, 0, 0, 0, None, None)
+
+
+def test_ordinal_fit_has_no_slope_left_and_reports_unestimable_scores(spark):
+    """Made-up tiers with noise; mon_score is the same for everyone, so it cannot be estimated."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(1, 5, (600, 2))
+    tier = np.digitize(x @ [0.8, 0.4] + rng.logistic(size=600), [2.5, 4.5])
+    rows = [(k, int(a), int(b), 2, ltv_models.TIERS[t], "train") for k, ((a, b), t) in enumerate(zip(x, tier))]
+    df = spark.createDataFrame(rows, "household_key long, rec_score int, freq_score int, mon_score int, ltv_seg string, split string")
+    scored, fit = ltv_models.ordinal_predictions(df)
+    assert fit.converged and fit.features == ["freq_score", "rec_score"]
+
+    def loglik(theta):
+        cdf = 1 / (1 + np.exp(-(np.append(theta[:2], np.inf)[None, :] - (x[:, ::-1] @ theta[2:])[:, None])))
+        p = np.diff(np.column_stack((np.zeros(600), cdf)), axis=1)
+        return np.log(p[np.arange(600), tier]).sum()
+
+    theta = np.concatenate((fit.cuts, fit.beta))
+    assert fit.loglik == pytest.approx(loglik(theta))
+    step = 1e-3 * np.eye(4)
+    slope = [(loglik(theta + s) - loglik(theta - s)) / 2e-3 for s in step]
+    np.testing.assert_allclose(slope, 0, atol=1e-3)
+    bend = [[(loglik(theta + a + b) - loglik(theta + a - b) - loglik(theta - a + b) + loglik(theta - a - b)) / 4e-6 for a in step] for b in step]
+    np.testing.assert_allclose(fit.std_errors, np.sqrt(np.diag(np.linalg.inv(-np.array(bend)))), rtol=1e-3)
+    table = {r["term"]: r for r in ltv_models.ordinal_coefficients(spark, fit).collect()}
+    assert table["mon_score"]["estimate"] is None
+    assert table["rec_score"]["aic"] == pytest.approx(-2 * fit.loglik + 8)
+
+
+def test_forest_learns_tiers_that_follow_a_score(spark):
+    rows = _scored(spark)
+    got = ltv_models.forest_predictions(rows, num_trees=40).toPandas()
+    assert len(got) == 320 and (got["ltv_seg"] == got["predicted"]).mean() > 0.95
+
+
+def test_logistic_and_least_squares_against_direct_solutions(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 2))
+    y = (x @ [1.0, -0.5] + rng.logistic(size=400) > 0).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), float(a + b), int(t)) for (a, b), t in zip(x, y)], "a double, b double, both double, y int")
+    fit = fit_logistic(df, "y", ["a", "b", "both"])
+    assert fit.kept == ["a", "b"] and fit.table.estimate[3] is None
+    design = np.column_stack((np.ones(400), x))
+    beta = np.array([fit.coefficients[c] for c in (INTERCEPT, "a", "b")])
+    np.testing.assert_allclose(design.T @ (y - 1 / (1 + np.exp(-design @ beta))), 0, atol=1e-6)
+    table, _ = fit_ols(df, "y", ["a", "b", "both"])
+    np.testing.assert_allclose(table.estimate[:3], np.linalg.lstsq(design, y, rcond=None)[0], atol=1e-9)
+    assert table.estimate[3] is None
+
+
+def test_accuracy_statistics_by_hand():
+    n, right, low, high, largest, p, lean = accuracy_tests([[3, 1], [2, 4]], corrected=True)
+    assert (n, right, largest, lean) == (10, 0.7, 0.6, 1)
+    assert (low, high, p) == pytest.approx((0.34755, 0.93326, 0.38228), abs=1e-5)
+    assert exact_interval(0, 5)[0] == pytest.approx(0) and exact_interval(5, 5)[1] == pytest.approx(1)
+    assert mcnemar([[1, 2, 0], [3, 1, 0], [0, 1, 1]]) is None
+    assert chi_squared_tail(7.814728, 3) == pytest.approx(0.05, abs=1e-6)
+    assert accuracy_tests([[0, 0], [0, 0]])[:2] == (0, None)
+    assert binary_metrics(3, 1, 2, 4)["sensitivity"] == 0.75
+
+
+def test_value_frequencies_keep_the_ends_of_wide_columns(spark):
+    df = spark.createDataFrame([(k, "ab"[k % 2]) for k in range(30)], "n int, s string")
+    got = {(r["column_name"], r["value"]): (r["n"], r["share"]) for r in value_frequencies(df, ["n", "s"]).collect()}
+    assert {v for c, v in got if c == "n"} == {"0", "1", "2", "3", "4", "25", "26", "27", "28", "29"}
+    assert got["s", "a"] == (15, 0.5)
+
+
+@pytest.mark.parametrize(
+    "run, sql",
+    [
+        (assortment.run_commodity_affinity, assortment.COMMODITY_AFFINITY_SQL),
+        (assortment.run_promotion_lift, assortment.PROMOTION_LIFT_SQL),
+        (trends.run_new_household_retention, trends.NEW_HOUSEHOLD_RETENTION_SQL),
+    ],
+)
+def test_reports_agree_with_sql(spark, sf0001, run, sql):
+    assert_same(run(spark, sf0001), sf0001, sql)
