@@ -45,19 +45,18 @@ def test_matches_sql(spark, request, folder, name, job, sql):
 
 
 def test_redemption_rates_hand_case(spark):
-    # Household 2496 targeted by campaign 8 only, with the three campaign-8
-    # redemptions the study traced by hand.
+    # A made-up household, targeted by one past campaign, that redeemed three of its coupons.
     targets = spark.createDataFrame(
-        [(2496, 8, "TypeA"), (2496, 13, "TypeA")], "household_key long, campaign int, description string"
+        [(71, 8, "TypeA"), (71, 13, "TypeA")], "household_key long, campaign int, description string"
     )
     reds = spark.createDataFrame(
-        [(2496, 424, 10000085363, 8), (2496, 424, 57045970076, 8), (2496, 424, 57910070076, 8)],
+        [(71, 424, 501, 8), (71, 424, 502, 8), (71, 424, 503, 8)],
         "household_key long, day int, coupon_upc long, campaign int",
     )
     cohort = C.campaign_cohort(targets)
     row = C.redemption_rates(cohort, targets, reds).collect()[0]
     assert row.cmps_rate == 100.0 and row.rdms_rate == 18.75
-    assert sorted(r.coupon_upc for r in reds.collect()) == [10000085363, 57045970076, 57910070076]
+    assert sorted(r.coupon_upc for r in reds.collect()) == [501, 502, 503]
 
 
 def test_private_brand_share_uses_all_rows(spark):
