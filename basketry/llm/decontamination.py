@@ -36,6 +36,8 @@ HASHES_PER_EMBEDDING = 12
 SAMPLED_PLACES = 3
 #: Items of one block hold at most this many characters in all.
 BLOCK_CHARS = 20_000_000
+#: Bounds on a task's memory: windows looked at together, and words that their walks write.
+WINDOWS_AT_ONCE, WALK_CELLS = 50_000, 4_000_000
 
 _BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _FOUND = "doc_id long, item_id long, first_word long, n_words long, found string, item string"
@@ -54,32 +56,38 @@ def _seeds(words: np.ndarray, width: int) -> np.ndarray:
     return h
 
 
-def window_hashes(words: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+def window_hashes(words: np.ndarray, first: np.ndarray, length: np.ndarray, item_length: np.ndarray | None = None) -> np.ndarray:
     """Bit-sampling hashes of the CGK embeddings of windows; one row a window.
 
     `words` holds word hashes, `first` and `length` the windows. Behind its
-    end a window is padded with one mark. Places are sampled within three
-    times the window's length, which the walk needs to reach the end.
+    end a window is padded with one mark. Places are sampled within twice
+    `item_length`, where most walks end, so a window that the end of its text
+    cuts short is sampled like the whole item. A window's hashes depend on
+    nothing but its own words.
     """
-    steps = 3 * int(length.max(initial=0))
-    random = np.random.default_rng(11)
+    item_length = length if item_length is None else item_length
+    share = np.random.default_rng(11).random((EMBEDDINGS, HASHES_PER_EMBEDDING, SAMPLED_PLACES))
     out = np.zeros((len(first), EMBEDDINGS * HASHES_PER_EMBEDDING), np.uint64)
-    share = random.random((EMBEDDINGS, HASHES_PER_EMBEDDING, SAMPLED_PLACES))
-    seeds = random.integers(1, 2**63, (EMBEDDINGS, max(steps, 1)), dtype=np.uint64)
-    rows = np.arange(len(first))
-    for k in range(EMBEDDINGS):
-        written = np.zeros((len(first), max(steps, 1)), np.uint64)
-        at = np.zeros(len(first), np.int64)
-        for j in range(steps):
-            word = np.where(at < length, words[np.minimum(first + at, len(words) - 1)], np.uint64(0))
-            written[:, j] = word
-            at += (mix(word ^ seeds[k, j]) & np.uint64(1)).astype(np.int64)
-        for m in range(HASHES_PER_EMBEDDING):
-            h = np.full(len(first), k * HASHES_PER_EMBEDDING + m, np.uint64)
-            for part in share[k, m]:
-                # Most walks end after twice the length; later places would hold padding only.
-                h = mix(h + written[rows, (part * 2 * length).astype(np.int64)])
-            out[:, k * HASHES_PER_EMBEDDING + m] = h
+    order = np.argsort(item_length, kind="stable") if len(words) else np.zeros(0, np.int64)
+    while len(order):
+        # Windows of like length walk together, as many as fit the memory.
+        cells = np.arange(1, len(order) + 1) * 2 * item_length[order]
+        n = max(1, int(np.searchsorted(cells, WALK_CELLS, side="right")))
+        now, order = order[:n], order[n:]
+        steps = max(1, 2 * int(item_length[now[-1]]))
+        rows, begin, size = np.arange(n), first[now], length[now]
+        for k in range(EMBEDDINGS):
+            seeds = mix(np.arange(steps, dtype=np.uint64) + np.uint64((k + 1) << 32))
+            written = np.empty((steps, n), np.uint64)
+            at = np.zeros(n, np.int64)
+            for j in range(steps):
+                written[j] = np.where(at < size, words[np.minimum(begin + at, len(words) - 1)], np.uint64(0))
+                at += (mix(written[j] ^ seeds[j]) & np.uint64(1)).astype(np.int64)
+            for m in range(HASHES_PER_EMBEDDING):
+                h = np.full(n, k * HASHES_PER_EMBEDDING + m, np.uint64)
+                for part in share[k, m]:
+                    h = mix(h + written[(part * 2 * item_length[now]).astype(np.int64), rows])
+                out[now, k * HASHES_PER_EMBEDDING + m] = h
     return out
 
 
@@ -91,78 +99,65 @@ class ItemIndex:
         data, starts = utf8_buffer(pa.array([t for _, t in items], pa.string()))
         data = lower_ascii(data)
         s, e, words, first = _words(data, starts)
-        self.first, self.length = first[:-1], np.diff(first)
+        self.length = np.diff(first)
         self.texts = [b" ".join(bytes(data[a:b]) for a, b in zip(s[i:j], e[i:j])).decode() for i, j in zip(first, first[1:])]
-        self.hashes = window_hashes(words, self.first, self.length)
-        seeds, owner, offset = [], [], []
-        for k, (i, n) in enumerate(zip(self.first, self.length)):
-            # An item shorter than a seed is one seed as a whole, padded.
-            own = _seeds(words[i : i + n], SEED_WORDS)
-            seeds.append(own)
-            owner.append(np.full(len(own), k))
-            offset.append(np.arange(len(own)))
-        seeds, owner, offset = np.concatenate(seeds), np.concatenate(owner), np.concatenate(offset)
+        self.hashes = window_hashes(words, first[:-1], self.length)
+        seeds = [_seeds(words[i:j], SEED_WORDS) for i, j in zip(first, first[1:])]
+        owner = np.repeat(np.arange(len(seeds)), [len(own) for own in seeds])
+        offset = np.concatenate([np.arange(len(own)) for own in seeds])
+        seeds = np.concatenate(seeds)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.seed_owner, self.seed_offset = seeds[order], owner[order], offset[order]
         # Most words of most documents are in no seed; a bit map says so at once.
         self.some = np.zeros(1 << 22, bool)
         self.some[self.seeds >> np.uint64(42)] = True
 
-    def windows(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct (start word, item) of the windows to look at; `first`: the first word of each text."""
+    def windows(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(start word, item) of the windows to look at, in runs of bounded size; `first`: the first word of each text."""
         seeds = _seeds(words, SEED_WORDS)
         at = np.flatnonzero(self.some[seeds >> np.uint64(42)])
         text = np.searchsorted(first, at, side="right") - 1
         at = at[at + SEED_WORDS <= first[text + 1]]
         low, high = np.searchsorted(self.seeds, seeds[at]), np.searchsorted(self.seeds, seeds[at], side="right")
-        times = high - low
-        at, entry = np.repeat(at, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.seed_owner[entry]
-        text = np.searchsorted(first, at, side="right") - 1
-        start = np.maximum(at - self.seed_offset[entry], first[text])
-        both = np.unique(np.stack((start, item), 1), axis=0)
-        return both[:, 0], both[:, 1]
+        at, low, times = at[high > low], low[high > low], (high - low)[high > low]
+        total = np.cumsum(times)
+        i = 0
+        while i < len(at):
+            j = max(i + 1, int(np.searchsorted(total, total[i] - times[i] + WINDOWS_AT_ONCE, side="right")))
+            n = times[i:j]
+            place, entry = np.repeat(at[i:j], n), np.repeat(low[i:j] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            text = np.searchsorted(first, place, side="right") - 1
+            start = np.maximum(place - self.seed_offset[entry], first[text])
+            both = np.unique(np.stack((start, self.seed_owner[entry]), 1), axis=0)
+            yield both[:, 0], both[:, 1]
+            i = j
 
 
 def _candidates(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2
+    names = ["doc_id", "item_id", "first_word", "n_words", "found", "item"]
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8_buffer(batch.column("text"))
-            ids, rows = batch.column("doc_id").to_pylist(), []
+            ids = batch.column("doc_id").to_pylist()
             for i, j in chunks(starts):
                 part = lower_ascii(data[starts[i] : starts[j]])
                 s, e, words, first = _words(part, starts[i : j + 1] - starts[i])
-                if len(words) < SEED_WORDS:
-                    continue
-                start, item = index.windows(words, first)
-                text = np.searchsorted(first, start, side="right") - 1
-                length = np.minimum(index.length[item], first[text + 1] - start)
-                for a in range(0, len(start), 20_000):  # bounds the memory of the walks
-                    cut = slice(a, a + 20_000)
-                    alike = (window_hashes_for(words, start[cut], length[cut], index.length[item[cut]]) == index.hashes[item[cut]]).any(1)
-                    for k in np.flatnonzero(alike) + a:
-                        w = range(start[k], start[k] + length[k])
-                        here = b" ".join(bytes(part[s[x] : e[x]]) for x in w).decode()
+                for start, item in index.windows(words, first):
+                    text = np.searchsorted(first, start, side="right") - 1
+                    length = np.minimum(index.length[item], first[text + 1] - start)
+                    alike = (window_hashes(words, start, length, index.length[item]) == index.hashes[item]).any(1)
+                    rows = []
+                    for k in np.flatnonzero(alike):
+                        here = b" ".join(bytes(part[s[x] : e[x]]) for x in range(start[k], start[k] + length[k])).decode()
                         rows.append((ids[i + text[k]], int(index.ids[item[k]]), int(start[k] - first[text[k]]), int(length[k]), here, index.texts[item[k]]))
-            if rows:
-                kinds = [pa.int64()] * 4 + [pa.string()] * 2
-                names = ["doc_id", "item_id", "first_word", "n_words", "found", "item"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return docs.mapInArrow(found, _FOUND)
 
 
-def window_hashes_for(words: np.ndarray, first: np.ndarray, length: np.ndarray, item_length: np.ndarray) -> np.ndarray:
-    """`window_hashes` of windows that may be cut short by the end of a text, sampled at the places of the whole item."""
-    if (length == item_length).all():
-        return window_hashes(words, first, length)
-    padded = np.zeros(int(item_length.sum()) + 1, np.uint64)
-    begin = np.cumsum(item_length) - item_length
-    for a, b, n in zip(begin, first, length):
-        padded[a : a + n] = words[b : b + n]
-    return window_hashes(padded, begin, item_length)
-
-
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.filter("text is not null and item_id is not null").select("item_id", "text").toLocalIterator():
@@ -190,10 +185,11 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         parts = [docs.sparkSession.createDataFrame([], _FOUND)]
     size = F.length("item")
     most = F.floor(size * MAX_EDIT_PERCENT / 100).cast("int")
+    distance = F.call_function("levenshtein", F.col("found"), F.col("item"), most)  # -1: more than `most`
     return (
         reduce(DataFrame.union, parts)
-        .withColumn("distance", F.levenshtein("found", "item"))
-        .filter(F.col("distance") <= most)
+        .withColumn("distance", distance)
+        .filter("distance >= 0")
         .groupBy("doc_id", "item_id")
         .agg(F.min(F.struct("distance", "first_word", "n_words", size.alias("item_chars"))).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.distance", "best.item_chars")

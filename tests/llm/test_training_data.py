@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from basketry.llm.decontamination import benchmark_leaks, without_leaks
+from basketry.llm.decontamination import benchmark_leaks, window_hashes, without_leaks
 from basketry.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from basketry.llm.packing import pack_documents, packing_plan
 
@@ -51,6 +51,31 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_hashes_of_a_window_do_not_depend_on_the_others():
+    words = np.random.default_rng(4).integers(1, 2**63, 900, dtype=np.uint64)
+    first, length = np.array([0, 5, 40, 300]), np.array([30, 12, 200, 600])
+    together = window_hashes(words, first, length)
+    for k in range(4):
+        assert (window_hashes(words, first[k : k + 1], length[k : k + 1]) == together[k]).all()
+    # A window cut short keeps most of its hashes' sampled places.
+    assert (window_hashes(words, first[:1], np.array([28]), length[:1]) == together[0]).any()
+
+
+def test_edits_among_items_of_all_lengths(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(2000)]
+    items = {k: list(rng.choice(words, 12 + 9 * k)) for k in range(40)}
+    rows = []
+    for k, item in items.items():
+        edited = list(item)
+        for at in rng.choice(len(item), len(item) // 12, replace=False):
+            edited[at] = str(rng.choice(words))
+        rows.append((k, " ".join([*rng.choice(words, 30), *edited, *rng.choice(words, 30)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in items.items()], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, table).collect()} == {(k, k) for k in items}
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the and of was that with from this which were", "de": "der die und nicht mit auf ist eine werden auch"}
     rows = [(k, " ".join(np.random.default_rng(k).choice(words[lang].split(), 12)), lang) for k in range(120) for lang in [("en", "de")[k % 2]]]
