@@ -34,13 +34,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        payloads = [(html.as_py() or "").encode("utf-8", "surrogatepass") for html in batch.column("html")]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), batch.column("html"), pa.array(map(payload_digest, payloads), pa.string())],
-            ["page_id", "url", "html", "payload_digest"],
-        )
+def _digest(html: Column) -> Column:
+    """`payload_digest` of a text's UTF-8 bytes, by built-in functions: base 32 takes ten hexadecimal digits to eight."""
+    digest = F.sha1(html)
+    parts = (F.lpad(F.conv(F.substring(digest, 1 + k, 10), 16, 32), 8, "0") for k in range(0, 40, 10))
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -143,9 +141,8 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     payload_digest describe the full payload, for revisits that of the
     response they refer to. An empty table gives archives without records.
     """
-    records = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
-        _digests, "page_id long, url string, html string, payload_digest string"
-    )
+    digest = _digest(F.coalesce("html", F.lit(""))).alias("payload_digest")
+    records = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", digest)
     # Only headers meet by digest; the pages themselves are joined by page, which no popular payload can crowd.
     heads = resolve_revisits(records.select("page_id", "payload_digest").distinct())
     heads = heads.select(F.col("page_id").alias("of_page"), F.col("payload_digest").alias("of_digest"), "refers_to")
