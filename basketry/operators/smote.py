@@ -8,17 +8,14 @@ minority row and one of its k nearest minority neighbours, at one uniform
 random position. Distances are Euclidean on features divided by their
 range among minority rows; constant features are ignored.
 
-Nearest neighbours are exact but never compare all pairs. Minority rows
-are cut into strips of about `strip_size` rows along the scaled feature
-with the widest spread (approximate quantiles give the cuts). Pass 1 finds
-each row's k nearest inside its own strip; that k-th distance r bounds the
-search, so pass 2 sends the row only to the other strips that overlap
-[x - r, x + r] on the strip axis, which holds every closer row. The two
-candidate lists are merged per row. A strip that many rows share because
-they tie on the strip axis is cut into sub-strips of about `strip_size`
-rows by a hash of the key; the pass-1 radius from a sub-strip still bounds
-the search, and pass 2 then also visits the row's sibling sub-strips. Each
-task sees one sub-strip and the rows sent to it, however the values pile up.
+Nearest neighbours are exact but never compare all pairs. Rows with equal
+features are one point, of which only the k + 1 smallest keys can be
+anyone's neighbours, so a point that very many rows share costs no more than
+another. Points are cut into cells of about `cell_size` rows, always across
+the feature with the widest spread (a k-d tree, built from a sample that
+decides nothing but speed). Pass 1 finds each point's nearest inside its own
+cell; the distance of the last one bounds the search, so pass 2 sends the
+point only to the cells whose box of rows lies within that distance.
 
 All draws come from seeded hashes of keys, so the result does not depend
 on partitioning.
@@ -27,156 +24,157 @@ on partitioning.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.ordering import seeded_uniform, with_row_id
+from basketry.session import materialize
 
-STRIP_SIZE = 4096
-
-
-def _knn_schema() -> str:
-    return "qkey long, nkey long, dist double"
-
-
-def _make_knn_solver(k: int, n_feat: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        members = pdf[pdf["_role"] == "m"]
-        queries = pdf[pdf["_role"] == "q"]
-        if members.empty:
-            return pd.DataFrame({"qkey": [], "nkey": [], "dist": []})
-        if queries.empty:
-            queries = members
-        cols = [f"_s{i}" for i in range(n_feat)]
-        mk = members["_key"].to_numpy(dtype=np.int64)
-        mx = members[cols].to_numpy(dtype=float)
-        out_q, out_n, out_d = [], [], []
-        qk_all = queries["_key"].to_numpy(dtype=np.int64)
-        qx_all = queries[cols].to_numpy(dtype=float)
-        chunk = max(1, 4_000_000 // max(1, len(mk)))
-        for start in range(0, len(qk_all), chunk):
-            qk = qk_all[start : start + chunk]
-            qx = qx_all[start : start + chunk]
-            d = np.sqrt(((qx[:, None, :] - mx[None, :, :]) ** 2).sum(axis=2)) if n_feat else np.zeros((len(qk), len(mk)))
-            d = np.where(qk[:, None] == mk[None, :], np.inf, d)
-            for i in range(len(qk)):
-                order = np.lexsort((mk, d[i]))
-                take = [j for j in order[:k] if np.isfinite(d[i, j])]
-                out_q.extend([qk[i]] * len(take))
-                out_n.extend(mk[take].tolist())
-                out_d.extend(d[i, take].tolist())
-        return pd.DataFrame({"qkey": out_q, "nkey": out_n, "dist": out_d})
-
-    return solve
+CELL_SIZE = 2048
+#: Rows that reach the driver to place the cuts between cells, at most about this many.
+SAMPLE_ROWS = 100_000
+#: Distances held in memory at a time.
+_DISTANCES = 2_000_000
+
+_FOUND = "qkey long, nkey long, dist double"
+
+
+class Cells:
+    """A k-d tree over sampled points; every point of space falls in one of its cells."""
+
+    def __init__(self, sample: np.ndarray, most: int) -> None:
+        """`most`: sampled points a cell may hold before it is cut again."""
+        self._axis, self._cut, self._next, self.count = [], [], [], 0
+        self._build(sample, most)
+        self._arrays = np.array(self._axis), np.array(self._cut), np.array(self._next).reshape(-1, 2)
+
+    def _build(self, x: np.ndarray, most: int) -> int:
+        """Number of the new node, or -1 - number of the new cell."""
+        spread = np.ptp(x, axis=0) if len(x) > most else np.zeros(1)
+        if not spread.max() > 0:
+            self.count += 1
+            return -self.count
+        axis, node = int(spread.argmax()), len(self._axis)
+        values = x[:, axis]
+        cut = np.median(values)
+        if cut == values.max():  # many equal values; the others still go left
+            cut = values[values < cut].max()
+        self._axis.append(axis)
+        self._cut.append(cut)
+        self._next.append((0, 0))
+        left = values <= cut
+        self._next[node] = (self._build(x[left], most), self._build(x[~left], most))
+        return node
+
+    def of(self, x: np.ndarray) -> np.ndarray:
+        """The cell of each row of `x`."""
+        axis, cut, following = self._arrays
+        at = np.zeros(len(x), np.int64) if len(axis) else np.full(len(x), -1)
+        while len(inner := np.flatnonzero(at >= 0)):
+            node = at[inner]
+            at[inner] = following[node, (x[inner, axis[node]] > cut[node]).astype(int)]
+        return -1 - at
+
+
+def boxes_within(x: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, box) wherever box low..high has a point within `radius` of that row of `x`."""
+    apart = np.zeros((len(x), len(low)))
+    for k in range(x.shape[1]):
+        gap = np.maximum(low[:, k] - x[:, k, None], x[:, k, None] - high[:, k])
+        apart += np.maximum(gap, 0.0) ** 2
+    return np.nonzero(np.sqrt(apart) <= radius[:, None] * (1 + 1e-9))
+
+
+def nearest_of(qx: np.ndarray, mx: np.ndarray, mkeys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of qx, key, distance) of the n nearest rows of `mx`, ties by key; fewer if `mx` has fewer."""
+    order = np.argsort(mkeys)
+    mx, mkeys, n = mx[order], mkeys[order], min(n, len(mkeys))
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    step = max(1, _DISTANCES // max(1, len(mkeys)))
+    for start in range(0, len(qx) if n else 0, step):
+        d = np.zeros((len(qx[start : start + step]), len(mkeys)))
+        for k in range(mx.shape[1]):
+            d += (qx[start : start + step, k, None] - mx[:, k]) ** 2
+        d = np.sqrt(d)
+        last = np.partition(d, n - 1, axis=1)[:, n - 1 : n]
+        row, col = np.nonzero(d <= last)
+        order = np.lexsort((col, d[row, col], row))
+        row, col = row[order], col[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < n
+        row, col = row[keep], col[keep]
+        found.append((row + start, mkeys[col], d[row, col]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, scaled: Sequence[str], k: int, strip_size: int = STRIP_SIZE
+    points: DataFrame, key: str, scaled: Sequence[str], k: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """(key, nn_rank 1..k, nn_key, dist): exact k nearest other points, ties by key."""
-    scaled = list(scaled)
-    n_feat = len(scaled)
-    pts = points.select(
-        F.col(key).cast("long").alias("_key"),
-        *[F.col(c).cast("double").alias(f"_s{i}") for i, c in enumerate(scaled)],
-    )
-    m = pts.count()
-    n_strips = max(1, math.ceil(m / strip_size))
-    if n_feat and n_strips > 1:
-        spreads = pts.agg(*[F.variance(f"_s{i}").alias(f"v{i}") for i in range(n_feat)]).first()
-        axis = max(range(n_feat), key=lambda i: spreads[f"v{i}"] or 0.0)
-        probs = [i / n_strips for i in range(1, n_strips)]
-        cuts = pts.agg(F.percentile_approx(f"_s{axis}", probs, 10000).alias("c")).first()["c"]
-        splits = [-math.inf, *sorted(set(float(c) for c in cuts)), math.inf]
-    else:
-        axis, splits = None, [-math.inf, math.inf]
-    solver = _make_knn_solver(k, n_feat)
-    out_schema = _knn_schema()
-    if axis is None or len(splits) == 2:
-        first = pts.withColumn("_strip", F.lit(0.0)).withColumn("_role", F.lit("m"))
-        cand = first.groupBy("_strip").applyInPandas(solver, out_schema)
-    else:
-        bucket = Bucketizer(splits=splits, inputCol=f"_s{axis}", outputCol="_strip")
-        stripped = bucket.transform(pts)
-        # One row per strip: how many sub-strips each needs.
-        subs = F.broadcast(
-            stripped.groupBy("_strip").agg(
-                F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(strip_size))).cast("int").alias("_nsub")
-            )
-        )
-        stripped = stripped.join(subs, "_strip").withColumn(
-            "_sub", F.pmod(F.xxhash64(F.col("_key")), F.col("_nsub")).cast("int")
-        ).drop("_nsub")
-        members = stripped.withColumn("_role", F.lit("m"))
-        first = members.groupBy("_strip", "_sub").applyInPandas(solver, out_schema)
-        radius = first.groupBy("qkey").agg(
-            F.max("dist").alias("_r"), F.count("*").alias("_n")
-        )
-        reach = (
-            stripped.join(radius, stripped["_key"] == radius["qkey"], "left")
-            .withColumn(
-                "_r",
-                F.when(F.coalesce(F.col("_n"), F.lit(0)) < k, F.lit(math.inf)).otherwise(F.col("_r")),
-            )
-            .withColumn("_lo", F.col(f"_s{axis}") - F.col("_r"))
-            .withColumn("_hi", F.col(f"_s{axis}") + F.col("_r"))
-        )
-        reach = Bucketizer(
-            splitsArray=[splits, splits], inputCols=["_lo", "_hi"], outputCols=["_blo", "_bhi"],
-            handleInvalid="keep",
-        ).transform(reach.fillna({"_lo": -1e300, "_hi": 1e300}))
-        queries = (
-            reach.select(
-                "_key",
-                *[f"_s{i}" for i in range(n_feat)],
-                "_strip",
-                "_sub",
-                F.explode(F.sequence(F.col("_blo").cast("int"), F.col("_bhi").cast("int"))).alias("_to"),
-            )
-            .withColumn("_to", F.col("_to").cast("double"))
-            .join(subs.withColumnRenamed("_strip", "_to"), "_to")
-            .select(
-                "*", F.explode(F.sequence(F.lit(0), F.col("_nsub") - 1)).alias("_to_sub")
-            )
-            .filter((F.col("_to") != F.col("_strip")) | (F.col("_to_sub") != F.col("_sub")))
-            .select(
-                "_key",
-                *[f"_s{i}" for i in range(n_feat)],
-                F.col("_to").alias("_strip"),
-                F.col("_to_sub").alias("_sub"),
-            )
-            .withColumn("_role", F.lit("q"))
-        )
-        second = (
-            members.unionByName(queries)
-            .groupBy("_strip", "_sub")
-            .applyInPandas(_make_cross_solver(k, n_feat), out_schema)
-        )
-        cand = first.unionByName(second)
-    ranked = cand.withColumn(
-        "nn_rank",
-        F.row_number().over(Window.partitionBy("qkey").orderBy("dist", "nkey")),
-    ).filter(F.col("nn_rank") <= k)
-    return ranked.select(
-        F.col("qkey").alias(key), "nn_rank", F.col("nkey").alias("nn_key"), "dist"
-    )
+    """(key, nn_rank 1..k, nn_key, dist): exact k nearest other points, ties by key. Keys are unique."""
+    features = [f"_s{i}" for i in range(max(1, len(scaled)))]
+    values = [F.col(c).cast("double") for c in scaled] or [F.lit(0.0)]
+    rows = materialize(points.select(F.col(key).cast("long").alias("_key"), *[v.alias(f) for v, f in zip(values, features)]))
+    copy = F.row_number().over(Window.partitionBy(*features).orderBy("_key"))
+    members = rows.withColumn("_copy", copy).filter(F.col("_copy") <= k + 1)
 
+    m = rows.count()
+    share = min(1.0, SAMPLE_ROWS / max(m, 1))
+    sample = rows.select(*features).sample(share, seed=1).toPandas().to_numpy()
+    cells = Cells(sample, max(16, math.ceil(cell_size * share)))
 
-def _make_cross_solver(k: int, n_feat: int):
-    """Queries sent from other strips against this strip's members only."""
-    inner = _make_knn_solver(k, n_feat)
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(_cell=cells.of(batch[features].to_numpy()))
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        if (pdf["_role"] == "q").sum() == 0:
-            return pd.DataFrame({"qkey": [], "nkey": [], "dist": []})
-        return inner(pdf)
+    kinds = ", ".join(f"{f} double" for f in features)
+    members = materialize(members.mapInPandas(placed, f"_key long, {kinds}, _copy int, _cell long"))
 
-    return solve
+    def near(queries: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+        row, nkey, dist = nearest_of(queries[features].to_numpy(), among[features].to_numpy(), among["_key"].to_numpy(), k + 1)
+        return pd.DataFrame({"qkey": queries["_key"].to_numpy()[row], "nkey": nkey, "dist": dist})
+
+    first = materialize(members.groupBy("_cell").applyInPandas(lambda cell: near(cell[cell["_copy"] == 1], cell), _FOUND))
+    found = first
+    boxes = members.groupBy("_cell").agg(*[F.min(f).alias(f"lo{f}") for f in features], *[F.max(f).alias(f"hi{f}") for f in features]).toPandas()
+    if len(boxes) > 1:
+        numbers = boxes["_cell"].to_numpy()
+        low, high = (boxes[[f"{end}{f}" for f in features]].to_numpy() for end in ("lo", "hi"))
+
+        def reached(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            step = max(1, _DISTANCES // len(numbers))
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    part = batch.iloc[start : start + step]
+                    row, box = boxes_within(part[features].to_numpy(), part["_r"].to_numpy(), low, high)
+                    other = numbers[box] != part["_cell"].to_numpy()[row]
+                    yield part.iloc[row[other]][["_key", *features]].assign(_cell=numbers[box[other]])
+
+        # A point with too few neighbours in its cell looks everywhere.
+        radius = F.when(F.count("*") > k, F.max("dist")).otherwise(math.inf).alias("_r")
+        radii = first.groupBy(F.col("qkey").alias("_key")).agg(radius)
+        queries = members.filter("_copy = 1").join(radii, "_key").select("_key", *features, "_cell", "_r")
+        queries = queries.mapInPandas(reached, f"_key long, {kinds}, _cell long")
+        found = first.union(queries.groupBy("_cell").cogroup(members.groupBy("_cell")).applyInPandas(near, _FOUND))
+    place = F.row_number().over(Window.partitionBy("qkey").orderBy("dist", "nkey"))
+    nearest = (
+        found.withColumn("_place", place)
+        .filter(F.col("_place") <= k + 1)
+        .groupBy("qkey")
+        .agg(F.sort_array(F.collect_list(F.struct("dist", "nkey"))).alias("_near"))
+    )
+    # Every row has its point's list, without itself.
+    lists = members.filter("_copy = 1").join(nearest, F.col("_key") == F.col("qkey")).select(*features, "_near")
+    others = F.slice(F.filter("_near", lambda n: n["nkey"] != F.col("_key")), 1, k)
+    return (
+        rows.join(lists, features)
+        .select(F.col("_key").alias(key), F.posexplode(others).alias("_place", "_n"))
+        .select(key, (F.col("_place") + 1).alias("nn_rank"), F.col("_n.nkey").alias("nn_key"), F.col("_n.dist").alias("dist"))
+    )
 
 
 def smote(
@@ -188,7 +186,7 @@ def smote(
     k: int = 8,
     under: int = 100,
     seed: int = 234,
-    strip_size: int = STRIP_SIZE,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Balance `train` by synthesising minority rows and resampling the majority.
 
@@ -225,7 +223,7 @@ def smote(
         name = f"_scaled_{i}"
         scaled = scaled.withColumn(name, (F.col(f) - F.lit(lo)) / F.lit(hi - lo))
         scaled_cols.append(name)
-    nn = nearest_neighbours(scaled, key, scaled_cols, k_eff, strip_size)
+    nn = nearest_neighbours(scaled, key, scaled_cols, k_eff, cell_size)
 
     draws = mino.select(key, F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_j"))
     draws = draws.withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketry.operators.smote import nearest_neighbours, smote
+from basketry.operators.smote import Cells, boxes_within, nearest_neighbours, nearest_of, smote
 
 
 def _brute_force(keys, pts, k):
@@ -21,15 +21,14 @@ def _brute_force(keys, pts, k):
 def test_neighbours_exact_with_a_crowded_value(spark):
     rng = np.random.default_rng(11)
     n = 300
-    # A third of the rows share one value on the widest axis, so one strip
-    # would hold them all without sub-strips.
+    # A third of the rows share one value on the widest axis, and half of these are one point.
     a = np.where(np.arange(n) < n // 3, 0.5, rng.uniform(0, 1, n))
-    b = rng.uniform(0, 0.3, n)
+    b = np.where(np.arange(n) < n // 6, 0.1, rng.uniform(0, 0.3, n))
     keys = np.arange(1000, 1000 + n)
     df = spark.createDataFrame(
         [(int(kk), float(x), float(y)) for kk, x, y in zip(keys, a, b)], "hh long, a double, b double"
     )
-    got = nearest_neighbours(df, "hh", ["a", "b"], k=5, strip_size=16).collect()
+    got = nearest_neighbours(df, "hh", ["a", "b"], k=5, cell_size=16).collect()
     want = _brute_force(keys, np.column_stack([a, b]), 5)
     by_key: dict[int, list] = {}
     for r in sorted(got, key=lambda r: (r["hh"], r["nn_rank"])):
@@ -40,11 +39,29 @@ def test_neighbours_exact_with_a_crowded_value(spark):
         assert np.allclose([p[1] for p in by_key[key]], [p[1] for p in pairs])
 
 
+def _comparisons(n):
+    """Rows compared in the search among n random points of four features, in cells of about 64."""
+    x = np.random.default_rng(2).uniform(0, 1, (n, 4))
+    cell = Cells(x, 64).of(x)
+    numbers, sizes = np.unique(cell, return_counts=True)
+    low = np.array([x[cell == c].min(0) for c in numbers])
+    high = np.array([x[cell == c].max(0) for c in numbers])
+    radius = np.zeros(n)
+    for c in numbers:
+        row, _, dist = nearest_of(x[cell == c], x[cell == c], np.flatnonzero(cell == c), 6)
+        np.maximum.at(radius, np.flatnonzero(cell == c)[row], dist)
+    return sizes[boxes_within(x, radius, low, high)[1]].sum()
+
+
+def test_comparisons_grow_far_slower_than_the_square():
+    assert _comparisons(16_000) < 16 * _comparisons(2_000)  # the square would be 64
+
+
 def test_smote_sizes_and_ranges(spark):
     rng = np.random.default_rng(5)
     rows = [(int(i), float(rng.uniform(0, 10)), float(rng.integers(0, 3)), int(i % 5 == 0)) for i in range(200)]
     train = spark.createDataFrame(rows, "hh long, f1 double, f2 double, y int")
-    out = smote(train, "hh", "y", ["f1", "f2"], strip_size=8)
+    out = smote(train, "hh", "y", ["f1", "f2"], cell_size=8)
     m = 40
     counts = {r["y"]: r["n"] for r in out.groupBy("y").agg(F.count("*").alias("n")).collect()}
     assert counts == {1: 5 * m, 0: 4 * m}
