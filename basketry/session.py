@@ -29,7 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
     found = checkpoint_dir(spark)
-    if not found and spark.sparkContext.master.startswith("local"):
+    if not found and spark.sparkContext._jsc.isLocal():
         found = tempfile.mkdtemp(prefix="basketry-checkpoint-")
     if not found:
         raise RuntimeError(

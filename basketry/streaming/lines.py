@@ -169,7 +169,7 @@ def committed(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """Rows of a state table that belong to committed batches."""
     df = spark.read.parquet(f"{state_dir}/{table}")
     ids = CommitLog(state_dir).ids(spark)
-    return df.join(F.broadcast(ids), "batch_id", "left_semi") if ids is not None else df.limit(0)
+    return df.join(ids, "batch_id", "left_semi") if ids is not None else df.limit(0)
 
 
 def read_line_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -177,6 +177,21 @@ def read_line_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return committed(spark, state_dir, LINES).select(*LINE_COLUMNS)
 
 
+def _new_pairs(
+    lines: DataFrame, state_dir: str, table: str, period: str, key: str, batch_id: int, periods: Sequence
+) -> DataFrame:
+    """Store and return the (period, key) pairs of `lines` that no committed batch holds; `periods` lists theirs."""
+    spark = lines.sparkSession
+    pairs = lines.select(period, key).distinct()
+    path = f"{state_dir}/{table}"
+    seen, ids = _read_partitions(spark, path, period, periods), CommitLog(state_dir).ids(spark)
+    if seen is not None and ids is not None:
+        seen = seen.join(ids, "batch_id", "left_semi").select(period, key)
+        pairs = pairs.join(seen, [period, key], "left_anti")
+    _write_batch(pairs.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [period, "batch_id"])
+    return _read_partitions(spark, path, period, periods).filter(F.col("batch_id") == batch_id)
+
+
 # --- weekly trading figures --------------------------------------------------------
 
 
@@ -191,21 +206,10 @@ class WeeklyKpiState:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir
 
-    def _new_pairs(self, lines: DataFrame, key: str, table: str, batch_id: int, weeks: list) -> DataFrame:
-        spark = lines.sparkSession
-        pairs = lines.select("week_no", key).distinct()
-        path = f"{self.state_dir}/{table}"
-        seen = _read_partitions(spark, path, "week_no", weeks)
-        if seen is not None:
-            seen = seen.filter(F.col("batch_id") < batch_id)
-            pairs = pairs.join(seen.select("week_no", key), ["week_no", key], "left_anti")
-        _write_batch(pairs.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["week_no", "batch_id"])
-        return _read_partitions(spark, path, "week_no", weeks).filter(F.col("batch_id") == batch_id)
-
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
         spark = lines.sparkSession
-        cust = self._new_pairs(lines, "household_key", "week_households", batch_id, weeks)
-        baskets = self._new_pairs(lines, "basket_id", "week_baskets", batch_id, weeks)
+        cust = _new_pairs(lines, self.state_dir, "week_households", "week_no", "household_key", batch_id, weeks)
+        baskets = _new_pairs(lines, self.state_dir, "week_baskets", "week_no", "basket_id", batch_id, weeks)
         rev = lines.groupBy("week_no").agg(money_sum(revenue()).alias("rev"))
         new_cust = cust.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_cust"))
         new_orders = baskets.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_orders"))
@@ -248,97 +252,43 @@ def read_weekly_kpis(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- household running spend ------------------------------------------------------
 
-HOUSEHOLD_BUCKETS = 16
-
 
 class HouseholdSpendState:
     """Each household's running spend, line count, shopping days and last day.
 
-    Household rows are upserted bucket by bucket: a batch rewrites only the
-    buckets of the households it touches, as a new snapshot of each bucket
-    keyed by batch id. Distinct shopping days grow by (household, day) pairs
-    not seen before. A household with many lines is one row of state, and
-    its lines are pre-aggregated before any shuffle.
+    A batch appends one row for each household it holds, with what its new
+    lines add; nothing stored before is written again. Shopping days are
+    counted once by (household, day) pairs not seen before. A household's
+    lines are summed before any shuffle, however many they are.
     """
 
-    def __init__(self, state_dir: str, buckets: int = HOUSEHOLD_BUCKETS):
+    def __init__(self, state_dir: str):
         self.state_dir = state_dir
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64("household_key"), F.lit(self.buckets)).cast("int")
 
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
-        spark = lines.sparkSession
-        days = lines.select("household_key", "day").distinct()
-        day_list = [r.day for r in days.select("day").distinct().collect()]
-        path = f"{self.state_dir}/household_days"
-        seen = _read_partitions(spark, path, "day", day_list)
-        if seen is not None:
-            seen = seen.filter(F.col("batch_id") < batch_id)
-            days = days.join(seen.select("household_key", "day"), ["household_key", "day"], "left_anti")
-        _write_batch(days.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["day", "batch_id"])
-        fresh_days = _read_partitions(spark, path, "day", day_list).filter(F.col("batch_id") == batch_id)
-        delta = (
-            lines.groupBy("household_key")
-            .agg(
-                F.max("day").alias("d_last"),
-                money_sum(revenue()).alias("d_sls"),
-                F.count(F.lit(1)).alias("d_lines"),
-            )
-            .join(
-                fresh_days.groupBy("household_key").agg(F.count(F.lit(1)).alias("d_days")),
-                "household_key",
-                "left",
-            )
-            .withColumn("bucket", self._bucket())
-        )
-        touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
-        snap_log = _read(spark, f"{self.state_dir}/household_snapshots")
-        latest: list[tuple[int, int]] = []
-        if snap_log is not None:
-            ids = CommitLog(self.state_dir).ids(spark)
-            log = snap_log.filter(F.col("batch_id") < batch_id)
-            if ids is not None:
-                log = log.join(ids, "batch_id", "left_semi")
-            latest = [
-                (r.bucket, r.batch_id)
-                for r in log.filter(F.col("bucket").isin(touched))
-                .groupBy("bucket")
-                .agg(F.max("batch_id").alias("batch_id"))
-                .collect()
-            ]
-        schema = "household_key long, last_day int, freq long, sls decimal(38,2), n_lines long, bucket int"
-        prev = spark.createDataFrame([], schema)
-        if latest:
-            cond = None
-            for b, m in latest:
-                term = (F.col("bucket") == b) & (F.col("batch_id") == m)
-                cond = term if cond is None else (cond | term)
-            prev = spark.read.parquet(f"{self.state_dir}/households").filter(cond).drop("batch_id")
-        merged = prev.join(delta, ["household_key", "bucket"], "full").select(
-            "household_key",
-            F.greatest("last_day", "d_last").cast("int").alias("last_day"),
-            (F.coalesce("freq", F.lit(0)) + F.coalesce("d_days", F.lit(0))).cast("long").alias("freq"),
-            (F.coalesce("sls", F.lit(0).cast("decimal(38,2)")) + F.coalesce("d_sls", F.lit(0).cast("decimal(38,2)")))
-            .cast("decimal(38,2)")
-            .alias("sls"),
-            (F.coalesce("n_lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).cast("long").alias("n_lines"),
-            "bucket",
-            F.lit(batch_id).cast("long").alias("batch_id"),
+        days = [r.day for r in lines.select("day").distinct().collect()]
+        new_days = _new_pairs(lines, self.state_dir, "household_days", "day", "household_key", batch_id, days)
+        added = lines.groupBy("household_key").agg(
+            F.max("day").alias("last_day"),
+            money_sum(revenue()).alias("sls"),
+            F.count(F.lit(1)).alias("n_lines"),
         )
-        _write_batch(merged, f"{self.state_dir}/households", ["bucket", "batch_id"])
-        snaps = spark.createDataFrame([(b, batch_id) for b in touched], "bucket int, batch_id long")
-        _write_batch(snaps, f"{self.state_dir}/household_snapshots", ["batch_id"])
+        added = added.join(new_days.groupBy("household_key").agg(F.count(F.lit(1)).alias("freq")), "household_key", "left")
+        added = added.fillna(0, ["freq"]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        _write_batch(added, f"{self.state_dir}/household_deltas", ["batch_id"])
 
 
 def read_household_spend(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current household rows: the latest committed snapshot of each bucket."""
-    snaps = committed(spark, state_dir, "household_snapshots")
-    latest = snaps.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{state_dir}/households")
-    return rows.join(F.broadcast(latest), ["bucket", "batch_id"], "left_semi").select(
-        "household_key", "last_day", "freq", "sls", "n_lines"
+    """Current household rows: the sum of every committed batch's additions."""
+    return (
+        committed(spark, state_dir, "household_deltas")
+        .groupBy("household_key")
+        .agg(
+            F.max("last_day").alias("last_day"),
+            F.sum("freq").alias("freq"),
+            money_sum(F.col("sls")).alias("sls"),
+            F.sum("n_lines").alias("n_lines"),
+        )
     )
 
 

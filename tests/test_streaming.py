@@ -147,3 +147,12 @@ def test_batch_of_copies_only_changes_nothing(spark, scratch, feed_rows):
     before = _as_set(read_household_spend(spark, state))
     sink(rows, 1)
     assert _as_set(read_household_spend(spark, state)) == before
+
+
+def test_batch_writes_state_of_its_own_households_only(spark, scratch, feed_rows):
+    state = os.path.join(scratch, "deltas")
+    sink = LineTableSink(state, updaters=[HouseholdSpendState(state)])
+    sink(spark.createDataFrame([r for r in feed_rows if r[0] != 7], BASKET_LINES), 0)
+    sink(spark.createDataFrame(feed_rows, BASKET_LINES), 1)
+    deltas = spark.read.parquet(f"{state}/household_deltas")
+    assert [r.household_key for r in deltas.filter("batch_id = 1").collect()] == [7]
