@@ -177,19 +177,16 @@ def read_line_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return committed(spark, state_dir, LINES).select(*LINE_COLUMNS)
 
 
-def _new_pairs(
-    lines: DataFrame, state_dir: str, table: str, period: str, key: str, batch_id: int, periods: Sequence
-) -> DataFrame:
-    """Store and return the (period, key) pairs of `lines` that no committed batch holds; `periods` lists theirs."""
-    spark = lines.sparkSession
-    pairs = lines.select(period, key).distinct()
+def _new_keys(lines: DataFrame, state_dir: str, table: str, keys: Sequence[str], batch_id: int, weeks: Sequence) -> DataFrame:
+    """Store and return the distinct (week_no, *keys) of `lines` that no committed batch holds."""
+    spark, columns = lines.sparkSession, ["week_no", *keys]
+    found = lines.select(*columns).distinct()
     path = f"{state_dir}/{table}"
-    seen, ids = _read_partitions(spark, path, period, periods), CommitLog(state_dir).ids(spark)
+    seen, ids = _read_partitions(spark, path, "week_no", weeks), CommitLog(state_dir).ids(spark)
     if seen is not None and ids is not None:
-        seen = seen.join(ids, "batch_id", "left_semi").select(period, key)
-        pairs = pairs.join(seen, [period, key], "left_anti")
-    _write_batch(pairs.withColumn("batch_id", F.lit(batch_id).cast("long")), path, [period, "batch_id"])
-    return _read_partitions(spark, path, period, periods).filter(F.col("batch_id") == batch_id)
+        found = found.join(seen.join(ids, "batch_id", "left_semi").select(*columns), columns, "left_anti")
+    _write_batch(found.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["week_no", "batch_id"])
+    return _read_partitions(spark, path, "week_no", weeks).filter(F.col("batch_id") == batch_id)
 
 
 # --- weekly trading figures --------------------------------------------------------
@@ -208,8 +205,8 @@ class WeeklyKpiState:
 
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
         spark = lines.sparkSession
-        cust = _new_pairs(lines, self.state_dir, "week_households", "week_no", "household_key", batch_id, weeks)
-        baskets = _new_pairs(lines, self.state_dir, "week_baskets", "week_no", "basket_id", batch_id, weeks)
+        cust = _new_keys(lines, self.state_dir, "week_households", ["household_key"], batch_id, weeks)
+        baskets = _new_keys(lines, self.state_dir, "week_baskets", ["basket_id"], batch_id, weeks)
         rev = lines.groupBy("week_no").agg(money_sum(revenue()).alias("rev"))
         new_cust = cust.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_cust"))
         new_orders = baskets.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_orders"))
@@ -266,8 +263,7 @@ class HouseholdSpendState:
         self.state_dir = state_dir
 
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
-        days = [r.day for r in lines.select("day").distinct().collect()]
-        new_days = _new_pairs(lines, self.state_dir, "household_days", "day", "household_key", batch_id, days)
+        new_days = _new_keys(lines, self.state_dir, "household_days", ["household_key", "day"], batch_id, weeks)
         added = lines.groupBy("household_key").agg(
             F.max("day").alias("last_day"),
             money_sum(revenue()).alias("sls"),
