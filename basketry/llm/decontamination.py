@@ -1,25 +1,28 @@
 """Benchmark passages in documents, found under edits.
 
-A passage that was copied with a few words changed, dropped or added keeps a
-small edit distance. The CGK embedding walks over a text's words and at each
-step writes the current word and then moves on or stays, by a random bit that
-depends on the step and the word; two texts at a small edit distance get
-embeddings that differ in few places. So sampling a few places of the
-embedding gives a locality-sensitive hash for edit distance, and repeating it
-reaches the wanted recall. Windows of an item's own size that share a hash
-with the item are then verified with the exact edit distance.
-
-Windows are laid where a document shares three words in a row with an item,
-at the place this gives the item's first word. An item of n words with at
-most (n - 3) / 4 word edits keeps such a triple, so this loses nothing within
-the edit limit. Items are taken in blocks of bounded size, each against all
-documents.
+A copied passage with some characters changed, dropped or added keeps a small
+edit distance. The CGK embedding walks over a text's characters and at each
+step writes the current one and then moves on or stays, by a random bit that
+depends on the step and the character; two texts at a small edit distance get
+embeddings that agree in many places. Sampled places of the embedding give a
+locality-sensitive hash for edit distance. Walks start all over an item and
+all over a document, so a passage with its typos spread evenly still has
+stretches that hash alike.
+
+Where they do, the piece of the item around the place is compared first:
+an item within the edit limit has a piece of at most 64 characters within it.
+Then the whole item is searched for there by exact edit distance.
+
+Items under 30 characters have too few walks. Cut into one part more than they
+may have edits, one part is unchanged, so all places of the parts are looked
+at. Items are taken in blocks of bounded size, each against all documents.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,133 +30,236 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, written
-from .textbytes import SubstringHashes, chunks, lower_ascii, mix, utf8_buffer, word_bounds
+from .textbytes import mix
 
 MAX_EDIT_PERCENT = 20
-SEED_WORDS = 3
-EMBEDDINGS = 4
-HASHES_PER_EMBEDDING = 12
-SAMPLED_PLACES = 3
-#: Items of one block hold at most this many characters in all.
-BLOCK_CHARS = 20_000_000
-#: Bounds on a task's memory: windows looked at together, and words that their walks write.
-WINDOWS_AT_ONCE, WALK_CELLS = 50_000, 4_000_000
-
-_BETWEEN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
-_FOUND = "doc_id long, item_id long, first_word long, n_words long, found string, item string"
-
-
-def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case words between ASCII signs: start, end and hash of each, and the first word of each text."""
-    s, e = word_bounds(data, starts, _BETWEEN)
-    return s, e, SubstringHashes(data).of(s, e), np.searchsorted(s, starts)
-
-
-def _seeds(words: np.ndarray, width: int) -> np.ndarray:
-    h = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+#: Numbers of the random draws; in these, walks seldom stay on common letters, so few places hash alike by chance.
+EMBEDDINGS = (8, 20, 0, 21, 16, 19, 13, 17)
+STEPS, SAMPLED_PLACES = 24, 12
+#: Document characters from one walk's start to the next; items have a walk at each.
+STRIDE = 2
+SHORT = 30
+PIECE = 64
+#: Items of one block hold at most about this many characters in all.
+BLOCK_CHARS = 1_000_000
+#: Characters hashed and places compared together; they fit a processor's cache.
+CHUNK_CHARS, PLACES_AT_ONCE = 1 << 17, 1 << 13
+#: A bound on memory where a text and an item repeat themselves.
+MATCHES_AT_ONCE = 1 << 20
+#: Places of one piece that are so close together are compared as one.
+NEAR = 8
+
+_FOUND = "doc_id long, item_id long, first_word long, n_words long, distance int, item_chars int"
+_SPACE = 32
+
+
+@cache
+def _characters() -> np.ndarray:
+    """The lower-case form of each character up to U+FFFF, and a space for all but letters, digits and their marks."""
+    lower = [chr(c).lower() if unicodedata.category(chr(c))[0] in "LNM" else " " for c in range(1 << 16)]
+    return np.array([ord(low) if len(low) == 1 else c for c, low in enumerate(lower)], np.uint32)
+
+
+def _spaceless(code: int) -> bool:
+    """Whether a character is of a script that writes words without spaces: Thai to Tibetan, Burmese, Khmer, kana, Han."""
+    return any(a <= code <= b for a, b in ((0xE00, 0xFFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF)))
+
+
+def plain_characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case texts with one space between words, end to end, and the place of the space before each and after the last."""
+    whole = " ".join(["", *(t or "" for t in texts), ""])
+    codes = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.where(codes < 1 << 16, _characters()[np.minimum(codes, (1 << 16) - 1)], codes)
+    keep = codes != _SPACE
+    keep[1:] |= keep[:-1].copy()
+    keep[0] = True
+    edges = np.concatenate(([0], np.cumsum([len(t or "") + 1 for t in texts], dtype=np.int64)))
+    return codes[keep], np.cumsum(keep)[edges] - 1
+
+
+def walk_hashes(codes: np.ndarray, embedding: int, stride: int = 1) -> np.ndarray:
+    """Hashes of sampled places of the CGK embeddings that start at every `stride`-th character."""
+    sampled = np.random.default_rng(embedding).permutation(STEPS) < SAMPLED_PLACES
+    drawn = np.concatenate((mix(codes.astype(np.uint64) + np.uint64((embedding + 1) << 32)), np.zeros(STEPS, np.uint64)))
+    at = np.arange(0, len(codes), stride)
+    h = np.zeros(len(at), np.uint64)
+    for step in range(STEPS):
+        here = drawn[at]
+        if sampled[step]:
+            h = (h ^ here) * np.uint64(0xD6E8FEB86659FD93)
+        at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+    return mix(h)
+
+
+def _part_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` characters from each place on."""
+    drawn = np.concatenate((codes, np.zeros(width, np.uint32))).astype(np.uint64)
+    h = np.full(len(codes), width, np.uint64)
     for k in range(width):
-        h = mix(h + words[k : k + len(h)])
+        h = mix(h + drawn[k : k + len(codes)])
     return h
 
 
-def window_hashes(words: np.ndarray, first: np.ndarray, length: np.ndarray, item_length: np.ndarray | None = None) -> np.ndarray:
-    """Bit-sampling hashes of the CGK embeddings of windows; one row a window.
-
-    `words` holds word hashes, `first` and `length` the windows. Behind its
-    end a window is padded with one mark. Places are sampled within twice
-    `item_length`, where most walks end, so a window that the end of its text
-    cuts short is sampled like the whole item. A window's hashes depend on
-    nothing but its own words.
-    """
-    item_length = length if item_length is None else item_length
-    share = np.random.default_rng(11).random((EMBEDDINGS, HASHES_PER_EMBEDDING, SAMPLED_PLACES))
-    out = np.zeros((len(first), EMBEDDINGS * HASHES_PER_EMBEDDING), np.uint64)
-    order = np.argsort(item_length, kind="stable") if len(words) else np.zeros(0, np.int64)
-    while len(order):
-        # Windows of like length walk together, as many as fit the memory.
-        cells = np.arange(1, len(order) + 1) * 2 * item_length[order]
-        n = max(1, int(np.searchsorted(cells, WALK_CELLS, side="right")))
-        now, order = order[:n], order[n:]
-        steps = max(1, 2 * int(item_length[now[-1]]))
-        rows, begin, size = np.arange(n), first[now], length[now]
-        for k in range(EMBEDDINGS):
-            seeds = mix(np.arange(steps, dtype=np.uint64) + np.uint64((k + 1) << 32))
-            written = np.empty((steps, n), np.uint64)
-            at = np.zeros(n, np.int64)
-            for j in range(steps):
-                written[j] = np.where(at < size, words[np.minimum(begin + at, len(words) - 1)], np.uint64(0))
-                at += (mix(written[j] ^ seeds[j]) & np.uint64(1)).astype(np.int64)
-            for m in range(HASHES_PER_EMBEDDING):
-                h = np.full(n, k * HASHES_PER_EMBEDDING + m, np.uint64)
-                for part in share[k, m]:
-                    h = mix(h + written[(part * 2 * item_length[now]).astype(np.int64), rows])
-                out[now, k * HASHES_PER_EMBEDDING + m] = h
-    return out
+def closest(pattern: np.ndarray, text: np.ndarray, anchored: bool = False) -> tuple[int, int]:
+    """The least edit distance of `pattern` to a part of `text`, and where the first such part ends; `anchored`: parts from its start only."""
+    bits: dict[int, int] = {}
+    for k, c in enumerate(pattern.tolist()):
+        bits[c] = bits.get(c, 0) | 1 << k
+    full, top = (1 << len(pattern)) - 1, len(pattern) - 1
+    more, less, score = full, 0, len(pattern)
+    best = (score, 0)
+    for j, c in enumerate(text.tolist(), 1):
+        same = bits.get(c, 0)
+        across = (((same & more) + more) ^ more) | same
+        up, down = less | (full & ~(across | more)), more & across
+        score += (up >> top & 1) - (down >> top & 1)
+        up, down = (up << 1 | anchored) & full, down << 1 & full
+        more, less = down | (full & ~(same | less | up)), up & (same | less)
+        best = min(best, (score, j))
+    return best
 
 
 class ItemIndex:
-    """The words, seeds and window hashes of one block of benchmark items."""
+    """The characters, pieces and hashes of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.ids = np.array([i for i, _ in items], np.int64)
-        data, starts = utf8_buffer(pa.array([t for _, t in items], pa.string()))
-        data = lower_ascii(data)
-        s, e, words, first = _words(data, starts)
-        self.length = np.diff(first)
-        self.texts = [b" ".join(bytes(data[a:b]) for a, b in zip(s[i:j], e[i:j])).decode() for i, j in zip(first, first[1:])]
-        self.hashes = window_hashes(words, first[:-1], self.length)
-        seeds = [_seeds(words[i:j], SEED_WORDS) for i, j in zip(first, first[1:])]
-        owner = np.repeat(np.arange(len(seeds)), [len(own) for own in seeds])
-        offset = np.concatenate([np.arange(len(own)) for own in seeds])
-        seeds = np.concatenate(seeds)
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.seed_owner, self.seed_offset = seeds[order], owner[order], offset[order]
-        # Most words of most documents are in no seed; a bit map says so at once.
-        self.some = np.zeros(1 << 22, bool)
-        self.some[self.seeds >> np.uint64(42)] = True
-
-    def windows(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(start word, item) of the windows to look at, in runs of bounded size; `first`: the first word of each text."""
-        seeds = _seeds(words, SEED_WORDS)
-        at = np.flatnonzero(self.some[seeds >> np.uint64(42)])
-        text = np.searchsorted(first, at, side="right") - 1
-        at = at[at + SEED_WORDS <= first[text + 1]]
-        low, high = np.searchsorted(self.seeds, seeds[at]), np.searchsorted(self.seeds, seeds[at], side="right")
-        at, low, times = at[high > low], low[high > low], (high - low)[high > low]
-        total = np.cumsum(times)
-        i = 0
-        while i < len(at):
-            j = max(i + 1, int(np.searchsorted(total, total[i] - times[i] + WINDOWS_AT_ONCE, side="right")))
-            n = times[i:j]
-            place, entry = np.repeat(at[i:j], n), np.repeat(low[i:j] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            text = np.searchsorted(first, place, side="right") - 1
-            start = np.maximum(place - self.seed_offset[entry], first[text])
-            both = np.unique(np.stack((start, self.seed_owner[entry]), 1), axis=0)
-            yield both[:, 0], both[:, 1]
-            i = j
-
-
-def _candidates(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    kinds = [pa.int64()] * 4 + [pa.string()] * 2
-    names = ["doc_id", "item_id", "first_word", "n_words", "found", "item"]
+        codes, edges = plain_characters([t for _, t in items])
+        self.ids, self.chars, self.most, self.patterns = [], [], [], []
+        pieces, hashes = [], {}  # (item, start, characters) and, by kind of hash, (hashes, piece, place in the piece)
+        for (item_id, _), a, b in zip(items, edges + 1, edges[1:]):
+            if b <= a:
+                continue
+            size, most = int(b - a), int(b - a) * MAX_EDIT_PERCENT // 100
+            if size < SHORT:
+                # Short items stand as whole words, where their script has spaces.
+                a, b = a - (not _spaceless(codes[a])), b + (not _spaceless(codes[b - 1]))
+            pattern = codes[a:b]
+            cuts = np.linspace(0, len(pattern), -(-len(pattern) // PIECE) + 1).astype(int)
+            first = len(pieces)
+            pieces += [(len(self.ids), i, pattern[i:j], most if len(cuts) == 2 else (j - i) * MAX_EDIT_PERCENT // 100) for i, j in zip(cuts, cuts[1:])]
+            if size < SHORT:
+                width = len(pattern) // (most + 1)
+                at = np.arange(most + 1) * width
+                hashes.setdefault(("part", width), []).append((_part_hashes(pattern, width)[at], np.full(len(at), first), at))
+            else:
+                at = np.arange(len(pattern) - STEPS // 2)
+                piece = np.searchsorted(cuts, at, side="right") - 1
+                for k in EMBEDDINGS:
+                    hashes.setdefault(("walk", k), []).append((walk_hashes(pattern, k)[at], first + piece, at - cuts[piece]))
+            self.ids.append(item_id)
+            self.chars.append(size)
+            self.most.append(most)
+            self.patterns.append(pattern)
+        self.item, self.start = (np.array([p[k] for p in pieces], np.int64) for k in (0, 1))
+        self.size, self.limit = np.array([len(p[2]) for p in pieces], np.int64), np.array([p[3] for p in pieces], np.int64)
+        # Where each character stands in each piece; characters share 64 columns, which can only hide edits.
+        self.places = np.zeros((len(pieces), 64), np.uint64)
+        for n, (_, _, own, _) in enumerate(pieces):
+            np.bitwise_or.at(self.places[n], own & 63, np.uint64(1) << np.arange(len(own), dtype=np.uint64))
+        self.tables = {}
+        for kind, parts in hashes.items():
+            h, piece, at = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(h, kind="stable")
+            # Most places of most documents match nothing; a bit map says so at once.
+            shift = np.uint64(64 - min(24, len(h).bit_length() + 5))
+            some = np.zeros(1 << (64 - int(shift)), bool)
+            some[h >> shift] = True
+            self.tables[kind] = (h[order], piece[order].astype(np.int32), at[order].astype(np.int32), shift, some)
+
+    def _alike(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(piece, where it would start) of all places with equal hashes."""
+        for (kind, k), (hashes, piece, offset, shift, some) in self.tables.items():
+            stride = STRIDE if kind == "walk" else 1
+            own = walk_hashes(codes, k, stride) if kind == "walk" else _part_hashes(codes, k)
+            at = np.flatnonzero(some[own >> shift])
+            low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], side="right")
+            at, low, times = at[high > low] * stride, low[high > low], (high - low)[high > low]
+            total, i = np.cumsum(times), 0
+            while i < len(at):
+                j = max(i + 1, int(np.searchsorted(total, total[i] - times[i] + MATCHES_AT_ONCE, side="right")))
+                n = times[i:j]
+                entry = np.repeat(low[i:j] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield piece[entry].astype(np.int64), np.repeat(at[i:j], n) - offset[entry]
+                i = j
+
+    def _within(self, columns: np.ndarray, piece: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Whether each piece is within its limit of some part of the text near `begin`, by bit-parallel edit distance."""
+        limit, top = self.limit[piece], (self.size[piece] - 1).astype(np.uint64)
+        more, less = np.full(len(piece), ~np.uint64(0)), np.zeros(len(piece), np.uint64)
+        score = self.size[piece].copy()
+        best, one = score.copy(), np.uint64(1)
+        at, row, flat = begin - limit + 4 * PIECE, piece * 64, self.places.ravel()
+        for _ in range(int((self.size[piece] + 2 * limit).max()) + NEAR):
+            same = flat[row + columns[at]]
+            across = (((same & more) + more) ^ more) | same
+            up, down = less | ~(across | more), more & across
+            score += ((up >> top) & one).view(np.int64) - ((down >> top) & one).view(np.int64)
+            up, down, same = up << one, down << one, same | less
+            more, less = down | ~(same | up), up & same
+            np.minimum(best, score, out=best)
+            at += 1
+        return best <= limit
+
+    def held(self, codes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, first character, end, distance) of the items within the edit limit, the closest place of each run."""
+        keys = [np.unique(piece * (len(codes) + PIECE) + (start + PIECE) // NEAR) for piece, start in self._alike(codes)]
+        piece, start = np.divmod(np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64), len(codes) + PIECE)
+        start = start * NEAR - PIECE
+        columns = np.pad((codes & 63).astype(np.int64), 4 * PIECE)  # pieces may reach over the ends
+        runs = range(0, len(piece), PLACES_AT_ONCE)
+        near = [self._within(columns, piece[i : i + PLACES_AT_ONCE], start[i : i + PLACES_AT_ONCE]) for i in runs]
+        spans: dict[tuple[int, int], list[list[int]]] = {}
+        for k in np.flatnonzero(np.concatenate(near)) if near else ():
+            item = int(self.item[piece[k]])
+            begin, slack = int(start[k] - self.start[piece[k]]), 2 * self.most[item] + NEAR
+            middle = min(max(int(start[k] + self.size[piece[k]] // 2), 0), len(codes) - 1)
+            for text in {int(np.searchsorted(edges, x, side="right")) - 1 for x in (middle - PIECE // 2, middle, middle + PIECE // 2)}:
+                if 0 <= text < len(edges) - 1:
+                    a, b = max(begin - slack, int(edges[text])), min(begin + len(self.patterns[item]) + slack, int(edges[text + 1]) + 1)
+                    spans.setdefault((text, item), []).append([a, b])
+        for (text, item), own in spans.items():
+            joined: list[list[int]] = []
+            for a, b in sorted(own):
+                if joined and a <= joined[-1][1]:
+                    joined[-1][1] = max(b, joined[-1][1])
+                else:
+                    joined.append([a, b])
+            for a, b in joined:
+                distance, end = closest(self.patterns[item], codes[a:b])
+                if distance <= self.most[item]:
+                    _, back = closest(self.patterns[item][::-1], codes[a : a + end][::-1], anchored=True)
+                    yield text, item, a + end - back, a + end, distance
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[str | None]]]:
+    """Ids and texts in runs of about CHUNK_CHARS characters."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        ids.append(doc_id)
+        texts.append(text.as_py())
+        size += len(texts[-1] or "")
+        if size >= CHUNK_CHARS:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def _held(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    kinds = [pa.int64()] * 4 + [pa.int32()] * 2
+    names = ["doc_id", "item_id", "first_word", "n_words", "distance", "item_chars"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = utf8_buffer(batch.column("text"))
-            ids = batch.column("doc_id").to_pylist()
-            for i, j in chunks(starts):
-                part = lower_ascii(data[starts[i] : starts[j]])
-                s, e, words, first = _words(part, starts[i : j + 1] - starts[i])
-                for start, item in index.windows(words, first):
-                    text = np.searchsorted(first, start, side="right") - 1
-                    length = np.minimum(index.length[item], first[text + 1] - start)
-                    alike = (window_hashes(words, start, length, index.length[item]) == index.hashes[item]).any(1)
-                    rows = []
-                    for k in np.flatnonzero(alike):
-                        here = b" ".join(bytes(part[s[x] : e[x]]) for x in range(start[k], start[k] + length[k])).decode()
-                        rows.append((ids[i + text[k]], int(index.ids[item[k]]), int(start[k] - first[text[k]]), int(length[k]), here, index.texts[item[k]]))
-                    if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            for ids, texts in _texts(batch):
+                codes, edges = plain_characters(texts)
+                rows = []
+                for text, item, a, b, distance in index.held(codes, edges):
+                    before = int((codes[edges[text] + 1 : a + 1] == _SPACE).sum())
+                    inside = int((codes[a + 1 : b - 1] == _SPACE).sum()) + 1
+                    rows.append((ids[text], index.ids[item], before, inside, distance, index.chars[item]))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return docs.mapInArrow(found, _FOUND)
 
@@ -174,24 +280,20 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Each document and benchmark item it holds: (doc_id, item_id, first_word, n_words, distance, item_chars).
 
     `docs` has doc_id and text, `items` item_id and text. Case, punctuation
-    and spacing are ignored. An item counts as held when a window of its size
-    is within 20 edits per 100 characters; the closest window is reported,
-    the first of equals. Null or empty texts hold nothing, items of fewer than
-    three words are not searched, and no match gives an empty table.
+    and spacing are ignored. An item counts as held when some part of the text
+    is within 20 edits per 100 characters of it; the closest part is reported,
+    the first of equals. Items under 30 characters must stand as whole words in
+    scripts that have spaces. Null texts and texts without letters or digits
+    hold nothing and are not searched for, and no match gives an empty table.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = [_candidates(docs, ItemIndex(block)) for block in _blocks(items)]
+    parts = [_held(docs, ItemIndex(block)) for block in _blocks(items)]
     if not parts:
         parts = [docs.sparkSession.createDataFrame([], _FOUND)]
-    size = F.length("item")
-    most = F.floor(size * MAX_EDIT_PERCENT / 100).cast("int")
-    distance = F.call_function("levenshtein", F.col("found"), F.col("item"), most)  # -1: more than `most`
     return (
         reduce(DataFrame.union, parts)
-        .withColumn("distance", distance)
-        .filter("distance >= 0")
         .groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct("distance", "first_word", "n_words", size.alias("item_chars"))).alias("best"))
+        .agg(F.min(F.struct("distance", "first_word", "n_words", "item_chars")).alias("best"))
         .select("doc_id", "item_id", "best.first_word", "best.n_words", "best.distance", "best.item_chars")
     )
 

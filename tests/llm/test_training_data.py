@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from basketry.llm.decontamination import benchmark_leaks, window_hashes, without_leaks
+from basketry.llm.decontamination import STEPS, benchmark_leaks, plain_characters, walk_hashes, without_leaks
 from basketry.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from basketry.llm.packing import pack_documents, packing_plan
 
@@ -46,19 +46,17 @@ def test_edited_benchmark_items_are_found(spark):
     rows = [(1, f"before it. {item}? after"), (2, f"so {edited}!"), (3, "the rivers that cross the plain are calm"), (4, None), (5, item[:40])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "of the")], "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(1, 7), (2, 7)}
-    assert {r["doc_id"] for r in without_leaks(docs, items).collect()} == {3, 4, 5}
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, items).collect()} == {(1, 7), (2, 7), (1, 9), (2, 9), (5, 9)}
+    assert {r["doc_id"] for r in without_leaks(docs, items.filter("item_id < 9")).collect()} == {3, 4, 5}
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
-def test_hashes_of_a_window_do_not_depend_on_the_others():
-    words = np.random.default_rng(4).integers(1, 2**63, 900, dtype=np.uint64)
-    first, length = np.array([0, 5, 40, 300]), np.array([30, 12, 200, 600])
-    together = window_hashes(words, first, length)
-    for k in range(4):
-        assert (window_hashes(words, first[k : k + 1], length[k : k + 1]) == together[k]).all()
-    # A window cut short keeps most of its hashes' sampled places.
-    assert (window_hashes(words, first[:1], np.array([28]), length[:1]) == together[0]).any()
+def test_hashes_of_a_place_do_not_depend_on_what_stands_around():
+    codes = np.random.default_rng(4).integers(97, 123, 900).astype(np.uint32)
+    together = walk_hashes(codes, 0)
+    for at in (0, 5, 40, 300):
+        assert walk_hashes(codes[at : at + STEPS], 0)[0] == together[at]
+    assert (walk_hashes(codes, 0, stride=2) == together[::2]).all()
 
 
 def test_edits_among_items_of_all_lengths(spark):
@@ -76,6 +74,21 @@ def test_edits_among_items_of_all_lengths(spark):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, table).collect()} == {(k, k) for k in items}
 
 
+def test_typos_up_to_the_limit_spread_over_the_passage(spark):
+    rng = np.random.default_rng(3)
+    letters = list("etaoinshrdlucmfwypvbgk")
+    items = {k: " ".join("".join(rng.choice(letters, n)) for n in rng.integers(2, 9, 20 + k % 30)) for k in range(200)}
+    rows = []
+    for k, item in items.items():
+        for share, doc_id in ((5, k), (7, k + 1000)):  # a typo in every fifth or seventh character
+            typos = "".join("z" if at % share == k % share and at // share < len(item) // 5 else c for at, c in enumerate(item))
+            rows.append((doc_id, f"some words before {typos} and after"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert all(doc_id % 1000 == item_id for doc_id, item_id in found)
+    assert sum(doc_id >= 1000 for doc_id, _ in found) >= 198 and sum(doc_id < 1000 for doc_id, _ in found) >= 190
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the and of was that with from this which were", "de": "der die und nicht mit auf ist eine werden auch"}
     rows = [(k, " ".join(np.random.default_rng(k).choice(words[lang].split(), 12)), lang) for k in range(120) for lang in [("en", "de")[k % 2]]]
