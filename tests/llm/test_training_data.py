@@ -89,6 +89,15 @@ def test_typos_up_to_the_limit_spread_over_the_passage(spark):
     assert sum(doc_id >= 1000 for doc_id, _ in found) >= 198 and sum(doc_id < 1000 for doc_id, _ in found) >= 190
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "北方平原的七条河流中哪一条在早春水量最大", 2: "แม่น้ำสายใดมีน้ำมากที่สุดในต้นฤดูใบไม้ผลิ", 3: "Photosynthesis", 4: "art", 5: "Mona Lisa", 6: "?!"}
+    rows = [(k, f"{'前文' if k == 1 else 'so'} {text}。") for k, text in items.items()]
+    rows += [(11, f"问题是{items[1].replace('七', '八')}呢"), (14, "a party"), (15, "the mona-lisa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (11, 1), (2, 2), (3, 3), (4, 4), (5, 5), (15, 5)}
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the and of was that with from this which were", "de": "der die und nicht mit auf ist eine werden auch"}
     rows = [(k, " ".join(np.random.default_rng(k).choice(words[lang].split(), 12)), lang) for k in range(120) for lang in [("en", "de")[k % 2]]]
