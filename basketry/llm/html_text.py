@@ -7,6 +7,8 @@ short paragraph within an article is carried by its neighbours, and lines
 above one standard deviation form the content clusters. The element that
 holds these clusters is the content region, and all its blocks are returned
 except those inside parts whose markup says that they are something else.
+A name or a form says so only of smaller parts: page-wide wrappers often have
+names like "has-sidebar", and some web frameworks put a form around the page.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold the article's own text.
 OTHER_PARTS = frozenset(
-    "head title nav header footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split()
+    "head title nav header footer aside script style noscript template iframe object svg canvas button select textarea dialog menu".split()
 )
 #: The same said by a class, id or role, as one of its words.
 OTHER_NAMES = re.compile(
@@ -39,7 +41,10 @@ OTHER_NAMES = re.compile(
 #: A start tag ends an open element of these kinds.
 SELF_ENDING = {"p": None, "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 SMOOTHING = 1.0
+#: An article or main element with this share of the content is the region.
 REGION_SHARE = 0.8
+#: A named part or form with more than this share of the content is a wrapper; beside an article's text, with more than REGION_SHARE.
+WRAPPER_SHARE = 0.5
 
 
 @dataclass
@@ -57,6 +62,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.kinds: dict[int, str] = {}
+        self.named: set[int] = set()  # forms, and elements with one of OTHER_NAMES
         self._open: list[tuple[str, int, bool]] = []
         self._parts: list[str] = []
         self._tags = 0
@@ -92,9 +98,11 @@ class PageLines(HTMLParser):
         names = " ".join((value or "").lower() for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
         plain = tag in ("html", "body", "main", "article")
-        other = tag in OTHER_PARTS or hidden or (not plain and bool(OTHER_NAMES.search(names)))
+        other = tag in OTHER_PARTS or hidden
         number = len(self.kinds)
         self.kinds[number] = tag
+        if tag == "form" or (not plain and OTHER_NAMES.search(names)):
+            self.named.add(number)
         self._open.append((tag, number, other or (bool(self._open) and self._open[-1][2])))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -125,13 +133,42 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return whole / np.convolve(np.ones(len(ratios)), kernel)[reach : reach + len(ratios)]
 
 
-def _region(lines: list[Line], content: list[Line], kinds: dict[int, str]) -> int | None:
-    """The innermost element with most of the content, or the article around it; None for the whole page."""
+def _content(lines: list[Line]) -> list[Line]:
+    """The lines of the content clusters. Other parts stay in the sequence with a ratio of 0, so they part the clusters."""
+    ratios = smoothed(np.array([0 if line.other else len(line.text) / max(line.tags, 1) for line in lines]))
+    return [line for line, r in zip(lines, ratios) if not line.other and r >= ratios.std()]
+
+
+def _held(lines: list[Line]) -> dict[int, int]:
+    """Characters in each element."""
     held: dict[int, int] = {}
-    for line in content:
+    for line in lines:
         for n in line.path:
             held[n] = held.get(n, 0) + len(line.text)
-    total = sum(len(line.text) for line in content)
+    return held
+
+
+def _leave_out_named(page: PageLines) -> None:
+    """Mark the lines in named parts and forms, except in those that wrap most of the content."""
+    if not any(n in page.named for line in page.lines if not line.other for n in line.path):
+        return
+    content = _content(page.lines) or [line for line in page.lines if not line.other]
+    held, total = _held(content), sum(len(line.text) for line in content)
+    articles = [line for line in content if any(page.kinds[n] in ("article", "main") for n in line.path)]
+    wrappers = set()
+    for n in page.named:
+        if held.get(n, 0) > WRAPPER_SHARE * total:
+            beside = any(n not in line.path for line in articles)
+            around = any(page.kinds[k] in ("article", "main") for line in articles if n in line.path for k in line.path[line.path.index(n) :])
+            if around or not beside or held[n] > REGION_SHARE * total:
+                wrappers.add(n)
+    for line in page.lines:
+        line.other = line.other or any(n in page.named and n not in wrappers for n in line.path)
+
+
+def _region(lines: list[Line], content: list[Line], kinds: dict[int, str]) -> int | None:
+    """The article with most of the content, or else the innermost element with as much; None for the whole page."""
+    held, total = _held(content), sum(len(line.text) for line in content)
     path = max((line.path for line in content), key=lambda p: sum(held[n] >= REGION_SHARE * total for n in p))
     inside = [n for n in path if held[n] >= REGION_SHARE * total]
     for kind in ("article", "main"):
@@ -146,13 +183,11 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html or "")
     page.close()
+    _leave_out_named(page)
     lines = [line for line in page.lines if not line.other]
     if not lines:
         return ""
-    # Other parts stay in the sequence with a ratio of 0, so they part the regions.
-    ratios = smoothed(np.array([0 if line.other else len(line.text) / max(line.tags, 1) for line in page.lines]))
-    content = [line for line, r in zip(page.lines, ratios) if not line.other and r >= ratios.std()]
-    region = _region(lines, content or lines, page.kinds)
+    region = _region(lines, _content(page.lines) or lines, page.kinds)
     return "\n\n".join(line.text for line in lines if region is None or region in line.path)
 
 

@@ -18,6 +18,14 @@ def test_article_only():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_wrappers_with_telling_names_keep_their_text():
+    text = main_text(PAGE)
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ('<div id="no-sidebar">', "</div>"), ("<form>", "</form>")):
+        whole = PAGE.replace("<body>", f"<body>{start}").replace("</body>", f"{end}</body>").replace("<form>Name <input></form>", "")
+        assert main_text(whole) == text
+        assert main_text(whole.replace("article>", "div>")) == text
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     rows = [(1, "http://a/", PAGE), (2, "http://b/", "x\r\n\r\ny é"), (3, None, PAGE), (4, "http://c/", None), (5, "http://d/", ""), (6, "u\r\nv", PAGE)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
