@@ -167,14 +167,14 @@ def _leave_out_named(page: PageLines) -> None:
 
 
 def _region(lines: list[Line], content: list[Line], kinds: dict[int, str]) -> int | None:
-    """The article with most of the content, or else the innermost element with as much; None for the whole page."""
+    """The article with most of the content, or else the innermost element with all of it; None for the whole page."""
     held, total = _held(content), sum(len(line.text) for line in content)
     path = max((line.path for line in content), key=lambda p: sum(held[n] >= REGION_SHARE * total for n in p))
     inside = [n for n in path if held[n] >= REGION_SHARE * total]
     for kind in ("article", "main"):
         if named := [n for n in inside if kinds[n] == kind]:
             return named[-1]
-    blocks = [n for n in inside if kinds[n] not in INLINE and kinds[n] not in ("p", "h1", "h2", "h3", "li", "blockquote", "pre")]
+    blocks = [n for n in inside if held[n] == total and kinds[n] not in INLINE and kinds[n] not in ("p", "h1", "h2", "h3", "li", "blockquote", "pre")]
     return blocks[-1] if blocks else None
 
 

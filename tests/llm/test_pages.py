@@ -26,6 +26,12 @@ def test_wrappers_with_telling_names_keep_their_text():
         assert main_text(whole.replace("article>", "div>")) == text
 
 
+def test_smaller_sections_stay():
+    long, short = ("A sentence of the page's text that is long enough to count. " * n for n in (17, 3))
+    page = f"<body><nav>Home</nav><div><section><p>{long}</p></section><section><h2>More</h2><p>{short}</p></section></div><footer>us</footer></body>"
+    assert main_text(page) == f"{long.strip()}\n\nMore\n\n{short.strip()}"
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     rows = [(1, "http://a/", PAGE), (2, "http://b/", "x\r\n\r\ny é"), (3, None, PAGE), (4, "http://c/", None), (5, "http://d/", ""), (6, "u\r\nv", PAGE)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
