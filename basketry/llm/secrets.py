@@ -47,7 +47,7 @@ KINDS = (
     Kind("code_host", "gh[oprsu]_[A-Za-z0-9]{36,}"),
     Kind("chat", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Kind("url", r"://[^\s:/@]{1,100}:([^\s:/@]{3,100})(?=@)", group=1),
+    Kind("url", r"://[^\s:/@]++:([^\s:/@]{3,}+)(?=@)", group=1),
 )
 _SPAN = "struct<start:int,kind:int,end:int,value_start:int,value_hash:string>"
 

@@ -42,6 +42,15 @@ def test_secrets_held_by_one_owner_are_masked_and_copied_examples_stay(spark):
     assert masked == {r[0]: r[1] for r in rows} | {10: "my password=[secret] ok"}
 
 
+def test_long_passwords_in_addresses_are_masked(spark):
+    # Names and passwords are made up for the test.
+    long = "Zx9~" * 60
+    rows = [(1, "a", f"clone https://user:{long}@host/x now"), (2, "b", f"see ftp://{'n' * 150}:pw~{'q' * 99}@host")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    masked = {r["doc_id"]: r["text"] for r in mask_live_secrets(docs).collect()}
+    assert masked == {1: "clone https://user:[secret]@host/x now", 2: f"see ftp://{'n' * 150}:[secret]@host"}
+
+
 def test_license_places_and_containment(spark):
     text = "CC BY. cc by cc by-sa 4.0! GNU Lesser General Public License, version 2.1; All  RIGHTS\nreserved"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "plain words")], "doc_id long, text string")
