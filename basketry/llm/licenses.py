@@ -13,6 +13,7 @@ Everything is built-in Spark expressions on each row; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import product
 
@@ -31,7 +32,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern over spaced words; `priority` 1 is the most telling."""
+    """A pattern over spaced words; `priority` 1 is the most telling. Without a label, the words found give it."""
 
     label: str
     keyword: str
@@ -60,12 +61,65 @@ _NAMED = (
     ("ofl", "open font", "sil open font license", ("1 0", "1 1")),
     ("odbl", "database license", "open (data commons open )?database license", ("1 0",)),
 )
-#: Short identifiers as they stand behind a license tag.
-_TAGS = (
-    "apache 2 0", "mit", "bsd 2 clause", "bsd 3 clause", "isc", "mpl 2 0", "epl 2 0", "unlicense", "zlib",
-    "gpl 2 0 only", "gpl 2 0 or later", "gpl 3 0 only", "gpl 3 0 or later", "lgpl 2 1 only", "lgpl 2 1 or later",
-    "lgpl 3 0 only", "lgpl 3 0 or later", "agpl 3 0 only", "agpl 3 0 or later", "cc0 1 0", "cc by 4 0", "cc by sa 4 0",
-)
+#: SPDX identifiers as they stand behind a license tag, old short forms included; the label is the identifier with dashes.
+_IDENTIFIERS = """
+0BSD AAL Abstyles Adobe-2006 Adobe-Glyph ADSL AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 Afmparse AGPL-1.0 AGPL-1.0-only AGPL-1.0-or-later
+AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Aladdin AMDPLPA AML AMPAS ANTLR-PD Apache-1.0 Apache-1.1 Apache-2.0 APAFML APL-1.0 APSL-1.0 APSL-1.1
+APSL-1.2 APSL-2.0 Artistic-1.0 Artistic-1.0-cl8 Artistic-1.0-Perl Artistic-2.0 Bahyph Barr Beerware BitTorrent-1.0 BitTorrent-1.1 blessing
+BlueOak-1.0.0 Borceux BSD-1-Clause BSD-2-Clause BSD-2-Clause-FreeBSD BSD-2-Clause-NetBSD BSD-2-Clause-Patent BSD-2-Clause-Views BSD-3-Clause
+BSD-3-Clause-Attribution BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-3-Clause-Modification BSD-3-Clause-No-Nuclear-License
+BSD-3-Clause-No-Nuclear-Warranty BSD-3-Clause-Open-MPI BSD-4-Clause BSD-4-Clause-UC BSD-Protection BSD-Source-Code BSL-1.0 BUSL-1.1
+bzip2-1.0.5 bzip2-1.0.6 CAL-1.0 Caldera CATOSL-1.1 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-1.0 CC-BY-NC-2.0 CC-BY-NC-2.5
+CC-BY-NC-3.0 CC-BY-NC-4.0 CC-BY-NC-ND-1.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-1.0 CC-BY-NC-SA-2.0
+CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-ND-1.0 CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0 CC-BY-ND-4.0 CC-BY-SA-1.0 CC-BY-SA-2.0
+CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CC-PDDC CC0-1.0 CDDL-1.0 CDDL-1.1 CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0 CECILL-1.0
+CECILL-1.1 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C CERN-OHL-1.1 CERN-OHL-1.2 CERN-OHL-P-2.0 CERN-OHL-S-2.0 CERN-OHL-W-2.0 ClArtistic
+CNRI-Jython CNRI-Python Condor-1.1 copyleft-next-0.3.0 copyleft-next-0.3.1 CPAL-1.0 CPL-1.0 CPOL-1.02 Crossword CrystalStacker CUA-OPL-1.0 Cube
+curl D-FSL-1.0 diffmark DOC Dotseqn DSDP dvipdfm ECL-1.0 ECL-2.0 eCos-2.0 EFL-1.0 EFL-2.0 eGenix Elastic-2.0 Entessa EPL-1.0 EPL-2.0 ErlPL-1.1
+EUDatagrid EUPL-1.0 EUPL-1.1 EUPL-1.2 Eurosym Fair Frameworx-1.0 FreeImage FSFAP FSFUL FSFULLR FTL GFDL-1.1 GFDL-1.1-only GFDL-1.1-or-later
+GFDL-1.2 GFDL-1.2-only GFDL-1.2-or-later GFDL-1.3 GFDL-1.3-only GFDL-1.3-or-later Giftware GL2PS Glide Glulxe gnuplot GPL-1.0 GPL-1.0-only
+GPL-1.0-or-later GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-2.0-with-autoconf-exception GPL-2.0-with-bison-exception
+GPL-2.0-with-classpath-exception GPL-2.0-with-font-exception GPL-2.0-with-GCC-exception GPL-3.0 GPL-3.0-only GPL-3.0-or-later
+GPL-3.0-with-autoconf-exception GPL-3.0-with-GCC-exception gSOAP-1.3b HaskellReport Hippocratic-2.1 HPND HPND-sell-variant IBM-pibs ICU IJG
+ImageMagick iMatix Imlib2 Info-ZIP Intel Intel-ACPI Interbase-1.0 IPA IPL-1.0 ISC JasPer-2.0 JPNIC JSON LAL-1.2 LAL-1.3 Latex2e Leptonica
+LGPL-2.0 LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later LGPLLR Libpng
+libpng-2.0 libselinux-1.0 libtiff LiLiQ-P-1.1 LiLiQ-R-1.1 LiLiQ-Rplus-1.1 Linux-OpenIB LPL-1.0 LPL-1.02 LPPL-1.0 LPPL-1.1 LPPL-1.2 LPPL-1.3a
+LPPL-1.3c MakeIndex MirOS MIT MIT-0 MIT-advertising MIT-CMU MIT-enna MIT-feh MIT-Modern-Variant MITNFA Motosoto mpich2 MPL-1.0 MPL-1.1 MPL-2.0
+MPL-2.0-no-copyleft-exception MS-PL MS-RL MTLL MulanPSL-1.0 MulanPSL-2.0 Multics Mup NASA-1.3 Naumen NBPL-1.0 NCSA Net-SNMP NetCDF Newsletr NGPL
+NLOD-1.0 NLPL Nokia NOSL Noweb NPL-1.0 NPL-1.1 NPOSL-3.0 NRL NTP OCCT-PL OCLC-2.0 ODbL-1.0 ODC-By-1.0 OFL-1.0 OFL-1.1 OGL-UK-1.0 OGL-UK-2.0
+OGL-UK-3.0 OGTSL OLDAP-2.8 OML OpenSSL OPL-1.0 OSET-PL-2.1 OSL-1.0 OSL-1.1 OSL-2.0 OSL-2.1 OSL-3.0 Parity-6.0.0 Parity-7.0.0 PDDL-1.0 PHP-3.0
+PHP-3.01 Plexus PolyForm-Noncommercial-1.0.0 PolyForm-Small-Business-1.0.0 PostgreSQL PSF-2.0 psfrag psutils Python-2.0 Qhull QPL-1.0 Rdisc
+RHeCos-1.1 RPL-1.1 RPL-1.5 RPSL-1.0 RSA-MD RSCPL Ruby SAX-PD Saxpath SCEA Sendmail SGI-B-1.0 SGI-B-1.1 SGI-B-2.0 SHL-0.5 SHL-0.51 SimPL-2.0
+SISSL SISSL-1.2 Sleepycat SMLNJ SMPPL SNIA Spencer-86 Spencer-94 Spencer-99 SPL-1.0 SSPL-1.0 SugarCRM-1.1.3 SWL TCL TCP-wrappers TMate TORQUE-1.1
+TOSL UCL-1.0 Unicode-3.0 Unicode-DFS-2015 Unicode-DFS-2016 Unicode-TOU Unlicense UPL-1.0 Vim VOSTROM VSL-1.0 W3C W3C-19980720 W3C-20150513
+Watcom-1.0 Wsuipa WTFPL X11 Xerox XFree86-1.1 xinetd Xnet xpp XSkat YPL-1.0 YPL-1.1 Zed Zend-2.0 Zimbra-1.3 Zimbra-1.4 Zlib
+zlib-acknowledgement ZPL-1.1 ZPL-2.0 ZPL-2.1
+"""
+#: The words before an identifier.
+_TAG = "spdx license identifier "
+_TAGS = sorted({re.sub("[^a-z0-9]+", " ", i.lower()) for i in _IDENTIFIERS.split()}, key=lambda i: (-len(i), i))
+#: Further licenses that texts call by their full name.
+NAMES = {
+    "apple public source license": "apsl", "adaptive public license": "apl", "attribution assurance license": "aal", "beerware license": "beerware",
+    "bittorrent open source license": "bittorrent", "blue oak model license": "blueoak", "business source license": "busl",
+    "cecill free software license agreement": "cecill", "cern open hardware licence": "cern-ohl", "common public attribution license": "cpal",
+    "common public license": "cpl", "code project open license": "cpol", "community data license agreement": "cdla",
+    "cryptographic autonomy license": "cal", "educational community license": "ecl", "eiffel forum license": "efl", "elastic license": "elastic",
+    "erlang public license": "erlpl", "fair license": "fair", "free art license": "lal", "freetype project license": "ftl",
+    "hippocratic license": "hippocratic", "historical permission notice and disclaimer license": "hpnd", "ibm public license": "ipl",
+    "imagemagick license": "imagemagick", "info zip license": "info-zip", "ipa font license": "ipa", "json license": "json",
+    "lucent public license": "lpl", "microsoft public license": "ms-pl", "microsoft reciprocal license": "ms-rl", "mulan permissive software license": "mulanpsl",
+    "nasa open source agreement license": "nasa", "netscape public license": "npl", "nethack general public license": "ngpl",
+    "nokia open source license": "nokia", "non profit open software license": "nposl", "open data commons attribution license": "odc-by",
+    "open data commons public domain dedication and license": "pddl", "open government licence": "ogl", "openldap public license": "oldap",
+    "openssl license": "openssl", "parity public license": "parity", "php license": "php", "polyform noncommercial license": "polyform-noncommercial",
+    "postgresql license": "postgresql", "q public license": "qpl", "realnetworks public source license": "rpsl", "reciprocal public license": "rpl",
+    "ruby license": "ruby", "server side public license": "sspl", "sgi free software license b": "sgi-b", "simple public license": "simpl",
+    "sleepycat license": "sleepycat", "sun industry standards source license": "sissl", "sun public license": "spl", "sybase open watcom public license": "watcom",
+    "unicode license": "unicode", "universal permissive license": "upl", "university of illinois ncsa open source license": "ncsa",
+    "upstream compatibility license": "ucl", "vim license": "vim", "vovida software license": "vsl", "w3c software notice and license": "w3c",
+    "x11 license": "x11", "yahoo public license": "ypl", "zend license": "zend", "zimbra public license": "zimbra",
+}
 #: Sentences of license texts that never name the license.
 _WORDINGS = (
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -88,12 +142,18 @@ _WORDINGS = (
 
 def _signatures() -> tuple[Rule, ...]:
     rules = [
-        Rule(f"{label}-{v.replace(' ', '.')}", keyword, f"{name},?( the)?( v| version)? ?{v}( 0)?( only| or later)?", 1)
+        Rule(
+            f"{label}-{v.replace(' ', '.')}",
+            keyword,
+            f"(version {v}( 0)? of the {name}|{name}( as published by the free software foundation( inc)?( either)?)?( the)?( v| version)? ?{v}( 0)?( only| or later)?)",
+            1,
+        )
         for label, keyword, name, versions in _NAMED
         for v in versions
     ]
     rules += [Rule(label, keyword, name, 3) for label, keyword, name, _ in _NAMED]
-    rules += [Rule(tag.replace(" ", "-"), "spdx", f"spdx license identifier {tag}", 1) for tag in _TAGS]
+    # One pattern for all identifiers and one for all names: a rule for each would search every text hundreds of times.
+    rules += [Rule("", "spdx", f"{_TAG}({'|'.join(_TAGS)})", 1), Rule("", "licen", "|".join(sorted(NAMES, key=len, reverse=True)), 2)]
     # Creative Commons: every allowed set of conditions, spelt out or in short, with and without its version.
     conditions = {"nc": "noncommercial|non commercial", "sa": "sharealike|share alike", "nd": "noderivatives|noderivs|no derivatives"}
     for extra, v in product(((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")), ("1 0", "2 0", "2 5", "3 0", "4 0", "")):
@@ -134,7 +194,7 @@ def _spaces(text: Column) -> Column:
 
 
 def _places(words: Column, pattern: Column) -> Column:
-    """Start and end, in words, of every match of a spaced pattern in `spaced_words` text."""
+    """Start and end, in words, and the words of every match of a spaced pattern in `spaced_words` text."""
     pattern = F.concat(F.lit(" (?:"), pattern, F.lit(")(?= )"))
     found = F.arrays_zip(
         F.split(words, pattern, -1).alias("before"), F.regexp_extract_all(words, pattern, F.lit(0)).alias("whole")
@@ -143,14 +203,20 @@ def _places(words: Column, pattern: Column) -> Column:
     def add(state: Column, m: Column) -> Column:
         start = state["at"] + _spaces(m["before"])
         end = start + _spaces(m["whole"])
-        place = F.struct(start.alias("start"), end.alias("end"))
+        place = F.struct(start.alias("start"), end.alias("end"), F.trim(m["whole"]).alias("found"))
         moved = F.struct(end.alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
         return F.when(m["whole"].isNull(), state).otherwise(moved)
 
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
     return F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("places")), add, lambda s: s["places"])
 
 
+def _label(rule: Column, found: Column) -> Column:
+    names = F.create_map(*(F.lit(x) for pair in NAMES.items() for x in pair))
+    tag = F.replace(F.replace(found, F.lit(_TAG), F.lit("")), F.lit(" "), F.lit("-"))
+    return F.when(rule["label"] != "", rule["label"]).otherwise(F.coalesce(F.try_element_at(names, found), tag))
+
+
 def _findings(words: Column) -> Column:
     """All rules' findings that no other finding contains, in order of place."""
     rules = F.array(
@@ -166,7 +232,7 @@ def _findings(words: Column) -> Column:
             lambda r: F.transform(
                 _places(words, r["pattern"]),
                 # Widest first at each start, then the most telling rule.
-                lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), r["rank"].alias("rank"), r["label"].alias("label"), r["priority"].alias("priority")),
+                lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), r["rank"].alias("rank"), _label(r, p["found"]).alias("label"), r["priority"].alias("priority")),
             ),
         )
     )

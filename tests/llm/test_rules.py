@@ -2,7 +2,7 @@
 
 import re
 
-from basketry.llm.licenses import license_findings
+from basketry.llm.licenses import _IDENTIFIERS, NAMES, license_findings
 from basketry.llm.quality_rules import fit_votes, quality_verdicts
 from basketry.llm.secrets import find_secrets, live_values, mask_live_secrets
 
@@ -59,3 +59,14 @@ def test_license_places_and_containment(spark):
     assert got[1]["labels"] == "cc-by,cc-by-sa-4.0,gpl,lgpl-2.1,reserved"
     assert (got[2]["n_words"], got[2]["labels"], got[2]["first_word"]) == (0, "", None)
     assert got[3]["score"] == 0
+
+
+def test_every_identifier_name_and_standard_notice_has_its_label(spark):
+    cases = [(f"// SPDX-License-Identifier: {i}\n", re.sub("[^a-z0-9]+", "-", i.lower())) for i in _IDENTIFIERS.split()]
+    cases += [(f"Under the {name.title()}.", label) for name, label in NAMES.items()]
+    notice = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or"
+    cases += [(notice.format("", "3"), "gpl-3"), (notice.format("Lesser ", "2.1"), "lgpl-2.1"), (notice.format("Affero ", "3"), "agpl-3")]
+    cases += [("under version 2 of the GNU General Public License", "gpl-2")]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    labels = {r["doc_id"]: r["labels"].split(",") for r in license_findings(docs).collect()}
+    assert [c for k, c in enumerate(cases) if c[1] not in labels[k]] == []
