@@ -84,6 +84,25 @@ def seeded_uniform(seed: int, *cols: Column | str) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
+def with_count_before(df: DataFrame, group: str, value: str, n: str, name: str = "before") -> DataFrame:
+    """Append the sum of `n` over the rows of the same group with smaller values. Values are unique within a group.
+
+    No task holds a group: rows are range-partitioned by group and value,
+    summed within each partition, and shifted by the partitions before.
+    """
+    ordered = df.repartitionByRange(_target_partitions(df), group, value).sortWithinPartitions(group, value)
+    rows = materialize(ordered.withColumn("_at", F.monotonically_increasing_id())).withColumn("_pid", F.shiftright("_at", _POS_BITS))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each group and partition that meet: at most groups + partitions.
+    sums = rows.groupBy(group, "_pid").agg(F.sum(n).alias("_n")).select(group, "_pid", F.sum("_n").over(earlier).alias("_off"))
+    within = Window.partitionBy(group, "_pid").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.withColumn("_within", F.coalesce(F.sum(n).over(within), F.lit(0)))
+        .join(F.broadcast(sums), [group, "_pid"])
+        .select(*df.columns, (F.col("_within") + F.coalesce("_off", F.lit(0))).alias(name))
+    )
+
+
 def seeded_split(
     df: DataFrame,
     key: str,
@@ -101,11 +120,34 @@ def seeded_split(
     different seed gives a different split. Not stratified. `key` must be
     unique.
     """
-    n = df.count()
-    n_train = train_size(n, frac)
     draw = F.xxhash64(F.lit(int(seed)), F.col(key))
-    numbered = with_row_id(df.withColumn("_draw", draw), ["_draw", key], name="_rank")
-    return numbered.withColumn(
-        name,
-        F.when(F.col("_rank") <= n_train, F.lit(train_label)).otherwise(F.lit(test_label)),
-    ).drop("_draw", "_rank")
+    drawn = materialize(df.withColumn("_draw", draw))
+    last = nth_smallest(drawn, "_draw", key, train_size(drawn.count(), frac))
+    if last is None:
+        return drawn.withColumn(name, F.lit(test_label)).drop("_draw")
+    chosen = (F.col("_draw") < last[0]) | ((F.col("_draw") == last[0]) & (F.col(key) <= F.lit(last[1])))
+    return drawn.withColumn(name, F.when(chosen, F.lit(train_label)).otherwise(F.lit(test_label))).drop("_draw")
+
+
+def nth_smallest(df: DataFrame, value: str, tie: str, n: int, few: int = 50_000) -> tuple | None:
+    """The n-th smallest (value, tie) of `df`, from 1; None for n = 0. `value` is a long, `tie` a unique column.
+
+    Rows are counted in 65,536 ranges of values; the range that holds the
+    n-th is counted again in finer ones, until at most `few` rows are left
+    to be sorted. Nothing is shuffled but counts.
+    """
+    if n <= 0:
+        return None
+    rows, shift = df.select(value, tie), 64
+    while shift > 0:
+        shift -= 16
+        part = F.shiftright(value, shift) if shift else F.col(value)
+        counts = sorted(map(tuple, rows.groupBy(part.alias("part")).agg(F.count("*")).collect()))
+        for where, size in counts:
+            if n <= size:
+                break
+            n -= size
+        rows = rows.filter(part == where)
+        if size <= few:
+            break
+    return tuple(rows.orderBy(value, tie).limit(n).collect()[-1])

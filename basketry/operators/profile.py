@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.operators.ordering import with_count_before
 from basketry.session import materialize
 
 PROFILE_QUANTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
@@ -62,52 +63,73 @@ def _is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
+def measure_spread(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = PROFILE_QUANTILES) -> DataFrame:
+    """How each numeric column's values spread, one row per column with a value; nulls are left out.
+
+    n, distinct_n, mean; gmd, the mean absolute difference over all pairs of
+    rows; info, (1 - sum of p**3) / (1 - 1/n**2) over the values' shares p,
+    which is 1 without ties and 0 for a constant; q05 and so on, exact
+    quantiles, interpolated linearly between neighbours. gmd and info are
+    null for a single row.
+
+    Everything follows from how often each value occurs and how many rows
+    have smaller ones, so the rows are aggregated once and never paired.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    stacked = df.select(F.inline(F.array(*cells))).filter("value IS NOT NULL")
+    counted = with_count_before(stacked.groupBy("column_name", "value").agg(F.count("*").alias("c")), "column_name", "value", "c")
+    totals = counted.groupBy("column_name").agg(
+        F.sum("c").alias("n"), F.count("*").alias("distinct_n"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean")
+    )
+    # One row a column.
+    rows = counted.join(F.broadcast(totals), "column_name")
+    n, c, before, value = F.col("n").cast("double"), F.col("c").cast("double"), F.col("before"), F.col("value")
+    # A row's value is added for every smaller row and taken away for every larger one.
+    lead = (value - F.col("mean")) * c * (2.0 * before + c - n)
+    ends = []
+    for k, q in enumerate(quantiles):
+        below = F.floor(F.lit(q) * (n - 1))
+        for name, place in ((f"_low{k}", below), (f"_high{k}", F.least(below + 1, n - 1))):
+            ends.append(F.max(F.when((before <= place) & (place < before + c), value)).alias(name))
+    found = rows.groupBy("column_name", "n", "distinct_n", "mean").agg(F.sum(lead).alias("lead"), F.sum((c / n) ** 3).alias("cubes"), *ends)
+    part = [F.lit(q) * (n - 1) - F.floor(F.lit(q) * (n - 1)) for q in quantiles]
+    return found.select(
+        "column_name",
+        "n",
+        "distinct_n",
+        "mean",
+        F.when(n > 1, F.col("lead") * 2.0 / (n * (n - 1))).alias("gmd"),
+        F.when(n > 1, F.when(F.col("distinct_n") == 1, 0.0).otherwise((1 - F.col("cubes")) / (1 - 1 / (n * n)))).alias("info"),
+        *[(F.col(f"_low{k}") + part[k] * (F.col(f"_high{k}") - F.col(f"_low{k}"))).alias(f"q{round(q * 100):02d}") for k, q in enumerate(quantiles)],
+    )
+
+
+def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Descriptive profile, one row per (column, statistic).
 
     Every column: n (non-null), missing, distinct. Numeric columns add mean,
-    standard deviation, min, max and the 5/10/25/50/75/90/95 percentiles
-    (approximate, within `accuracy`-th of the rank, so no global sort). One
-    aggregation pass; distinct counts are exact.
+    standard deviation, minimum, maximum and the figures of `measure_spread`.
+    All of them are exact.
     """
     cols = list(columns or df.columns)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    names: list[tuple[str, str]] = []
-    for i, c in enumerate(cols):
+    numeric = [f.name for f in df.select(*cols).schema.fields if _is_numeric(f.dataType)]
+    aggs = {}
+    for c in cols:
         col = F.col(c)
-        aggs += [
-            F.count(col).cast("double").alias(f"_{i}_n"),
-            F.count_if(col.isNull()).cast("double").alias(f"_{i}_missing"),
-            F.count_distinct(col).cast("double").alias(f"_{i}_distinct"),
-        ]
-        names += [(c, "n"), (c, "missing"), (c, "distinct")]
-        if _is_numeric(types[c]):
+        aggs[c, "n"] = F.count(col)
+        aggs[c, "missing"] = F.count_if(col.isNull())
+        aggs[c, "distinct"] = F.count_distinct(col)
+        if c in numeric:
             d = col.cast("double")
-            aggs += [
-                F.avg(d).alias(f"_{i}_mean"),
-                F.stddev_samp(d).alias(f"_{i}_sd"),
-                F.min(d).alias(f"_{i}_min"),
-                F.max(d).alias(f"_{i}_max"),
-                F.percentile_approx(d, list(PROFILE_QUANTILES), accuracy).alias(f"_{i}_q"),
-            ]
-            names += [(c, "mean"), (c, "sd"), (c, "min"), (c, "max")]
-    wide = df.agg(*aggs)
-    structs = []
-    for c, stat in names:
-        i = cols.index(c)
-        structs.append(
-            F.struct(F.lit(c).alias("column_name"), F.lit(stat).alias("statistic"),
-                     F.col(f"_{i}_{stat}").cast("double").alias("value"))
-        )
-    for i, c in enumerate(cols):
-        if _is_numeric(types[c]):
-            for j, q in enumerate(PROFILE_QUANTILES):
-                structs.append(
-                    F.struct(F.lit(c).alias("column_name"), F.lit(f"p{int(round(q * 100)):02d}").alias("statistic"),
-                             F.col(f"_{i}_q")[j].cast("double").alias("value"))
-                )
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+            aggs |= {(c, "mean"): F.avg(d), (c, "sd"): F.stddev_samp(d), (c, "min"): F.min(d), (c, "max"): F.max(d)}
+    wide = df.agg(*[a.cast("double").alias(f"_{i}") for i, a in enumerate(aggs.values())])
+    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("statistic"), F.col(f"_{i}").alias("value")) for i, (c, s) in enumerate(aggs)]
+    profile = wide.select(F.inline(F.array(*cells)))
+    if not numeric:
+        return profile
+    spread = measure_spread(df, numeric)
+    own = [c for c in spread.columns if c not in ("column_name", "n", "distinct_n", "mean")]
+    return profile.union(spread.unpivot("column_name", own, "statistic", "value"))
 
 
 def value_frequencies(df: DataFrame, columns: Sequence[str], few: int = 20, ends: int = 5) -> DataFrame:

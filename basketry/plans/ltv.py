@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.kmeans1d import fit_kmeans_1d, group_index
 from basketry.operators.ordering import seeded_split
-from basketry.operators.profile import null_percent, value_frequencies
+from basketry.operators.profile import measure_spread, null_percent, value_frequencies
 from basketry.plans.households import outcome_ltv
 from basketry.plans.rfm import household_rfm_scores, household_rfm_scores_feature_period
 from basketry.plans.trends import FEATURE_END_WEEK, OUTCOME_AFTER_WEEK
@@ -237,14 +237,25 @@ def run_segment_ltv_transition(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_ltv_transition(ltv_dataset(Tables(spark, base_dir).basket_lines))
 
 
+def _scored_tables(lines: DataFrame) -> dict[str, tuple[DataFrame, tuple[str, ...], tuple[str, ...]]]:
+    """{name: (table, its measures, its text columns)} of the household tables that scoring makes."""
+    scores = ("rec", "freq", "sls", *SCORES, "overall_score")
+    return {
+        "household_rfm_scores": (household_rfm_scores(lines), scores, ("segment",)),
+        "household_rfm_scores_feature_period": (household_rfm_scores_feature_period(lines), scores, ("segment",)),
+        "ltv_tiers": (ltv_tiers(lines), ("ltv",), ("ltv_seg",)),
+    }
+
+
 def run_rfm_value_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value frequencies of the household RFM tables and of the LTV tiers, named by `source`."""
-    lines = Tables(spark, base_dir).basket_lines
-    scores = ("rec", "freq", "sls", *SCORES, "overall_score", "segment")
-    sources = {
-        "household_rfm_scores": (household_rfm_scores(lines), scores),
-        "household_rfm_scores_feature_period": (household_rfm_scores_feature_period(lines), scores),
-        "ltv_tiers": (ltv_tiers(lines), ("ltv", "ltv_seg")),
-    }
-    parts = [value_frequencies(df, columns).select(F.lit(name).alias("source"), "*") for name, (df, columns) in sources.items()]
+    tables = _scored_tables(Tables(spark, base_dir).basket_lines)
+    parts = [value_frequencies(df, numbers + texts).select(F.lit(name).alias("source"), "*") for name, (df, numbers, texts) in tables.items()]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def run_rfm_measure_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quantiles, Gini mean difference and information of the same tables' measures, named by `source`."""
+    tables = _scored_tables(Tables(spark, base_dir).basket_lines)
+    parts = [measure_spread(df, numbers).select(F.lit(name).alias("source"), "*") for name, (df, numbers, _) in tables.items()]
     return parts[0].union(parts[1]).union(parts[2])

@@ -6,7 +6,7 @@ three feature-period scores:
 
 * a proportional-odds model (`basketry.ml.ordinal`);
 * a random forest classifier, 500 unpruned trees trying one feature per
-  split on bootstrap samples (MLlib);
+  split on bootstrap samples (`basketry.ml.forest`);
 * two rounds of squared-error gradient-boosted regression trees on the tier
   coded 1-3, learning rate 0.3, depth 6 (MLlib), rounded back to a tier.
 
@@ -19,16 +19,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.ml.evaluation import binary_metrics, multiclass_report
+from basketry.ml.forest import forest_answers
 from basketry.ml.linear import fit_ols
 from basketry.ml.ordinal import OrdinalFit, fit_ordinal
-from basketry.operators.ordering import seeded_uniform
 from basketry.plans.households import lines_in_weeks
 from basketry.plans.ltv import SCORES, TIERS, ltv_dataset, ltv_train_test_split
 from basketry.plans.rfm import household_rfm_scores
@@ -36,9 +35,6 @@ from basketry.session import materialize, output_dir
 from basketry.sources.readers import Tables, write_csv
 
 FOREST_TREES = 500
-FOREST_MAX_DEPTH = 30  # the deepest MLlib allows; unpruned in practice for 1-4 scores
-#: The forest is fitted on about this many training households at most, drawn by a seeded hash.
-FOREST_FIT_ROWS = 200_000
 BOOST_ROUNDS = 2
 BOOST_RATE = 0.3
 BOOST_DEPTH = 6
@@ -98,35 +94,12 @@ def _assembled(rows: DataFrame) -> DataFrame:
     ).withColumn("label", (_tier_code(F.col("ltv_seg")) - 1).cast("double"))
 
 
-def forest_predictions(
-    rows: DataFrame,
-    num_trees: int = FOREST_TREES,
-    max_depth: int = FOREST_MAX_DEPTH,
-    seed: int = SEED,
-    fit_rows: int = FOREST_FIT_ROWS,
-) -> DataFrame:
-    """Every household's tier by a forest fitted on about `fit_rows` training households at most.
-
-    The trees are asked once for each combination of scores (at most 64).
-    """
-    data = _assembled(rows)
-    train = data.filter(F.col("split") == "train")
-    share = fit_rows / max(train.count(), 1)
-    model = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="1",
-        bootstrap=True,
-        subsamplingRate=1.0,
-        minInstancesPerNode=1,
-        seed=seed,
-    ).fit(train.filter(seeded_uniform(seed, F.lit("forest"), "household_key") < share))
-    answers = model.transform(data.dropDuplicates(list(SCORES))).select(
-        *SCORES, _tier_name(F.col("prediction") + 1).alias("predicted")
-    )
-    return data.join(F.broadcast(answers), list(SCORES)).select("household_key", "split", "ltv_seg", "predicted")
+def forest_predictions(rows: DataFrame, num_trees: int = FOREST_TREES, seed: int = SEED) -> DataFrame:
+    """Every household's tier by a forest fitted on all training households."""
+    train = rows.filter(F.col("split") == "train")
+    answers = forest_answers(train, rows, SCORES, "ltv_seg", TIERS, num_trees, seed)
+    # At most one row for each combination of scores.
+    return rows.join(F.broadcast(answers), list(SCORES)).select("household_key", "split", "ltv_seg", "predicted")
 
 
 def boosted_predictions(

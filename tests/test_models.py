@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.ml.accuracy import accuracy_tests, chi_squared_tail, exact_interval, mcnemar
 from basketry.ml.evaluation import binary_metrics
+from basketry.ml.forest import grow_tree
 from basketry.ml.linear import INTERCEPT, fit_logistic, fit_ols
-from basketry.operators.profile import value_frequencies
+from basketry.operators.profile import describe, measure_spread, value_frequencies
 from basketry.plans import assortment, campaigns, ltv_models, trends
 from basketry.plans.ltv_models import boosted_predictions
 from helpers import assert_same
@@ -74,6 +76,44 @@ def test_forest_learns_tiers_that_follow_a_score(spark):
     assert len(got) == 320 and (got["ltv_seg"] == got["predicted"]).mean() > 0.95
 
 
+def test_a_tree_repeats_what_it_was_given():
+    """Made-up counts: one class for each combination, and two that were not drawn."""
+    x = np.array([(a, b) for a in range(4) for b in range(4)], float)
+    counts = np.zeros((16, 3), int)
+    right = (x[:, 0] + x[:, 1]) % 3
+    counts[np.arange(16), right.astype(int)] = 5
+    counts[[3, 9]] = 0
+    for seed in range(5):
+        got = grow_tree(x, counts, np.random.default_rng(seed))
+        assert (got == right)[counts.any(1)].all() and got.max() < 3
+
+
+def test_spread_against_all_pairs_and_a_full_sort(spark):
+    rng = np.random.default_rng(9)
+    columns = {"a": rng.normal(size=101).round(1), "b": np.arange(101) * 0.01, "c": np.full(101, 3.0), "one": np.array([7.0] + [np.nan] * 100)}
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, "a double, b double, c double, one double")
+    got = {r["column_name"]: r.asDict() for r in measure_spread(df, list(columns)).collect()}
+    for name, x in columns.items():
+        x = x[~np.isnan(x)]
+        n, r = len(x), got[name]
+        assert (r["n"], r["distinct_n"]) == (n, len(set(x))) and r["mean"] == pytest.approx(x.mean())
+        for q in (5, 10, 25, 50, 75, 90, 95):
+            assert r[f"q{q:02d}"] == pytest.approx(np.quantile(x, q / 100))
+        if n == 1:
+            assert r["gmd"] is None and r["info"] is None
+            continue
+        assert r["gmd"] == pytest.approx(np.abs(x[:, None] - x).sum() / (n * (n - 1)))
+        share = np.unique(x, return_counts=True)[1] / n
+        assert r["info"] == pytest.approx((1 - (share**3).sum()) / (1 - 1 / n**2) if len(share) > 1 else 0)
+    assert got["b"]["info"] == pytest.approx(1)
+    small = measure_spread(spark.createDataFrame([(1,), (2,), (2,), (5,)], "v int"), ["v"]).first()
+    assert (small["gmd"], small["info"], small["q25"], small["q50"]) == (2, pytest.approx(0.9), 1.75, 2)
+    profile = {(r["column_name"], r["statistic"]): r["value"] for r in describe(df.withColumn("t", F.lit("x"))).collect()}
+    assert profile["one", "missing"] == 100 and profile["t", "distinct"] == 1 and profile["a", "gmd"] == got["a"]["gmd"]
+    assert measure_spread(df.limit(0), ["a"]).count() == 0
+
+
 def test_logistic_and_least_squares_against_direct_solutions(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 2))
