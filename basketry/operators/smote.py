@@ -12,10 +12,12 @@ Nearest neighbours are exact but never compare all pairs. Rows with equal
 features are one point, of which only the k + 1 smallest keys can be
 anyone's neighbours, so a point that very many rows share costs no more than
 another. Points are cut into cells of about `cell_size` rows, always across
-the feature with the widest spread (a k-d tree, built from a sample that
-decides nothing but speed). Pass 1 finds each point's nearest inside its own
-cell; the distance of the last one bounds the search, so pass 2 sends the
-point only to the cells whose box of rows lies within that distance.
+the feature with the widest spread (a k-d tree). The cuts are placed by a
+sample; cells that turn out too large are sampled and cut again, level by
+level, so they keep their size however many rows there are. Pass 1 finds each
+point's nearest inside its own cell; the distance of the last one bounds the
+search, so pass 2 sends the point only to the cells whose box of rows lies
+within that distance, which it finds by descending the tree.
 
 All draws come from seeded hashes of keys, so the result does not depend
 on partitioning.
@@ -25,6 +27,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -39,18 +43,31 @@ CELL_SIZE = 2048
 SAMPLE_ROWS = 100_000
 #: Distances held in memory at a time.
 _DISTANCES = 2_000_000
+#: Points that search the tree together.
+_SEARCHED = 10_000
+#: Sampled rows that a cell holds at least, so that its size is known well enough.
+SAMPLED_IN_CELL = 16
 
 _FOUND = "qkey long, nkey long, dist double"
 
 
 class Cells:
-    """A k-d tree over sampled points; every point of space falls in one of its cells."""
+    """A k-d tree that grows; every point of space falls in one of its cells.
+
+    Holds a few numbers for each cell, not for each row.
+    """
 
     def __init__(self, sample: np.ndarray, most: int) -> None:
         """`most`: sampled points a cell may hold before it is cut again."""
-        self._axis, self._cut, self._next, self.count = [], [], [], 0
-        self._build(sample, most)
-        self._arrays = np.array(self._axis), np.array(self._cut), np.array(self._next).reshape(-1, 2)
+        self._axis: list[int] = []
+        self._cut: list[float] = []
+        self._next: list[tuple[int, int]] = []
+        self.count = 0
+        self._root = self._build(sample, most)
+        self._freeze()
+
+    def _freeze(self) -> None:
+        self._arrays = np.array(self._axis, np.int64), np.array(self._cut, float), np.array(self._next, np.int64).reshape(-1, 2)
 
     def _build(self, x: np.ndarray, most: int) -> int:
         """Number of the new node, or -1 - number of the new cell."""
@@ -70,23 +87,50 @@ class Cells:
         self._next[node] = (self._build(x[left], most), self._build(x[~left], most))
         return node
 
+    def refine(self, samples: dict[int, np.ndarray], most: dict[int, int]) -> None:
+        """Cut these cells again by samples of their rows; their numbers are no longer used."""
+        new = {-1 - cell: self._build(x, most[cell]) for cell, x in samples.items()}
+        self._root = new.get(self._root, self._root)
+        self._next = [(new.get(a, a), new.get(b, b)) for a, b in self._next]
+        self._freeze()
+
     def of(self, x: np.ndarray) -> np.ndarray:
         """The cell of each row of `x`."""
         axis, cut, following = self._arrays
-        at = np.zeros(len(x), np.int64) if len(axis) else np.full(len(x), -1)
+        at = np.full(len(x), self._root)
         while len(inner := np.flatnonzero(at >= 0)):
             node = at[inner]
             at[inner] = following[node, (x[inner, axis[node]] > cut[node]).astype(int)]
         return -1 - at
 
-
-def boxes_within(x: np.ndarray, radius: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, box) wherever box low..high has a point within `radius` of that row of `x`."""
-    apart = np.zeros((len(x), len(low)))
-    for k in range(x.shape[1]):
-        gap = np.maximum(low[:, k] - x[:, k, None], x[:, k, None] - high[:, k])
-        apart += np.maximum(gap, 0.0) ** 2
-    return np.nonzero(np.sqrt(apart) <= radius[:, None] * (1 + 1e-9))
+    def enclose(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Learn the box low..high of the rows in each of `cells`; other cells are empty."""
+        nodes, width = len(self._axis), low.shape[1]
+        self._low, self._high = np.full((nodes + self.count, width), np.inf), np.full((nodes + self.count, width), -np.inf)
+        self._low[nodes + cells], self._high[nodes + cells] = low, high
+        # A node's box holds those of the two below it, the deepest nodes first.
+        order, seen = [self._root] if self._root >= 0 else [], 0
+        while seen < len(order):
+            order += [n for n in self._next[order[seen]] if n >= 0]
+            seen += 1
+        for node in reversed(order):
+            below = [n if n >= 0 else nodes - 1 - n for n in self._next[node]]
+            self._low[node], self._high[node] = self._low[below].min(0), self._high[below].max(0)
+
+    def within(self, x: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, cell) wherever the cell's box has a point within `radius` of that row of `x`."""
+        following, nodes = self._arrays[2], len(self._axis)
+        row, at, found = np.arange(len(x)), np.full(len(x), self._root), []
+        while len(row):
+            box = np.where(at >= 0, at, nodes - 1 - at)
+            gap = np.maximum(np.maximum(self._low[box] - x[row], x[row] - self._high[box]), 0.0)
+            near = np.sqrt((gap**2).sum(1)) <= radius[row] * (1 + 1e-9)
+            near &= np.isfinite(self._low[box, 0])
+            row, at = row[near], at[near]
+            found.append((row[at < 0], -1 - at[at < 0]))
+            row, at = row[at >= 0], at[at >= 0]
+            row, at = np.repeat(row, 2), following[at].ravel()
+        return tuple(np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
 def nearest_of(qx: np.ndarray, mx: np.ndarray, mkeys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,6 +156,26 @@ def nearest_of(qx: np.ndarray, mx: np.ndarray, mkeys: np.ndarray, n: int) -> tup
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def _cut_large_cells(cells: Cells, located: DataFrame, features: Sequence[str], cell_size: int) -> bool:
+    """Cut cells of over twice `cell_size` distinct points again; whether any was cut.
+
+    At most about SAMPLE_ROWS rows reach the driver, the same share of each cell.
+    """
+    spread = [F.max(f) > F.min(f) for f in features]
+    sizes = located.filter("_copy = 1").groupBy("_cell").agg(F.count("*").alias("n"), reduce(or_, spread).alias("wide"))
+    large = {r["_cell"]: r["n"] for r in sizes.filter(F.col("wide") & (F.col("n") > 2 * cell_size)).collect()}
+    if not large:
+        return False
+    share = min(1.0, SAMPLE_ROWS / sum(large.values()))
+    rows = located.filter((F.col("_copy") == 1) & F.col("_cell").isin(list(large)))
+    sample = rows.select("_cell", *features).sample(share, seed=cells.count).toPandas()
+    most = max(SAMPLED_IN_CELL, math.ceil(cell_size * share))
+    samples = {cell: part[list(features)].to_numpy() for cell, part in sample.groupby("_cell") if len(part) > 1}
+    # A cell with few sampled rows is still halved, so every round shrinks it.
+    cells.refine(samples, {cell: min(most, len(x) - 1) for cell, x in samples.items()})
+    return bool(samples)
+
+
 def nearest_neighbours(
     points: DataFrame, key: str, scaled: Sequence[str], k: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
@@ -122,17 +186,21 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy(*features).orderBy("_key"))
     members = rows.withColumn("_copy", copy).filter(F.col("_copy") <= k + 1)
 
-    m = rows.count()
-    share = min(1.0, SAMPLE_ROWS / max(m, 1))
+    kinds = ", ".join(f"{f} double" for f in features)
+    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
     sample = rows.select(*features).sample(share, seed=1).toPandas().to_numpy()
-    cells = Cells(sample, max(16, math.ceil(cell_size * share)))
+    cells = Cells(sample, max(SAMPLED_IN_CELL, math.ceil(cell_size * share)))
+    members = materialize(members)
+    while True:
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(_cell=cells.of(batch[features].to_numpy()))
+        def placed(batches: Iterator[pd.DataFrame], cells: Cells = cells) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(_cell=cells.of(batch[features].to_numpy()))
 
-    kinds = ", ".join(f"{f} double" for f in features)
-    members = materialize(members.mapInPandas(placed, f"_key long, {kinds}, _copy int, _cell long"))
+        located = materialize(members.mapInPandas(placed, f"_key long, {kinds}, _copy int, _cell long"))
+        if not _cut_large_cells(cells, located, features, cell_size):
+            break
+    members = located
 
     def near(queries: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
         row, nkey, dist = nearest_of(queries[features].to_numpy(), among[features].to_numpy(), among["_key"].to_numpy(), k + 1)
@@ -142,17 +210,15 @@ def nearest_neighbours(
     found = first
     boxes = members.groupBy("_cell").agg(*[F.min(f).alias(f"lo{f}") for f in features], *[F.max(f).alias(f"hi{f}") for f in features]).toPandas()
     if len(boxes) > 1:
-        numbers = boxes["_cell"].to_numpy()
-        low, high = (boxes[[f"{end}{f}" for f in features]].to_numpy() for end in ("lo", "hi"))
+        cells.enclose(boxes["_cell"].to_numpy(), *(boxes[[f"{end}{f}" for f in features]].to_numpy() for end in ("lo", "hi")))
 
         def reached(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            step = max(1, _DISTANCES // len(numbers))
             for batch in batches:
-                for start in range(0, len(batch), step):
-                    part = batch.iloc[start : start + step]
-                    row, box = boxes_within(part[features].to_numpy(), part["_r"].to_numpy(), low, high)
-                    other = numbers[box] != part["_cell"].to_numpy()[row]
-                    yield part.iloc[row[other]][["_key", *features]].assign(_cell=numbers[box[other]])
+                for start in range(0, len(batch), _SEARCHED):
+                    part = batch.iloc[start : start + _SEARCHED]
+                    row, cell = cells.within(part[features].to_numpy(), part["_r"].to_numpy())
+                    other = cell != part["_cell"].to_numpy()[row]
+                    yield part.iloc[row[other]][["_key", *features]].assign(_cell=cell[other])
 
         # A point with too few neighbours in its cell looks everywhere.
         radius = F.when(F.count("*") > k, F.max("dist")).otherwise(math.inf).alias("_r")

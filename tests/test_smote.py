@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from basketry.operators.smote import Cells, boxes_within, nearest_neighbours, nearest_of, smote
+from basketry.operators import smote as search
+from basketry.operators.smote import Cells, nearest_neighbours, nearest_of, smote
 
 
 def _brute_force(keys, pts, k):
@@ -39,22 +40,49 @@ def test_neighbours_exact_with_a_crowded_value(spark):
         assert np.allclose([p[1] for p in by_key[key]], [p[1] for p in pairs])
 
 
-def _comparisons(n):
-    """Rows compared in the search among n random points of four features, in cells of about 64."""
+def _comparisons(n, sampled=None):
+    """Rows compared for each of n random points of four features, in cells of about 64 cut by a sample."""
     x = np.random.default_rng(2).uniform(0, 1, (n, 4))
-    cell = Cells(x, 64).of(x)
-    numbers, sizes = np.unique(cell, return_counts=True)
-    low = np.array([x[cell == c].min(0) for c in numbers])
-    high = np.array([x[cell == c].max(0) for c in numbers])
+    sampled = sampled or n
+    cells = Cells(x[:sampled], max(16, 64 * sampled // n))
+    while True:
+        cell = cells.of(x)
+        numbers, sizes = np.unique(cell, return_counts=True)
+        if not (sizes > 128).any():
+            break
+        large = {c: x[cell == c][:sampled] for c in numbers[sizes > 128]}
+        cells.refine(large, dict.fromkeys(large, 64))
+    members = [np.flatnonzero(cell == c) for c in numbers]
+    cells.enclose(numbers, np.array([x[m].min(0) for m in members]), np.array([x[m].max(0) for m in members]))
     radius = np.zeros(n)
-    for c in numbers:
-        row, _, dist = nearest_of(x[cell == c], x[cell == c], np.flatnonzero(cell == c), 6)
-        np.maximum.at(radius, np.flatnonzero(cell == c)[row], dist)
-    return sizes[boxes_within(x, radius, low, high)[1]].sum()
+    for m in members:
+        row, _, dist = nearest_of(x[m], x[m], m, 6)
+        np.maximum.at(radius, m[row], dist)
+    row, found = cells.within(x, radius)
+    # The search descends the tree, and finds the cells that a look at every box finds.
+    for k in range(0, n, n // 50):
+        gap = [np.maximum(np.maximum(x[m].min(0) - x[k], x[k] - x[m].max(0)), 0) for m in members]
+        assert set(found[row == k]) == set(numbers[np.sqrt((np.array(gap) ** 2).sum(1)) <= radius[k] * (1 + 1e-9)])
+    return sizes[np.searchsorted(numbers, found)].sum() / n
 
 
 def test_comparisons_grow_far_slower_than_the_square():
-    assert _comparisons(16_000) < 16 * _comparisons(2_000)  # the square would be 64
+    assert _comparisons(16_000) < 2 * _comparisons(2_000)  # the square would be 8
+
+
+def test_comparisons_stay_flat_beyond_the_sample():
+    few, many = _comparisons(16_000, sampled=500), _comparisons(64_000, sampled=500)
+    assert many < 1.3 * few < 1.3 * 16_000 / 20
+
+
+def test_neighbours_are_exact_when_cells_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(search, "SAMPLE_ROWS", 60)
+    points = np.random.default_rng(6).uniform(0, 1, (700, 2)).round(3)
+    df = spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in enumerate(points)], "hh long, a double, b double")
+    got: dict[int, list] = {}
+    for r in sorted(nearest_neighbours(df, "hh", ["a", "b"], k=4, cell_size=20).collect(), key=lambda r: (r["hh"], r["nn_rank"])):
+        got.setdefault(r["hh"], []).append(r["nn_key"])
+    assert got == {key: [n for n, _ in near] for key, near in _brute_force(np.arange(700), points, 4).items()}
 
 
 def test_smote_sizes_and_ranges(spark):
