@@ -84,8 +84,10 @@ def seeded_uniform(seed: int, *cols: Column | str) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def with_count_before(df: DataFrame, group: str, value: str, n: str, name: str = "before") -> DataFrame:
-    """Append the sum of `n` over the rows of the same group with smaller values. Values are unique within a group.
+def with_sums_before(df: DataFrame, group: str, value: str, sums: dict[str, str]) -> DataFrame:
+    """Append the sum of each column over the rows of the same group with smaller values; `sums` maps columns to new names.
+
+    Values are unique within a group.
 
     No task holds a group: rows are range-partitioned by group and value,
     summed within each partition, and shifted by the partitions before.
@@ -94,13 +96,12 @@ def with_count_before(df: DataFrame, group: str, value: str, n: str, name: str =
     rows = materialize(ordered.withColumn("_at", F.monotonically_increasing_id())).withColumn("_pid", F.shiftright("_at", _POS_BITS))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each group and partition that meet: at most groups + partitions.
-    sums = rows.groupBy(group, "_pid").agg(F.sum(n).alias("_n")).select(group, "_pid", F.sum("_n").over(earlier).alias("_off"))
+    parts = rows.groupBy(group, "_pid").agg(*[F.sum(c).alias(c) for c in sums])
+    parts = parts.select(group, "_pid", *[F.sum(c).over(earlier).alias(f"_off_{c}") for c in sums])
     within = Window.partitionBy(group, "_pid").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_within", F.coalesce(F.sum(n).over(within), F.lit(0)))
-        .join(F.broadcast(sums), [group, "_pid"])
-        .select(*df.columns, (F.col("_within") + F.coalesce("_off", F.lit(0))).alias(name))
-    )
+    totals = {f"_in_{c}": F.sum(c).over(within) for c in sums}
+    both = {name: F.coalesce(f"_in_{c}", F.lit(0)) + F.coalesce(f"_off_{c}", F.lit(0)) for c, name in sums.items()}
+    return rows.withColumns(totals).join(F.broadcast(parts), [group, "_pid"]).select(*df.columns, *[v.alias(name) for name, v in both.items()])
 
 
 def seeded_split(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.ordering import with_count_before
+from basketry.operators.ordering import with_sums_before
 from basketry.session import materialize
 
 PROFILE_QUANTILES = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
@@ -77,7 +77,7 @@ def measure_spread(df: DataFrame, columns: Sequence[str], quantiles: Sequence[fl
     """
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
     stacked = df.select(F.inline(F.array(*cells))).filter("value IS NOT NULL")
-    counted = with_count_before(stacked.groupBy("column_name", "value").agg(F.count("*").alias("c")), "column_name", "value", "c")
+    counted = with_sums_before(stacked.groupBy("column_name", "value").agg(F.count("*").alias("c")), "column_name", "value", {"c": "before"})
     totals = counted.groupBy("column_name").agg(
         F.sum("c").alias("n"), F.count("*").alias("distinct_n"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean")
     )
@@ -104,6 +104,34 @@ def measure_spread(df: DataFrame, columns: Sequence[str], quantiles: Sequence[fl
     )
 
 
+def distribution_distance(then: DataFrame, now: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: how far its distributions in two tables lie apart, from 0 (the same) to 1 (no overlap).
+
+    The greatest difference between the shares of rows with at most some
+    value (the Kolmogorov-Smirnov distance); null if a table has no rows.
+    Returns (feature, n_then, n_now, mean_then, mean_now, distance), a row for
+    every column. Nulls are left out.
+    """
+    sides = {"then": then, "now": now}
+    parts = []
+    for side, df in sides.items():
+        cells = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]
+        marks = [F.lit(int(side == s)).cast("long").alias(s) for s in sides]
+        parts.append(df.select(F.inline(F.array(*cells))).filter("value IS NOT NULL").select("*", *marks))
+    counted = parts[0].union(parts[1]).groupBy("feature", "value").agg(*[F.sum(s).alias(s) for s in sides])
+    rows = with_sums_before(counted, "feature", "value", {s: f"before_{s}" for s in sides})
+    totals = rows.groupBy("feature").agg(
+        *[F.sum(s).alias(f"n_{s}") for s in sides], *[F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)).alias(f"mean_{s}") for s in sides]
+    )
+    share = {s: F.try_divide((F.col(f"before_{s}") + F.col(s)).cast("double"), F.col(f"n_{s}")) for s in sides}
+    # One row a column.
+    apart = rows.join(F.broadcast(totals), "feature").groupBy("feature", *totals.columns[1:]).agg(F.max(F.abs(share["then"] - share["now"])).alias("distance"))
+    every = then.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    found = every.join(F.broadcast(apart), "feature", "left")
+    counts = [F.coalesce(f"n_{s}", F.lit(0)).cast("bigint").alias(f"n_{s}") for s in sides]
+    return found.select("feature", *counts, "mean_then", "mean_now", "distance")
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Descriptive profile, one row per (column, statistic).
 

@@ -2,6 +2,8 @@
 
 * `commodity_affinity`: kinds of product found in one basket more often than
   chance, for choosing the products of a shared coupon;
+* `department_growth`: where trade grew or shrank from the feature to the outcome period;
+* `price_response`: how weekly sales of a product follow its price;
 * `promotion_lift`: revenue of promoted product-store-weeks against the same
   product and store in its other weeks, by kind of promotion and department.
 """
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue, zero_money
 from basketry.operators.joins import broadcast_if_small
+from basketry.plans.trends import FEATURE_END_WEEK, OUTCOME_AFTER_WEEK
 from basketry.session import materialize
 from basketry.sources.readers import Tables
 
@@ -138,6 +141,82 @@ FROM b GROUP BY 1, 2
 """
 
 
+def department_growth(
+    lines: DataFrame, products: DataFrame, feature_end: int = FEATURE_END_WEEK, outcome_after: int = OUTCOME_AFTER_WEEK
+) -> DataFrame:
+    """Revenue and buying households before and after, by department and commodity, by department, and in total.
+
+    Rows of a department have a null commodity_desc, the total has two nulls.
+    Lines of unknown products and of the weeks between the periods are left
+    out. Each household is one row per place before households are counted,
+    so no distinct count has to hold them.
+    """
+    places = products.select("product_id", F.upper(F.trim("department")).alias("department"), "commodity_desc")
+    before, after = F.col("week_no") <= feature_end, F.col("week_no") > outcome_after
+    key = ["department", "commodity_desc"]
+    sums = [money_sum(F.when(period, revenue())).alias(f"rev_{name}") for name, period in (("before", before), ("after", after))]
+    bought = [F.max(period).alias(f"in_{name}") for name, period in (("before", before), ("after", after))]
+    each = lines.filter(before | after).join(broadcast_if_small(places), "product_id").groupBy(*key, "household_key").agg(*sums, *bought)
+    levels = each.groupingSets([[*key, "household_key"], ["department", "household_key"], ["household_key"]], *key, "household_key")
+    by_household = levels.agg(
+        F.grouping_id().alias("level"),
+        *[money_sum(F.col(c)).alias(c) for c in ("rev_before", "rev_after")],
+        *[F.max(c).alias(c) for c in ("in_before", "in_after")],
+    )
+    found = by_household.groupBy("level", *key).agg(
+        *[F.coalesce(money_sum(F.col(c)), zero_money()).alias(c) for c in ("rev_before", "rev_after")],
+        *[F.count_if(f"in_{p}").alias(f"households_{p}") for p in ("before", "after")],
+    )
+    growth = F.when(F.col("rev_before") > 0, F.col("rev_after").cast("double") / F.col("rev_before").cast("double"))
+    return found.withColumn("growth", growth).drop("level")
+
+
+DEPARTMENT_GROWTH_SQL = """
+SELECT upper(trim(department)) AS department, commodity_desc,
+       CAST(COALESCE(SUM(r) FILTER (WHERE week_no <= 50), 0) AS DECIMAL(38,2)) AS rev_before,
+       CAST(COALESCE(SUM(r) FILTER (WHERE week_no > 51), 0) AS DECIMAL(38,2)) AS rev_after,
+       COUNT(DISTINCT household_key) FILTER (WHERE week_no <= 50) AS households_before,
+       COUNT(DISTINCT household_key) FILTER (WHERE week_no > 51) AS households_after,
+       CASE WHEN SUM(r) FILTER (WHERE week_no <= 50) > 0
+            THEN CAST(COALESCE(SUM(r) FILTER (WHERE week_no > 51), 0) AS DOUBLE) / CAST(SUM(r) FILTER (WHERE week_no <= 50) AS DOUBLE) END AS growth
+FROM (SELECT *, sales_value - (COALESCE(retail_disc, 0) + coupon_match_disc) AS r FROM basket_lines WHERE week_no <> 51)
+JOIN products USING (product_id)
+GROUP BY ROLLUP (1, 2) HAVING COUNT(*) > 0
+"""
+
+
+def price_response(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: elasticity of its weekly units to its weekly price, the slope between their logarithms.
+
+    A week counts if both units and money paid are above 0. elasticity is
+    null if the price never changes, r2 if price or units never do.
+    """
+    weekly = lines.groupBy("product_id", "week_no").agg(F.sum("quantity").alias("units"), F.sum("sales_value").alias("paid"))
+    # Equal prices must compare as equal, so they are divided as decimals.
+    price = F.col("paid").cast("decimal(20,2)") / F.col("units").cast("decimal(12,0)")
+    weekly = weekly.filter((F.col("units") > 0) & (F.col("paid") > 0)).withColumn("price", price)
+    y, x = F.log(F.col("units").cast("double")), F.log(F.col("price").cast("double"))
+    varies = {c: F.min(c) < F.max(c) for c in ("price", "units")}
+    known = broadcast_if_small(products.select("product_id"))
+    return weekly.join(known, "product_id", "left_semi").groupBy("product_id").agg(
+        F.count("*").alias("weeks"),
+        (F.sum("paid").cast("double") / F.sum("units")).alias("mean_price"),
+        F.when(varies["price"], F.regr_slope(y, x)).alias("elasticity"),
+        F.when(varies["price"] & varies["units"], F.regr_r2(y, x)).alias("r2"),
+    )
+
+
+PRICE_RESPONSE_SQL = """
+WITH w AS (SELECT product_id, week_no, SUM(quantity) AS u, SUM(sales_value) AS p FROM basket_lines GROUP BY 1, 2),
+l AS (SELECT product_id, u, p, ln(CAST(u AS DOUBLE)) AS y, ln(CAST(p AS DOUBLE) / u) AS x FROM w
+      WHERE u > 0 AND p > 0 AND product_id IN (SELECT product_id FROM products))
+SELECT product_id, COUNT(*) AS weeks, CAST(SUM(p) AS DOUBLE) / SUM(u) AS mean_price,
+       CASE WHEN MAX(x) - MIN(x) > 1e-12 THEN regr_slope(y, x) END AS elasticity,
+       CASE WHEN MAX(x) - MIN(x) > 1e-12 AND MAX(u) > MIN(u) THEN corr(y, x) ** 2 END AS r2
+FROM l GROUP BY 1
+"""
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -149,3 +228,13 @@ def run_commodity_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_promotion_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return promotion_lift(t.basket_lines, t.products, t.promotions)
+
+
+def run_department_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return department_growth(t.basket_lines, t.products)
+
+
+def run_price_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return price_response(t.basket_lines, t.products)

@@ -10,13 +10,14 @@ redemption rate: they rank households, they do not estimate the rate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.ml.accuracy import accuracy_tests
 from basketry.ml.evaluation import binary_report, confusion_cells
 from basketry.ml.linear import LogisticFit, fit_logistic, logistic_probability
 from basketry.operators.ordering import with_row_id
+from basketry.operators.profile import distribution_distance
 from basketry.operators.smote import smote
 from basketry.plans.campaigns import PERF_CAMPAIGNS
 from basketry.plans.ltv import TIERS
@@ -107,6 +108,45 @@ def redemption_confusion_report(scored_test: DataFrame) -> DataFrame:
     return binary_report(scored_test.sparkSession, scored_test, "redeem", "predicted")
 
 
+def redemption_gain_table(scored_test: DataFrame, parts: int = 10) -> DataFrame:
+    """How many redeemers are reached by mailing the most promising tenth, fifth and so on of the scored households.
+
+    reached is the share of all redeemers in this and earlier tenths, lift
+    that share against the share of households mailed.
+    """
+    ranked = with_row_id(scored_test.withColumn("_order", -F.col("prob")), ["_order", "household_key"], name="_rank")
+    total = scored_test.count()
+    tenth = F.expr(f"int((_rank * {parts} + {total} - 1) div {max(total, 1)})")
+    table = ranked.groupBy(tenth.alias("tenth")).agg(
+        F.count("*").alias("households"), F.sum("redeem").cast("bigint").alias("redeemers"), F.min("prob").alias("min_prob")
+    )
+    # One row a tenth.
+    so_far = Window.orderBy("tenth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everyone = Window.partitionBy()
+    reached = F.try_divide(F.sum("redeemers").over(so_far).cast("double"), F.sum("redeemers").over(everyone))
+    mailed = F.sum("households").over(so_far) / F.sum("households").over(everyone)
+    return table.select("*", reached.alias("reached"), (reached / mailed).alias("lift"))
+
+
+def latest_behaviour(tables: Tables) -> DataFrame:
+    """The cohort's features during the performance campaigns, as the model's during the observation campaigns."""
+    return propensity_dataset(
+        tables.basket_lines,
+        tables.campaign_targets,
+        tables.products,
+        tables.promotions,
+        tables.redemptions,
+        windows=LATEST_WINDOWS,
+        past=PERF_CAMPAIGNS,
+    )
+
+
+def propensity_feature_drift(tables: Tables) -> DataFrame:
+    """How far each feature of the latest campaigns lies from those that the redemption model learned from."""
+    then = propensity_dataset(tables.basket_lines, tables.campaign_targets, tables.products, tables.promotions, tables.redemptions)
+    return distribution_distance(then, latest_behaviour(tables), FEATURES)
+
+
 def next_campaign_propensity(tables: Tables, out_dir: str) -> DataFrame:
     """The campaign cohort ranked by its chance of redeeming in the next campaign.
 
@@ -118,15 +158,7 @@ def next_campaign_propensity(tables: Tables, out_dir: str) -> DataFrame:
     spark = tables.spark
     fit = fit_redemption_model(materialize(smote_balanced_training(model_rows(tables))))
     coefficient_table(fit, spark).write.parquet(f"{out_dir}/coefficients")
-    latest = propensity_dataset(
-        tables.basket_lines,
-        tables.campaign_targets,
-        tables.products,
-        tables.promotions,
-        tables.redemptions,
-        windows=LATEST_WINDOWS,
-        past=PERF_CAMPAIGNS,
-    )
+    latest = latest_behaviour(tables)
     scored = latest.select("household_key", *FEATURES, logistic_probability(fit.coefficients).alias("prob"))
     ranked = with_row_id(scored.withColumn("_order", -F.col("prob")), ["_order", "household_key"], name="rank")
     ranked.select("household_key", *FEATURES, "prob", F.col("rank").cast("bigint").alias("rank")).write.parquet(f"{out_dir}/ranked")
@@ -178,3 +210,11 @@ def run_next_campaign_propensity(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_model_accuracy_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_accuracy_tests(run_ltv_tier_prediction(spark, base_dir), run_redemption_propensity(spark, base_dir))
+
+
+def run_redemption_gain_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return redemption_gain_table(run_redemption_propensity(spark, base_dir))
+
+
+def run_propensity_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return propensity_feature_drift(Tables(spark, base_dir))

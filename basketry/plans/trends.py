@@ -10,7 +10,7 @@ named after the tables; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue
@@ -19,6 +19,8 @@ from basketry.sources.readers import Tables
 
 FEATURE_END_WEEK = 50
 OUTCOME_AFTER_WEEK = 51
+#: Weeks whose level of trade is typical.
+TRUSTED_WEEKS = (16, 100)
 
 
 def weekly_kpis(lines: DataFrame) -> DataFrame:
@@ -125,6 +127,38 @@ LEFT JOIN a ON a.first_week = s.first_week AND a.week_no = s.first_week + w.n
 """
 
 
+def weekly_trend_check(kpis: DataFrame, trusted: tuple[int, int] = TRUSTED_WEEKS) -> DataFrame:
+    """Per week with lines: how many weeks are missing before it, and which of its figures stand out.
+
+    A figure stands out if it lies more than one and a half quartile ranges
+    outside the quartiles of the `trusted` weeks. `kpis` has a row a week, so
+    the windows over all of it stay small.
+    """
+    span = F.when(F.col("week_no").between(*trusted), 1)
+    columns = {"rev": F.col("rev").cast("double"), "cust": F.col("cust"), "orders": F.col("orders")}
+    limits = {name: F.percentile(span * value, F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy()) for name, value in columns.items()}
+    gap = F.col("week_no") - F.lag("week_no").over(Window.orderBy("week_no")) - 1
+    found = kpis.select("week_no", F.coalesce(gap, F.lit(0)).cast("int").alias("missing_before"), *columns, *[q.alias(f"q_{name}") for name, q in limits.items()])
+    flags = []
+    for name, value in columns.items():
+        low, high = F.col(f"q_{name}")[0], F.col(f"q_{name}")[1]
+        flags.append(((value < low - 1.5 * (high - low)) | (value > high + 1.5 * (high - low))).alias(f"{name}_outlier"))
+    return found.select("week_no", "missing_before", *flags)
+
+
+WEEKLY_TREND_CHECK_SQL = f"""
+WITH k AS ({WEEKLY_KPIS_SQL}),
+q AS (SELECT quantile_cont(CAST(rev AS DOUBLE), [0.25, 0.75]) AS r, quantile_cont(CAST(cust AS DOUBLE), [0.25, 0.75]) AS c,
+             quantile_cont(CAST(orders AS DOUBLE), [0.25, 0.75]) AS o
+      FROM k WHERE week_no BETWEEN 16 AND 100)
+SELECT week_no, CAST(COALESCE(week_no - LAG(week_no) OVER (ORDER BY week_no) - 1, 0) AS INTEGER) AS missing_before,
+       rev < r[1] - 1.5 * (r[2] - r[1]) OR rev > r[2] + 1.5 * (r[2] - r[1]) AS rev_outlier,
+       cust < c[1] - 1.5 * (c[2] - c[1]) OR cust > c[2] + 1.5 * (c[2] - c[1]) AS cust_outlier,
+       orders < o[1] - 1.5 * (o[2] - o[1]) OR orders > o[2] + 1.5 * (o[2] - o[1]) AS orders_outlier
+FROM k, q
+"""
+
+
 def household_first_week(lines: DataFrame) -> DataFrame:
     """Every purchase line with its household's first trading week attached.
 
@@ -255,3 +289,7 @@ def run_basket_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_new_household_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return new_household_retention(Tables(spark, base_dir).basket_lines)
+
+
+def run_weekly_trend_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_trend_check(materialize(weekly_kpis(Tables(spark, base_dir).basket_lines)))
