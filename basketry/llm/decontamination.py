@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, written
+from .tables import numbered_rows, read_table, written
 from .textbytes import mix
 
 MAX_EDIT_PERCENT = 20
@@ -299,9 +299,11 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """`docs` without the documents that hold a benchmark item."""
-    leaking = written(benchmark_leaks(docs, items).select("doc_id").distinct(), "leaks")
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` without the rows that hold a benchmark item."""
+    rows = numbered_rows(docs)
+    found = benchmark_leaks(rows.select(F.col("row").alias("doc_id"), "document.text"), items)
+    leaking = written(found.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(leaking, "row", "left_anti").select("document.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import read_table, written
+from .tables import numbered_rows, read_table, written
 from .textbytes import chunks, lower_ascii, mix, shingles, utf8_buffer
 
 SHINGLE_WORDS = 5
@@ -201,9 +201,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each component; rows without a doc_id stay."""
-    repeated = near_duplicates(docs).filter("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(written(repeated, "repeated"), "doc_id", "left_anti").select(*docs.columns)
+    """`docs` with one row of each component, whatever its doc_id; texts without words all stay."""
+    rows = numbered_rows(docs)
+    judged = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    repeated = written(judged.filter("not kept").select(F.col("doc_id").alias("row")), "repeated")
+    return rows.join(repeated, "row", "left_anti").select("document.*")
 
 
 def run_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,12 +23,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .tables import read_table, shuffle_partitions, written
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for the slower tokenizer, which takes white space of any length.
+WHOLE_VOCABULARY = "byte_bpe_50k.json"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +45,12 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def token_ids(vocabulary: tiktoken.Encoding, text: str | None) -> np.ndarray:
+def token_ids(vocabulary: tiktoken.Encoding, text: str | None, whole_path: str) -> np.ndarray:
     """A document's ids, with the end mark behind them."""
-    ids = vocabulary.encode_to_numpy(text or "", allowed_special="all")
+    try:
+        ids = vocabulary.encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # its pattern runs out of stack on hundreds of thousands of spaces in a row
+        ids = Tokenizer.from_file(whole_path).encode(text, add_special_tokens=False).ids
     return np.append(ids, END_OF_DOCUMENT).astype("<u4")
 
 
@@ -55,14 +61,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_T
     the end, so their first piece may be shorter. A null text counts as empty
     and gives one piece, the end mark.
     """
-    path = os.path.join(tokenizer_dir, VOCABULARY)
+    path, whole_path = (os.path.join(tokenizer_dir, name) for name in (VOCABULARY, WHOLE_VOCABULARY))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(path)  # once for each task
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_ids(vocabulary, text.as_py())
+                ids = token_ids(vocabulary, text.as_py(), whole_path)
                 cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     for column, value in zip(rows, (doc_id, k, a, b - a, zlib.crc32(ids[a:b]))):

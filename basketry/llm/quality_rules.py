@@ -158,10 +158,8 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) ->
     return prior, weights
 
 
-def quality_verdicts(docs: DataFrame, texts: bool = False) -> DataFrame:
-    """The columns of `docs`, its statistics, base_failed, posterior and kept, one row per row.
-
-    Without `texts`, text is left out, also of the intermediate table.
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """The columns of `docs` but text, its statistics, base_failed, posterior and kept, one row per row.
 
     A null text counts as empty; it has no words and fails the base limits,
     as does every text of fewer than 10 words. Repeated rows are judged alike.
@@ -173,7 +171,7 @@ def quality_verdicts(docs: DataFrame, texts: bool = False) -> DataFrame:
     docs = docs.select(*(f"`{c}`" for c in docs.columns if c not in added))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     stats = text_statistics(docs).withColumn("base_failed", failed)
-    stats = written(stats if texts else stats.drop("text"), "quality")
+    stats = written(stats.drop("text"), "quality")
     votes = [_vote(r) for r in RULES]
     counted = stats.filter("not base_failed").groupBy(F.array(*votes).alias("votes")).count().collect()
     patterns = sorted((tuple(r["votes"]), r["count"]) for r in counted)
@@ -185,6 +183,12 @@ def quality_verdicts(docs: DataFrame, texts: bool = False) -> DataFrame:
     return stats.withColumn("posterior", posterior).withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= MIN_POSTERIOR))
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` that are kept, with all their columns, whatever these are named."""
+    whole = F.struct(*(f"`{c}`" for c in docs.columns)).alias("document")
+    return quality_verdicts(docs.select(whole, "text")).filter("kept").select("document.*")
+
+
 def run_quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     verdicts = quality_verdicts(read_table(spark, tables, "documents").select("doc_id", "text"))
     return verdicts.select(

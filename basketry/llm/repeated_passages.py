@@ -237,7 +237,8 @@ def maximal_repeats(texts: np.ndarray, starts: np.ndarray, docs: np.ndarray, lea
     width = int(left.max())
     rows = np.concatenate((texts, np.zeros(width, np.uint8)))[at[:, None] + np.arange(width)]
     rows[np.arange(width) >= left[:, None]] = 0
-    array = np.argsort(rows.view(f"S{width}").ravel(), kind="stable")
+    # Padded rows that differ only in NULs at their end compare as equal: the shorter suffix comes first.
+    array = np.lexsort((left, rows.view(f"S{width}").ravel()))
     at, owner, left, rows = at[array], owner[array], left[array], rows[array]
     differ = rows[1:] != rows[:-1]
     common = np.where(differ.any(1), differ.argmax(1), width) if len(rows) > 1 else none

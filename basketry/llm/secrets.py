@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, written
+from .tables import numbered_rows, read_table, written
 
 #: A value held by at least this many owners is a copied example.
 EXAMPLE_OWNERS = 5
@@ -151,12 +151,15 @@ def _masked(text: Column, spans: Column) -> Column:
 
 def mask_live_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """`docs` with every live-looking value in text replaced by a mask; copied examples and all other text stay."""
-    found, values = find_secrets(docs, repository, owner)
-    live = live_values(found, values).filter("n_live > 0").select("doc_id", "live")
-    joined = docs.join(live, "doc_id", "left")
-    chosen = F.filter(secret_spans(F.col("text")), lambda s: F.array_contains(F.col("live"), s["value_hash"]))
-    text = F.when(F.col("live").isNotNull(), _masked(F.col("text"), chosen)).otherwise(F.col("text"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+    rows = numbered_rows(docs)
+    published = [F.col("document")[c].alias(name) for c, name in ((repository, "repository"), (owner, "owner"))]
+    found, values = find_secrets(rows.select(F.col("row").alias("doc_id"), "document.text", *published), "repository", "owner")
+    live = live_values(found, values).filter("n_live > 0").select(F.col("doc_id").alias("row"), "live")
+    text = F.col("document.text")
+    chosen = F.filter(secret_spans(text), lambda s: F.array_contains(F.col("live"), s["value_hash"]))
+    masked = F.when(F.col("live").isNotNull(), _masked(text, chosen)).otherwise(text)
+    joined = rows.join(live, "row", "left")
+    return joined.select(*(masked.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -37,6 +37,15 @@ def test_agrees_with_direct_search(spark, monkeypatch, crowded):
     assert all(hashlib.sha256(r["kept"]).hexdigest() == r["kept_sha256"] for r in got)
 
 
+def test_texts_of_few_characters_and_nul(spark):
+    rng = random.Random(11)
+    for _ in range(4):
+        letters = rng.choice(["ab\0", "a\0", "\0\0\0b"])
+        rows = [(k, "".join(rng.choices(letters, k=rng.randrange(90))) + rng.choice(["", "\0" * 70, "ab" * 40])) for k in range(40)]
+        got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in got} == _expected(rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.remove_repeated_passages(docs).count() == 0

@@ -29,6 +29,16 @@ def test_packed_ids_and_places(spark):
     assert max(end.values()) <= 64
 
 
+def test_white_space_of_any_length_is_packed(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_200_000 + "\n" * 900_000 + "b"
+    got = pack_documents(spark.createDataFrame([(1, text), (2, "b")], "doc_id long, text string"), folder).collect()
+    ids = np.array([*Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids, 0], "<u4")
+    own = sorted((r for r in got if r["doc_id"] == 1), key=lambda r: r["start"])
+    assert sum(r["length"] for r in own) == len(ids)
+    assert all(zlib.crc32(ids[r["start"] : r["start"] + r["length"]]) == r["ids_crc32"] for r in own)
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     counts = np.bincount(np.random.default_rng(0).integers(1, 101, 5000), minlength=101)
     plan = packing_plan(counts)
