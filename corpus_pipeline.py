@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.llm.decontamination import without_leaks
 from basketry.llm.near_duplicates import without_near_duplicates
 from basketry.llm.packing import pack_documents
-from basketry.llm.quality_rules import quality_verdicts
+from basketry.llm.quality_rules import good_documents
 from basketry.llm.secrets import mask_live_secrets
 from basketry.llm.tables import read_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_verdicts(docs, texts=True).filter("kept").select(*docs.columns)
+    return good_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
