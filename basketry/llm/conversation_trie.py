@@ -47,7 +47,8 @@ def _numbered_prefixes(turns: DataFrame, order_by: Sequence[str]) -> DataFrame:
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
     )
     by = [F.col("conv_id"), *(F.col(f"o{k}").asc_nulls_first() for k in range(len(order)))]
-    ordered = hashed.repartitionByRange(shuffle_partitions(spark), *by).sortWithinPartitions(*by)
+    # Written, as sampling for the ranges would otherwise prepare all turns a second time.
+    ordered = written(hashed, "hashes").repartitionByRange(shuffle_partitions(spark), *by).sortWithinPartitions(*by)
     at = F.monotonically_increasing_id()
     rows = written(ordered.select("conv_id", at.alias("at"), "h1", "h2", "words"), "turns").withColumn("part", F.shiftright("at", 33))
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,13 +4,13 @@ A copied passage with some characters changed, dropped or added keeps a small
 edit distance. The CGK embedding walks over a text's characters and at each
 step writes the current one and then moves on or stays, by a random bit that
 depends on the step and the character; two texts at a small edit distance get
-embeddings that agree in many places. Sampled places of the embedding give a
-locality-sensitive hash for edit distance. Walks start all over an item and
+embeddings that agree in many places. Each set of sampled places of the
+embedding gives a locality-sensitive hash for edit distance. Walks start all over an item and
 all over a document, so a passage with its typos spread evenly still has
 stretches that hash alike.
 
 Where they do, the piece of the item around the place is compared first:
-an item within the edit limit has a piece of at most 64 characters within it.
+an item within the edit limit has a piece of at most 32 characters within it.
 Then the whole item is searched for there by exact edit distance.
 
 Items under 30 characters have too few walks. Cut into one part more than they
@@ -30,20 +30,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import numbered_rows, read_table, written
-from .textbytes import mix
 
 MAX_EDIT_PERCENT = 20
-#: Numbers of the random draws; in these, walks seldom stay on common letters, so few places hash alike by chance.
-EMBEDDINGS = (8, 20, 0, 21, 16, 19, 13, 17)
+#: Numbers of the random walks, how many sets of places are sampled of each, and how many places each has.
+WALKS, SAMPLINGS = (1, 2), 3
 STEPS, SAMPLED_PLACES = 24, 12
+_ODD = np.uint32(0x9E3779B1)
 #: Document characters from one walk's start to the next; items have a walk at each.
 STRIDE = 2
 SHORT = 30
-PIECE = 64
+PIECE = 32
 #: Items of one block hold at most about this many characters in all.
 BLOCK_CHARS = 1_000_000
 #: Characters hashed and places compared together; they fit a processor's cache.
-CHUNK_CHARS, PLACES_AT_ONCE = 1 << 17, 1 << 13
+CHUNK_CHARS, PLACES_AT_ONCE = 1 << 15, 1 << 13
 #: A bound on memory where a text and an item repeat themselves.
 MATCHES_AT_ONCE = 1 << 20
 #: Places of one piece that are so close together are compared as one.
@@ -77,26 +77,44 @@ def plain_characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], np.cumsum(keep)[edges] - 1
 
 
-def walk_hashes(codes: np.ndarray, embedding: int, stride: int = 1) -> np.ndarray:
-    """Hashes of sampled places of the CGK embeddings that start at every `stride`-th character."""
-    sampled = np.random.default_rng(embedding).permutation(STEPS) < SAMPLED_PLACES
-    drawn = np.concatenate((mix(codes.astype(np.uint64) + np.uint64((embedding + 1) << 32)), np.zeros(STEPS, np.uint64)))
-    at = np.arange(0, len(codes), stride)
-    h = np.zeros(len(at), np.uint64)
-    for step in range(STEPS):
-        here = drawn[at]
-        if sampled[step]:
-            h = (h ^ here) * np.uint64(0xD6E8FEB86659FD93)
-        at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
-    return mix(h)
+def _spread(h: np.ndarray) -> np.ndarray:
+    """Every input bit over all 32 output bits."""
+    h = (h ^ (h >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    h = (h ^ (h >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return h ^ (h >> np.uint32(16))
+
+
+def walk_hashes(codes: np.ndarray, walk: int) -> list[np.ndarray]:
+    """For each sampling of places, its hash of the CGK embedding that starts at every character.
+
+    From a character and step on, a walk does the same wherever it began, so
+    hashes are made from the last step back, for all characters at once.
+    """
+    drawn = _spread(codes.astype(np.uint32) * _ODD + np.uint32(walk))
+    sampled = np.random.default_rng(walk).permuted(np.tile(np.arange(STEPS) < SAMPLED_PLACES, (SAMPLINGS, 1)), axis=1)
+    # One place more, where walks stay that reach the end.
+    hashes = np.full((SAMPLINGS, len(codes) + 1), STEPS, np.uint32)
+    moves, change = np.empty(len(codes), np.int32), np.empty(len(codes), np.uint32)
+    for step in range(STEPS - 1, -1, -1):
+        np.left_shift(drawn.view(np.int32), 31 - step, out=moves)
+        np.right_shift(moves, 31, out=moves)  # all bits set where the walk moves on
+        for h, chosen in zip(hashes, sampled[:, step]):
+            here = h[:-1]
+            np.bitwise_xor(here, h[1:], out=change)
+            np.bitwise_and(change, moves.view(np.uint32), out=change)
+            np.bitwise_xor(here, change, out=here)
+            if chosen:
+                np.bitwise_xor(here, drawn, out=here)
+                np.multiply(here, _ODD, out=here)
+    return [_spread(h[:-1]) for h in hashes]
 
 
 def _part_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` characters from each place on."""
-    drawn = np.concatenate((codes, np.zeros(width, np.uint32))).astype(np.uint64)
-    h = np.full(len(codes), width, np.uint64)
+    drawn = np.concatenate((codes, np.zeros(width, np.uint32)))
+    h = np.full(len(codes), width, np.uint32)
     for k in range(width):
-        h = mix(h + drawn[k : k + len(codes)])
+        h = _spread(h * _ODD + drawn[k : k + len(codes)])
     return h
 
 
@@ -119,6 +137,11 @@ def closest(pattern: np.ndarray, text: np.ndarray, anchored: bool = False) -> tu
     return best
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 class ItemIndex:
     """The characters, pieces and hashes of one block of benchmark items."""
 
@@ -144,66 +167,85 @@ class ItemIndex:
             else:
                 at = np.arange(len(pattern) - STEPS // 2)
                 piece = np.searchsorted(cuts, at, side="right") - 1
-                for k in EMBEDDINGS:
-                    hashes.setdefault(("walk", k), []).append((walk_hashes(pattern, k)[at], first + piece, at - cuts[piece]))
+                for walk in WALKS:
+                    for k, h in enumerate(walk_hashes(pattern, walk)):
+                        hashes.setdefault((walk, k), []).append((h[at], first + piece, at - cuts[piece]))
             self.ids.append(item_id)
             self.chars.append(size)
             self.most.append(most)
             self.patterns.append(pattern)
         self.item, self.start = (np.array([p[k] for p in pieces], np.int64) for k in (0, 1))
         self.size, self.limit = np.array([len(p[2]) for p in pieces], np.int64), np.array([p[3] for p in pieces], np.int64)
-        # Where each character stands in each piece; characters share 64 columns, which can only hide edits.
-        self.places = np.zeros((len(pieces), 64), np.uint64)
+        # Where each character stands in each piece, whose last one has the highest bit; characters share
+        # 64 columns, which can only hide edits.
+        self.places = np.zeros((len(pieces), 64), np.uint32)
         for n, (_, _, own, _) in enumerate(pieces):
-            np.bitwise_or.at(self.places[n], own & 63, np.uint64(1) << np.arange(len(own), dtype=np.uint64))
+            np.bitwise_or.at(self.places[n], own & 63, np.uint32(1) << np.arange(PIECE - len(own), PIECE, dtype=np.uint32))
         self.tables = {}
         for kind, parts in hashes.items():
             h, piece, at = (np.concatenate(column) for column in zip(*parts))
             order = np.argsort(h, kind="stable")
             # Most places of most documents match nothing; a bit map says so at once.
-            shift = np.uint64(64 - min(24, len(h).bit_length() + 5))
-            some = np.zeros(1 << (64 - int(shift)), bool)
+            shift = np.uint32(32 - min(24, len(h).bit_length() + 5))
+            some = np.zeros(1 << (32 - int(shift)), bool)
             some[h >> shift] = True
-            self.tables[kind] = (h[order], piece[order].astype(np.int32), at[order].astype(np.int32), shift, some)
+            own, first = np.unique(h[order], return_index=True)
+            self.tables[kind] = (own, np.append(first, len(h)), piece[order], at[order], shift, some)
 
     def _alike(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(piece, where it would start) of all places with equal hashes."""
-        for (kind, k), (hashes, piece, offset, shift, some) in self.tables.items():
-            stride = STRIDE if kind == "walk" else 1
-            own = walk_hashes(codes, k, stride) if kind == "walk" else _part_hashes(codes, k)
+        walks = {walk: walk_hashes(codes, walk) for walk in WALKS if (walk, 0) in self.tables}
+        for (kind, k), (hashes, first, piece, offset, shift, some) in self.tables.items():
+            stride = 1 if kind == "part" else STRIDE
+            own = _part_hashes(codes, k) if kind == "part" else walks[kind][k][::STRIDE]
             at = np.flatnonzero(some[own >> shift])
-            low, high = np.searchsorted(hashes, own[at]), np.searchsorted(hashes, own[at], side="right")
-            at, low, times = at[high > low] * stride, low[high > low], (high - low)[high > low]
+            entry = np.minimum(np.searchsorted(hashes, own[at]), len(hashes) - 1)
+            same = hashes[entry] == own[at]
+            at, entry = at[same] * stride, entry[same]
+            times = first[entry + 1] - first[entry]
             total, i = np.cumsum(times), 0
             while i < len(at):
                 j = max(i + 1, int(np.searchsorted(total, total[i] - times[i] + MATCHES_AT_ONCE, side="right")))
                 n = times[i:j]
-                entry = np.repeat(low[i:j] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                yield piece[entry].astype(np.int64), np.repeat(at[i:j], n) - offset[entry]
+                each = np.repeat(first[entry[i:j]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield piece[each], np.repeat(at[i:j], n) - offset[each]
                 i = j
 
     def _within(self, columns: np.ndarray, piece: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Whether each piece is within its limit of some part of the text near `begin`, by bit-parallel edit distance."""
-        limit, top = self.limit[piece], (self.size[piece] - 1).astype(np.uint64)
-        more, less = np.full(len(piece), ~np.uint64(0)), np.zeros(len(piece), np.uint64)
-        score = self.size[piece].copy()
-        best, one = score.copy(), np.uint64(1)
-        at, row, flat = begin - limit + 4 * PIECE, piece * 64, self.places.ravel()
+        limit, score = self.limit[piece], self.size[piece].astype(np.int32)
+        more, less = np.full(len(piece), ~np.uint32(0)), np.zeros(len(piece), np.uint32)
+        across, up, down = np.empty_like(more), np.empty_like(more), np.empty_like(more)
+        best, at, row, flat = score.copy(), begin - limit + 4 * PIECE, piece * 64, self.places.ravel()
         for _ in range(int((self.size[piece] + 2 * limit).max()) + NEAR):
             same = flat[row + columns[at]]
-            across = (((same & more) + more) ^ more) | same
-            up, down = less | ~(across | more), more & across
-            score += ((up >> top) & one).view(np.int64) - ((down >> top) & one).view(np.int64)
-            up, down, same = up << one, down << one, same | less
-            more, less = down | ~(same | up), up & same
+            np.bitwise_and(same, more, out=across)
+            across += more
+            across ^= more
+            across |= same
+            np.bitwise_and(more, across, out=down)
+            np.bitwise_or(across, more, out=up)
+            np.invert(up, out=up)
+            up |= less
+            # The highest bit says whether the distance of the whole piece grows or falls.
+            score -= up.view(np.int32) >> 31
+            score += down.view(np.int32) >> 31
+            up <<= 1
+            down <<= 1
+            same |= less
+            np.bitwise_and(up, same, out=less)
+            same |= up
+            np.invert(same, out=more)
+            more |= down
             np.minimum(best, score, out=best)
             at += 1
         return best <= limit
 
     def held(self, codes: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first character, end, distance) of the items within the edit limit, the closest place of each run."""
-        keys = [np.unique(piece * (len(codes) + PIECE) + (start + PIECE) // NEAR) for piece, start in self._alike(codes)]
-        piece, start = np.divmod(np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64), len(codes) + PIECE)
+        width = len(codes) // NEAR + PIECE
+        keys = [_distinct(piece * width + (start + PIECE) // NEAR) for piece, start in self._alike(codes)]
+        piece, start = np.divmod(_distinct(np.concatenate(keys)) if keys else np.zeros(0, np.int64), width)
         start = start * NEAR - PIECE
         columns = np.pad((codes & 63).astype(np.int64), 4 * PIECE)  # pieces may reach over the ends
         runs = range(0, len(piece), PLACES_AT_ONCE)
@@ -287,7 +329,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     hold nothing and are not searched for, and no match gives an empty table.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    parts = [_held(docs, ItemIndex(block)) for block in _blocks(items)]
+    # One block after the other, so that only one index is held at a time.
+    parts = [written(_held(docs, ItemIndex(block)), "leaks") for block in _blocks(items)]
     if not parts:
         parts = [docs.sparkSession.createDataFrame([], _FOUND)]
     return (

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from basketry.llm.decontamination import STEPS, benchmark_leaks, plain_characters, walk_hashes, without_leaks
+from basketry.llm.decontamination import SAMPLINGS, STEPS, benchmark_leaks, plain_characters, walk_hashes, without_leaks
 from basketry.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from basketry.llm.packing import pack_documents, packing_plan
 
@@ -61,12 +61,13 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
-def test_hashes_of_a_place_do_not_depend_on_what_stands_around():
+def test_hashes_follow_the_walk_and_nothing_else():
     codes = np.random.default_rng(4).integers(97, 123, 900).astype(np.uint32)
-    together = walk_hashes(codes, 0)
+    together = walk_hashes(codes, 1)
+    assert len(together) == SAMPLINGS
     for at in (0, 5, 40, 300):
-        assert walk_hashes(codes[at : at + STEPS], 0)[0] == together[at]
-    assert (walk_hashes(codes, 0, stride=2) == together[::2]).all()
+        alone = walk_hashes(codes[at : at + STEPS], 1)
+        assert all(a[0] == t[at] for a, t in zip(alone, together))
 
 
 def test_edits_among_items_of_all_lengths(spark):
