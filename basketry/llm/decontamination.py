@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from .tables import numbered_rows, read_table, written
 
 MAX_EDIT_PERCENT = 20
-#: Numbers of the random walks, how many sets of places are sampled of each, and how many places each has.
-WALKS, SAMPLINGS = (1, 2), 3
-STEPS, SAMPLED_PLACES = 24, 12
+#: Numbers of the random walks, how many sets of places are sampled of each, and a walk's steps, of which half are sampled.
+WALKS, SAMPLINGS = (1, 2, 3), 2
+STEPS = 20
 _ODD = np.uint32(0x9E3779B1)
 #: Document characters from one walk's start to the next; items have a walk at each.
 STRIDE = 2
@@ -42,8 +42,9 @@ SHORT = 30
 PIECE = 32
 #: Items of one block hold at most about this many characters in all.
 BLOCK_CHARS = 1_000_000
-#: Characters hashed and places compared together; they fit a processor's cache.
-CHUNK_CHARS, PLACES_AT_ONCE = 1 << 15, 1 << 13
+CHUNK_CHARS = 1 << 17
+#: Characters whose walks are made and places that are compared together; they fit a processor's cache.
+WALKED, PLACES_AT_ONCE = 1 << 15, 1 << 13
 #: A bound on memory where a text and an item repeat themselves.
 MATCHES_AT_ONCE = 1 << 20
 #: Places of one piece that are so close together are compared as one.
@@ -84,19 +85,25 @@ def _spread(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint32(16))
 
 
-def walk_hashes(codes: np.ndarray, walk: int) -> list[np.ndarray]:
-    """For each sampling of places, its hash of the CGK embedding that starts at every character.
+def walk_hashes(codes: np.ndarray, walk: int, stride: int = 1) -> np.ndarray:
+    """For each sampling of places, its hashes of the CGK embeddings that start at every `stride`-th character."""
+    parts = [_walk_hashes(codes[i : i + WALKED + STEPS], walk)[:, : min(WALKED, len(codes) - i) : stride] for i in range(0, len(codes), WALKED)]
+    return _spread(np.concatenate(parts, axis=1))
 
-    From a character and step on, a walk does the same wherever it began, so
-    hashes are made from the last step back, for all characters at once.
-    """
+
+def _walk_hashes(codes: np.ndarray, walk: int) -> np.ndarray:
+    """From a character and step on, a walk does the same wherever it began, so hashes are made from the last step back."""
     drawn = _spread(codes.astype(np.uint32) * _ODD + np.uint32(walk))
-    sampled = np.random.default_rng(walk).permuted(np.tile(np.arange(STEPS) < SAMPLED_PLACES, (SAMPLINGS, 1)), axis=1)
+    # Of two steps in a row one moves on and one is sampled, so no walk or sampling dwells on a few characters.
+    even = drawn & np.uint32(0x55555555)
+    ways = even | (~even & np.uint32(0x55555555)) << np.uint32(1)
+    second = np.random.default_rng(walk).integers(0, 2, (SAMPLINGS, STEPS // 2))
+    sampled = np.arange(STEPS) % 2 == np.repeat(second, 2, axis=1)
     # One place more, where walks stay that reach the end.
     hashes = np.full((SAMPLINGS, len(codes) + 1), STEPS, np.uint32)
     moves, change = np.empty(len(codes), np.int32), np.empty(len(codes), np.uint32)
     for step in range(STEPS - 1, -1, -1):
-        np.left_shift(drawn.view(np.int32), 31 - step, out=moves)
+        np.left_shift(ways.view(np.int32), 31 - step, out=moves)
         np.right_shift(moves, 31, out=moves)  # all bits set where the walk moves on
         for h, chosen in zip(hashes, sampled[:, step]):
             here = h[:-1]
@@ -106,7 +113,7 @@ def walk_hashes(codes: np.ndarray, walk: int) -> list[np.ndarray]:
             if chosen:
                 np.bitwise_xor(here, drawn, out=here)
                 np.multiply(here, _ODD, out=here)
-    return [_spread(h[:-1]) for h in hashes]
+    return hashes[:, :-1]
 
 
 def _part_hashes(codes: np.ndarray, width: int) -> np.ndarray:
@@ -159,7 +166,7 @@ class ItemIndex:
             pattern = codes[a:b]
             cuts = np.linspace(0, len(pattern), -(-len(pattern) // PIECE) + 1).astype(int)
             first = len(pieces)
-            pieces += [(len(self.ids), i, pattern[i:j], most if len(cuts) == 2 else (j - i) * MAX_EDIT_PERCENT // 100) for i, j in zip(cuts, cuts[1:])]
+            pieces += [(len(self.ids), i, pattern[i:j], most if len(cuts) == 2 else (j - i) * MAX_EDIT_PERCENT // 100 + 1) for i, j in zip(cuts, cuts[1:])]
             if size < SHORT:
                 width = len(pattern) // (most + 1)
                 at = np.arange(most + 1) * width
@@ -186,7 +193,7 @@ class ItemIndex:
             h, piece, at = (np.concatenate(column) for column in zip(*parts))
             order = np.argsort(h, kind="stable")
             # Most places of most documents match nothing; a bit map says so at once.
-            shift = np.uint32(32 - min(24, len(h).bit_length() + 5))
+            shift = np.uint32(32 - min(24, len(h).bit_length() + 4))
             some = np.zeros(1 << (32 - int(shift)), bool)
             some[h >> shift] = True
             own, first = np.unique(h[order], return_index=True)
@@ -194,10 +201,10 @@ class ItemIndex:
 
     def _alike(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(piece, where it would start) of all places with equal hashes."""
-        walks = {walk: walk_hashes(codes, walk) for walk in WALKS if (walk, 0) in self.tables}
+        walks = {walk: walk_hashes(codes, walk, STRIDE) for walk in WALKS if (walk, 0) in self.tables}
         for (kind, k), (hashes, first, piece, offset, shift, some) in self.tables.items():
             stride = 1 if kind == "part" else STRIDE
-            own = _part_hashes(codes, k) if kind == "part" else walks[kind][k][::STRIDE]
+            own = _part_hashes(codes, k) if kind == "part" else walks[kind][k]
             at = np.flatnonzero(some[own >> shift])
             entry = np.minimum(np.searchsorted(hashes, own[at]), len(hashes) - 1)
             same = hashes[entry] == own[at]
