@@ -6,7 +6,9 @@ link lists have the reverse. The ratios are smoothed with a Gaussian, so a
 short paragraph within an article is carried by its neighbours, and lines
 above one standard deviation form the content clusters. The element that
 holds these clusters is the content region, and all its blocks are returned
-except those inside parts whose markup says that they are something else.
+except those inside parts whose markup says that they are something else. So
+pages without telling markup have a main text too. Where such parts hold more
+text than the article, the region is sought again among what they leave.
 A name or a form says so only of smaller parts: page-wide wrappers often have
 names like "has-sidebar", and some web frameworks put a form around the page.
 """
@@ -28,10 +30,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements whose text no reader sees as a part of the page.
+UNSEEN = frozenset("head title script style noscript template iframe object svg canvas".split())
 #: Elements that never hold the article's own text.
-OTHER_PARTS = frozenset(
-    "head title nav header footer aside script style noscript template iframe object svg canvas button select textarea dialog menu".split()
-)
+OTHER_PARTS = frozenset("nav header footer aside button select textarea dialog menu".split())
+#: Elements that are never all of an article.
+SMALL_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre section".split())
 #: The same said by a class, id or role, as one of its words.
 OTHER_NAMES = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|sponsor(ed)?|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|contentinfo"
@@ -41,7 +45,7 @@ OTHER_NAMES = re.compile(
 #: A start tag ends an open element of these kinds.
 SELF_ENDING = {"p": None, "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 SMOOTHING = 1.0
-#: An article or main element with this share of the content is the region.
+#: The region holds at least this share of the content.
 REGION_SHARE = 0.8
 #: A named part or form with more than this share of the content is a wrapper; beside an article's text, with more than REGION_SHARE.
 WRAPPER_SHARE = 0.5
@@ -70,7 +74,7 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         self._parts.clear()
-        if text:
+        if text and not any(tag in UNSEEN for tag, _, _ in self._open):
             self.lines.append(Line(text, self._tags, tuple(n for _, n, _ in self._open), bool(self._open) and self._open[-1][2]))
             self._tags = 0
 
@@ -134,9 +138,9 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
 
 
 def _content(lines: list[Line]) -> list[Line]:
-    """The lines of the content clusters. Other parts stay in the sequence with a ratio of 0, so they part the clusters."""
-    ratios = smoothed(np.array([0 if line.other else len(line.text) / max(line.tags, 1) for line in lines]))
-    return [line for line, r in zip(lines, ratios) if not line.other and r >= ratios.std()]
+    """The lines of the content clusters."""
+    ratios = smoothed(np.array([len(line.text) / max(line.tags, 1) for line in lines]))
+    return [line for line, dense in zip(lines, ratios >= ratios.std()) if dense]
 
 
 def _held(lines: list[Line]) -> dict[int, int]:
@@ -152,7 +156,8 @@ def _leave_out_named(page: PageLines) -> None:
     """Mark the lines in named parts and forms, except in those that wrap most of the content."""
     if not any(n in page.named for line in page.lines if not line.other for n in line.path):
         return
-    content = _content(page.lines) or [line for line in page.lines if not line.other]
+    lines = [line for line in page.lines if not line.other]
+    content = _content(lines) or lines
     held, total = _held(content), sum(len(line.text) for line in content)
     articles = [line for line in content if any(page.kinds[n] in ("article", "main") for n in line.path)]
     wrappers = set()
@@ -166,16 +171,14 @@ def _leave_out_named(page: PageLines) -> None:
         line.other = line.other or any(n in page.named and n not in wrappers for n in line.path)
 
 
-def _region(lines: list[Line], content: list[Line], kinds: dict[int, str]) -> int | None:
-    """The article with most of the content, or else the innermost element with all of it; None for the whole page."""
+def _region(lines: list[Line], kinds: dict[int, str]) -> list[Line]:
+    """The lines of the innermost element with most of the content, or of the article or main element that it is in."""
+    content = _content(lines) or lines
     held, total = _held(content), sum(len(line.text) for line in content)
-    path = max((line.path for line in content), key=lambda p: sum(held[n] >= REGION_SHARE * total for n in p))
-    inside = [n for n in path if held[n] >= REGION_SHARE * total]
-    for kind in ("article", "main"):
-        if named := [n for n in inside if kinds[n] == kind]:
-            return named[-1]
-    blocks = [n for n in inside if held[n] == total and kinds[n] not in INLINE and kinds[n] not in ("p", "h1", "h2", "h3", "li", "blockquote", "pre")]
-    return blocks[-1] if blocks else None
+    inside = max(([n for n in line.path if held[n] >= REGION_SHARE * total] for line in content), key=len)
+    named = [n for kind in ("main", "article") for n in inside if kinds[n] == kind]
+    blocks = named or [n for n in inside if kinds[n] not in INLINE and kinds[n] not in SMALL_BLOCKS]
+    return [line for line in lines if blocks[-1] in line.path] if blocks else lines
 
 
 def main_text(html: str | None) -> str:
@@ -184,11 +187,11 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     _leave_out_named(page)
-    lines = [line for line in page.lines if not line.other]
-    if not lines:
+    own = [line for line in page.lines if not line.other]
+    if not own:
         return ""
-    region = _region(lines, _content(page.lines) or lines, page.kinds)
-    return "\n\n".join(line.text for line in lines if region is None or region in line.path)
+    region = [line for line in _region(page.lines, page.kinds) if not line.other]
+    return "\n\n".join(line.text for line in _region(region or own, page.kinds))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Main text and web archives of small pages, made up for the test."""
 
+from basketry.llm import html_text
 from basketry.llm.html_text import extract_main_text, main_text
 from basketry.llm.warc import archive_pages, payload_digest
 
@@ -32,6 +33,15 @@ def test_smaller_sections_stay():
     assert main_text(page) == f"{long.strip()}\n\nMore\n\n{short.strip()}"
 
 
+def test_ratios_find_the_text_without_telling_markup(monkeypatch):
+    links = "".join(f"<div><a href=/{k}>Topic {k}</a></div>" for k in range(12))
+    text = [f"Paragraph {k} of a text that says what the page is about, in whole sentences." * (k + 1) for k in range(3)]
+    page = f"<body><div>{links}</div><div><h2>Head</h2><p>{'<p>'.join(text)}</div><div>{links}</div></body>"
+    assert main_text(page) == "\n\n".join(["Head", *text])
+    monkeypatch.setattr(html_text, "_content", lambda lines: lines)
+    assert "Topic 3" in main_text(page)
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     rows = [(1, "http://a/", PAGE), (2, "http://b/", "x\r\n\r\ny é"), (3, None, PAGE), (4, "http://c/", None), (5, "http://d/", ""), (6, "u\r\nv", PAGE)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
