@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from basketry.session import output_dir
 
-from .tables import read_table
+from .tables import read_table, written
 
-#: Bounds the size of one archive, which a task reads as a whole.
-RECORDS_PER_FILE = 10_000
+#: A task reads an archive as a whole, and Spark takes files of up to 2 GiB. So an
+#: archive holds this many pages of up to LARGE_PAGE bytes, or one larger page.
+RECORDS_PER_FILE = 2_000
+LARGE_PAGE = 1_000_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n"
 
@@ -60,7 +62,10 @@ def _header(name: str, value: Column) -> Column:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write resolved records (page_id, url, html, payload_digest, refers_to) as gzipped WARC files with fresh headers."""
+    """Write resolved records (page_id, url, html, payload_digest, refers_to) as gzipped WARC files with fresh headers.
+
+    Large pages go to the folder `large` under `path`, the others to `pages`.
+    """
     html, revisit = F.coalesce(F.col("html"), F.lit("")), F.col("refers_to").isNotNull()
     http = F.concat_ws(_END, F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), _header("Content-Length", F.octet_length(html)), F.lit(_END))
     block = F.when(revisit, http).otherwise(F.concat(http, html))
@@ -79,8 +84,10 @@ def write_archives(records: DataFrame, path: str) -> None:
         _header("Content-Length", F.octet_length(block)),
         F.lit(_END),
     )
-    writer = records.select(F.concat(headers, block).alias("value")).write
-    writer.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    large = F.octet_length(html) > LARGE_PAGE
+    for folder, some, most in (("pages", ~large, RECORDS_PER_FILE), ("large", large, 1)):
+        writer = records.filter(some).select(F.concat(headers, block).alias("value")).write
+        writer.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", most).text(f"{path}/{folder}")
 
 
 def archive_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -128,7 +135,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives under `path`: page_id, url, record_type, payload_digest, refers_to, html (null for revisits)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load([f"{path}/pages", f"{path}/large"])
     return files.select("content").mapInArrow(
         _read, "page_id long, url string, record_type string, payload_digest string, refers_to long, html string"
     )
@@ -147,7 +154,7 @@ def archive_pages(pages: DataFrame, path: str) -> DataFrame:
     heads = resolve_revisits(records.select("page_id", "payload_digest").distinct())
     heads = heads.select(F.col("page_id").alias("of_page"), F.col("payload_digest").alias("of_digest"), "refers_to")
     same = F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("payload_digest") == F.col("of_digest"))
-    write_archives(records.join(heads, same), path)
+    write_archives(records.join(written(heads, "headers"), same), path)
     read = read_archives(pages.sparkSession, path).select(
         "page_id", "url", "payload_digest", "record_type", "refers_to", F.octet_length("html").cast("long").alias("own_bytes")
     )

@@ -1,6 +1,9 @@
 """Main text and web archives of small pages, made up for the test."""
 
-from basketry.llm import html_text
+import gzip
+import io
+
+from basketry.llm import html_text, warc
 from basketry.llm.html_text import extract_main_text, main_text
 from basketry.llm.warc import archive_pages, payload_digest
 
@@ -52,3 +55,22 @@ def test_archives_hold_each_payload_once(spark, scratch):
         payload = (html or "").encode()
         assert (got[page_id]["payload_bytes"], got[page_id]["payload_digest"]) == (len(payload), payload_digest(payload))
     assert extract_main_text(pages).count() == 6
+
+
+def test_large_pages_have_archives_of_their_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "LARGE_PAGE", 50)
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 3)
+    rows = [(k, f"http://a/{k}", str(k % 17) * (100 if k % 17 == 5 else 10)) for k in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r["page_id"]: (r["payload_bytes"], r["refers_to"]) for r in archive_pages(pages, f"{scratch}/large").collect()}
+    last = {html: k for k, _, html in rows}
+    assert got == {k: (len(html), last[html] if last[html] != k else None) for k, _, html in rows}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(f"{scratch}/large")
+    for r in files.collect():
+        records = list(warc.archive_records(gzip.open(io.BytesIO(r["content"]))))
+        assert len(records) <= (1 if "/large/large/" in r["path"] else 3)
+
+
+def test_empty_tables(spark, scratch):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert archive_pages(none, f"{scratch}/none").count() == extract_main_text(none).count() == 0
