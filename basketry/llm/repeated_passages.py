@@ -15,8 +15,10 @@ and equal snippets of a block of documents travel once. So a passage in a
 third of all documents costs each bucket one entry per block. Windows of
 anchors that very many blocks share are dealt out one by one.
 
-Documents are dealt into as many blocks, and anchors into as many buckets, as
-there are shuffle partitions; a task holds one at a time.
+Documents are dealt into blocks, and anchors into as many buckets. There are
+as many as shuffle partitions, or more where a block would be larger than
+BLOCK_BYTES; a task holds one at a time, so its memory does not grow with the
+corpus.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ ANCHOR_BYTES = 24
 #: The most windows in a snippet; more have the same anchor only in periodic text.
 RUN = MIN_BYTES - ANCHOR_BYTES + 1
 CROWDED_BLOCKS = 1_000
+#: Text in one block of documents, on average.
+BLOCK_BYTES = 32_000_000
 _LAST = np.iinfo(np.int64).max
 _LOW = np.uint64(2**32 - 1)
 
@@ -388,7 +392,8 @@ def remove_repeated_passages(docs: DataFrame, texts: bool = True) -> DataFrame:
     empty. Rows with equal doc_id never remove from one another, and a null
     doc_id comes after all others.
     """
-    parts = shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = max(shuffle_partitions(docs.sparkSession), size // BLOCK_BYTES + 1)
     # A block by id; a text takes part in the hash so that a repeated or null id cannot crowd one block.
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).alias("block")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(block, "doc_id", "text")

@@ -2,7 +2,7 @@
 
 import re
 
-from basketry.llm.licenses import _IDENTIFIERS, NAMES, license_findings
+from basketry.llm.licenses import _IDENTIFIERS, CLAUSES, NAMES, license_findings
 from basketry.llm.quality_rules import fit_votes, quality_verdicts
 from basketry.llm.secrets import find_secrets, live_values, mask_live_secrets
 
@@ -70,3 +70,17 @@ def test_every_identifier_name_and_standard_notice_has_its_label(spark):
     docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
     labels = {r["doc_id"]: r["labels"].split(",") for r in license_findings(docs).collect()}
     assert [c for k, c in enumerate(cases) if c[1] not in labels[k]] == []
+
+
+def test_license_texts_are_known_by_their_clauses(spark):
+    cases = [(f"1. {re.sub('[(].*?[)][?]|.[?]', '', clause).capitalize()}; and", label) for label, _, clause in CLAUSES]
+    cases += [
+        ("Altered source versions must be plainly marked as such, and must not be\n   misrepresented as being the original software.", "zlib"),
+        ('"Licensor" shall mean the copyright owner or entity authorized by\n      the copyright owner that is granting the License.', "apache-2.0"),
+        ("All advertising materials mentioning features or use of this software must display the following acknowledgement:", "bsd-4-clause"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of the Unicode data files", "unicode"),
+        ("The Software shall be used for Good, not Evil.", "json"),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    labels = {r["doc_id"]: r["labels"].split(",") for r in license_findings(docs).collect()}
+    assert [c for k, c in enumerate(cases) if c[1] not in labels[k]] == []
