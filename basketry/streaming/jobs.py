@@ -26,6 +26,7 @@ from basketry.streaming.lines import (
     HouseholdSpendState,
     LineTableSink,
     WeeklyKpiState,
+    merge_household_spend,
     read_household_spend,
     read_line_table,
     read_weekly_kpis,
@@ -62,6 +63,7 @@ def household_spend_stream(
         state_dir, updaters=[HouseholdSpendState(state_dir)]
     )
     run_stream(spark, feed_dir, state_dir, checkpoint, sink, files_per_trigger)
+    merge_household_spend(spark, state_dir)
     return read_household_spend(spark, state_dir)
 
 

@@ -22,6 +22,7 @@ progress in the commit log alone).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,11 @@ class CommitLog:
             return set()
         return {r.c for r in log.select(F.explode("covers").alias("c")).collect()}
 
+    def merged_until(self, spark: SparkSession) -> int:
+        """The latest arrival in any committed batch, in microseconds since 1970; 0 without any."""
+        log = self.table(spark)
+        return 0 if log is None else log.agg(F.max(F.unix_micros("max_loaded"))).first()[0] or 0
+
     def ids(self, spark: SparkSession) -> DataFrame | None:
         log = self.table(spark)
         return None if log is None else log.select("batch_id")
@@ -254,15 +260,18 @@ class HouseholdSpendState:
     """Each household's running spend, line count, shopping days and last day.
 
     A batch appends one row for each household it holds, with what its new
-    lines add; nothing stored before is written again. Shopping days are
-    counted once by (household, day) pairs not seen before. A household's
-    lines are summed before any shuffle, however many they are.
+    lines add. Shopping days are counted once by (household, day) pairs not
+    seen before. A household's lines are summed before any shuffle, however
+    many they are. Every `merge_every` batches the additions are merged into
+    the household table, so reading never sums more than these.
     """
 
-    def __init__(self, state_dir: str):
+    def __init__(self, state_dir: str, merge_every: int = 32):
         self.state_dir = state_dir
+        self.merge_every = merge_every
 
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
+        merge_household_spend(lines.sparkSession, self.state_dir, self.merge_every)
         new_days = _new_keys(lines, self.state_dir, "household_days", ["household_key", "day"], batch_id, weeks)
         added = lines.groupBy("household_key").agg(
             F.max("day").alias("last_day"),
@@ -274,18 +283,52 @@ class HouseholdSpendState:
         _write_batch(added, f"{self.state_dir}/household_deltas", ["batch_id"])
 
 
-def read_household_spend(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current household rows: the sum of every committed batch's additions."""
-    return (
-        committed(spark, state_dir, "household_deltas")
-        .groupBy("household_key")
-        .agg(
-            F.max("last_day").alias("last_day"),
-            F.sum("freq").alias("freq"),
-            money_sum(F.col("sls")).alias("sls"),
-            F.sum("n_lines").alias("n_lines"),
-        )
+def _household_table(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
+    """The last batch that the newest complete household table holds, and its folder; -1 and None without one."""
+    path = f"{state_dir}/households"
+    if not _exists(spark, path):
+        return -1, None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found]
+    tables = sorted(((int(n.split("_")[1]), f"{path}/{n}") for n in names), reverse=True)
+    # Spark marks a table as complete once all its files are in place.
+    return next((t for t in tables if _exists(spark, f"{t[1]}/_SUCCESS")), (-1, None))
+
+
+def _household_spend(spark: SparkSession, state_dir: str) -> tuple[DataFrame, list[int]]:
+    """Current household rows, and the committed batches that the household table lacks."""
+    until, table = _household_table(spark, state_dir)
+    ids = CommitLog(state_dir).ids(spark)
+    later = sorted(r["batch_id"] for r in ids.filter(F.col("batch_id") > until).collect()) if ids is not None else []
+    columns = ["household_key", "last_day", "freq", "sls", "n_lines"]
+    added = _read_partitions(spark, f"{state_dir}/household_deltas", "batch_id", later)
+    parts = [p.select(*columns) for p in (spark.read.parquet(table) if table else None, added) if p is not None]
+    if not parts:
+        parts = [spark.createDataFrame([], "household_key long, last_day int, freq long, sls decimal(38,2), n_lines long")]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    merged = rows.groupBy("household_key").agg(
+        F.max("last_day").alias("last_day"),
+        F.sum("freq").alias("freq"),
+        money_sum(F.col("sls")).alias("sls"),
+        F.sum("n_lines").alias("n_lines"),
     )
+    return merged, later
+
+
+def merge_household_spend(spark: SparkSession, state_dir: str, least: int = 1) -> None:
+    """Upsert the additions of all committed batches into the household table, if there are `least` such batches.
+
+    The merged table is written beside the one before, which readers use until it is complete.
+    """
+    merged, later = _household_spend(spark, state_dir)
+    if len(later) >= least:
+        merged.write.parquet(f"{state_dir}/households/until_{later[-1]}_{uuid.uuid4().hex}")
+
+
+def read_household_spend(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current household rows: the household table and the additions of the batches committed since."""
+    return _household_spend(spark, state_dir)[0]
 
 
 # --- drivers: a Structured Streaming query, or date batches -----------------------
@@ -341,14 +384,18 @@ def upsert_by_arrival_date(
     Consecutive dates are merged together `dates_per_step` at a time: keeping
     the earliest arrival makes that identical to applying them one by one,
     and the step's single commit record lists every date it covers.
+    A date may have been merged before it was over; lines that arrived on it
+    since are merged by the next run.
     """
     spark = feed.sparkSession
     sink = LineTableSink(state_dir, updaters=updaters)
     utc_day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400 * 1_000_000)).cast("long")
     dated = feed.withColumn("_day", utc_day)
-    days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()]
-    done = sink.log.covered(spark)
-    pending = [d for d in days if d not in done]
+    arrived = F.unix_micros("loaded_at")
+    days = dated.groupBy("_day").agg(F.max(arrived).alias("last")).orderBy("_day").collect()
+    done, until = sink.log.covered(spark), sink.log.merged_until(spark)
+    pending = [r["_day"] for r in days if r["_day"] not in done or r["last"] > until]
+    dated = dated.filter(~F.col("_day").isin(done) | (arrived > until)) if done else dated
     batch_id = sink.last_batch(spark)
     for start in range(0, len(pending), dates_per_step):
         group = pending[start : start + dates_per_step]

@@ -19,7 +19,7 @@ from basketry.plans.quality import basket_lines_dedup
 from basketry.plans.trends import weekly_kpis
 from basketry.sources.schemas import BASKET_LINES
 from basketry.streaming import jobs
-from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, read_household_spend
+from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, merge_household_spend, read_household_spend
 
 DAY_ONE = dt.datetime(2024, 1, 1)
 
@@ -139,6 +139,32 @@ def test_upsert_restarts_after_a_stop_between_write_and_commit(spark, scratch, f
     assert len(days) == len(set(days)) == feed.select(F.to_date("loaded_at")).distinct().count()
 
 
+def test_upsert_takes_later_lines_of_a_day_merged_before_it_was_over(spark, scratch, feed_rows):
+    feed = spark.createDataFrame(feed_rows, BASKET_LINES)
+    state = os.path.join(scratch, "unfinished")
+    noon = sorted(r[-1] for r in feed_rows)[len(feed_rows) // 2]
+    jobs.basket_lines_upsert(feed.filter(F.col("loaded_at") <= F.lit(noon)), state)
+    assert _as_set(jobs.basket_lines_upsert(feed, state)) == _as_set(basket_lines_dedup(feed))
+    batches = CommitLog(state).table(spark).count()
+    jobs.basket_lines_upsert(feed, state)
+    assert CommitLog(state).table(spark).count() == batches
+
+
+def test_household_table_takes_in_additions(spark, scratch, feed_rows):
+    state = os.path.join(scratch, "merged")
+    sink = LineTableSink(state, updaters=[HouseholdSpendState(state, merge_every=2)])
+    for k in range(5):
+        sink(spark.createDataFrame(feed_rows[k::5], BASKET_LINES), k)
+    assert sorted(name[:7] for name in os.listdir(f"{state}/households")) == ["until_1", "until_3"]
+    now = _as_set(read_household_spend(spark, state))
+    os.makedirs(f"{state}/households/until_4_ended")  # a merge that was interrupted
+    assert _as_set(read_household_spend(spark, state)) == now
+    merge_household_spend(spark, state)
+    last = next(name for name in os.listdir(f"{state}/households") if name.startswith("until_4_") and name != "until_4_ended")
+    assert _as_set(spark.read.parquet(f"{state}/households/{last}").select("household_key", "last_day", "freq", "sls", "n_lines")) == now
+    assert _as_set(read_household_spend(spark, state)) == now
+
+
 def test_batch_of_copies_only_changes_nothing(spark, scratch, feed_rows):
     state = os.path.join(scratch, "copies")
     sink = LineTableSink(state, updaters=[HouseholdSpendState(state)])
