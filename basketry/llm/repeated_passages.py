@@ -40,7 +40,7 @@ ANCHOR_BYTES = 24
 RUN = MIN_BYTES - ANCHOR_BYTES + 1
 CROWDED_BLOCKS = 1_000
 #: Text in one block of documents, on average.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 8_000_000
 _LAST = np.iinfo(np.int64).max
 _LOW = np.uint64(2**32 - 1)
 
