@@ -138,14 +138,14 @@ _WORDINGS = (
     ("copyright", "copyright", "copyright( c)? (19|20)[0-9]{2}"),
     ("proprietary", "proprietary", "(proprietary and confidential|confidential and proprietary)"),
 )
-#: Clauses that stand in the text of one license only, with its label and a keyword.
+#: Clauses that stand in the text of one license only, with its label and a keyword. Each also
+#: holds "software" or the keyword of another rule, so texts need not be searched for theirs.
 CLAUSES = (
     ("agpl-3", "copyleft", "is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community"),
     ("apache-1.1", "may not be called apache", "products derived from this software may not be called apache"),
     ("apache-2.0", "granting the license", "licensor shall mean the copyright owner or entity authorized by the copyright owner that is granting the license"),
     ("artistic-1.0", "artistic control", "the copyright holder maintains some semblance of artistic control"),
     ("artistic-2.0", "free software package", "this license establishes the terms under which a given free software package may be copied"),
-    ("beerware", "with this stuff", "you can do whatever you want with this stuff if we meet some day"),
     ("blueoak", "otherwise infringe", "licenses you to do everything with this software that would otherwise infringe that contributor s copyright"),
     ("boost-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
     ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
@@ -156,25 +156,24 @@ CLAUSES = (
     ("elastic-2.0", "managed service", "you may not provide the software to third parties as a hosted or managed service"),
     ("epl", "accompanying program", "the accompanying program is provided under the terms of this eclipse public license"),
     ("eupl", "the licensor as defined below", "under the terms of this licence when the licensor as defined below has placed the following notice"),
-    ("gfdl", "useful document", "to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("gfdl", "useful document", "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom"),
     ("gpl-2", "freedom to share", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license"),
     ("gpl-3", "copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works"),
     ("hpnd", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
     ("json", "not evil", "the software shall be used for good not evil"),
-    ("lgpl-2.1", "first released version", "this is the first released version of the lesser gpl"),
+    ("lgpl-2.1", "first released version", "this is the first released version of the lesser gpl it also counts as the successor of the gnu library public license"),
     ("lgpl-3", "incorporates the terms", "incorporates the terms and conditions of version 3 of the gnu general public license"),
     ("mpl-2.0", "covered software", "covered software means source code form to which the initial contributor has attached the notice"),
     ("ncsa", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software"),
-    ("ofl-1.1", "font projects", "to stimulate worldwide development of collaborative font projects"),
     ("ofl-1.1", "derivative works", "the fonts including any derivative works can be bundled embedded redistributed and or sold with any software"),
     ("openssl", "openssl", "this product includes software developed by the openssl project for use in the openssl toolkit"),
     ("postgresql", "permission to use copy", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
     ("python-2", "python available", "psf is making python available to licensee on an as is basis"),
-    ("sspl-1", "as a service", "if you make the functionality of the program or a modified version available to third parties as a service"),
+    ("sspl-1", "as a service", "if you make the functionality of the program or a modified version available to third parties as a service you must make the service source code available via network download to everyone at no charge under the terms of this license"),
     ("unicode", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of (the unicode )?data files"),
     ("unlicense", "anyone is free", "anyone is free to copy modify publish use compile sell or distribute this software"),
-    ("wtfpl", "changing it is allowed", "changing it is allowed as long as the name is changed"),
-    ("x11", "x consortium", "the name of the x consortium shall not be used in advertising"),
+    ("wtfpl", "changing it is allowed", "distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("x11", "x consortium", "the name of the x consortium shall not be used in advertising or otherwise to promote the sale use or other dealings in this software"),
     ("zlib", "misrepresented", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
 )
 
@@ -208,8 +207,8 @@ def _signatures() -> tuple[Rule, ...]:
 
 
 RULES = _signatures()
-#: A text that holds none of the rules' keywords needs no rules.
-_KEYWORDS = sorted({r.keyword for r in RULES})
+#: A text that holds none of these keywords needs no rules.
+_KEYWORDS = sorted({r.keyword for r in RULES if (r.label, r.keyword, r.pattern) not in CLAUSES} | {"software"})
 
 
 def _has_keyword(lowered: Column) -> Column:
