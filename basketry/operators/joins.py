@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, larger: str | None = None) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged or with the join hint `larger`.
 
     Counting stops after max_rows + 1 rows, so the check is cheap even when
     the side turns out large. A side over the bound is joined by shuffle,
@@ -17,4 +17,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     measured size.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    return df.hint(larger) if larger else df

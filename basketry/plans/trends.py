@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue
+from basketry.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from basketry.session import materialize
 from basketry.sources.readers import Tables
 
@@ -159,16 +160,17 @@ FROM k, q
 """
 
 
-def household_first_week(lines: DataFrame) -> DataFrame:
+def household_first_week(lines: DataFrame, max_broadcast: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Every purchase line with its household's first trading week attached.
 
     The first week is aggregated per household (map-side partial minimum, so
     a household holding a large share of the lines costs one partial row per
-    task) and joined back; adaptive execution splits a skewed join partition.
+    task) and joined back. The lines stream past a hash table of households,
+    of all of them or, beyond `max_broadcast`, of a part: they are never
+    sorted, so a task's memory does not grow with a household's lines.
     """
-    return lines.join(household_first_weeks(lines), "household_key").select(
-        *lines.columns, "first_week"
-    )
+    weeks = broadcast_if_small(materialize(household_first_weeks(lines)), max_broadcast, larger="shuffle_hash")
+    return lines.join(weeks, "household_key").select(*lines.columns, "first_week")
 
 
 HOUSEHOLD_FIRST_WEEK_SQL = """

@@ -41,6 +41,19 @@ def test_partition_invariant(spark, sf001, job, sql):
     assert_same(job(lines), sf001, sql)
 
 
+@pytest.mark.parametrize("held", [0, 1000])
+def test_first_week_is_attached_without_sorting_the_lines(spark, held):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = T.household_first_week(_hand_lines(spark), max_broadcast=held)
+        want = [(10, 1), (11, 1), (12, 1), (20, 50), (21, 50), (30, 52)]
+        assert sorted((r.basket_id, r.first_week) for r in found.collect()) == want
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _hand_lines(spark):
     # (household, basket, day, week, sales_value, retail_disc, coupon_match_disc)
     raw = [
