@@ -22,6 +22,8 @@ PICKS = 16
 RECOMMENDATIONS = 10
 #: Likenesses of two kinds that are held in memory at a time.
 LIKENESSES = 4_000_000
+#: Cells of a table of households by kinds that a task fills at a time.
+CELLS = 1_000_000
 
 
 def lapsing_households(lines: DataFrame) -> DataFrame:
@@ -88,6 +90,14 @@ SELECT household_key, CAST(rank AS INTEGER) AS rank, coupon_upc, buying_days FRO
 """
 
 
+def _slices(batches: Iterator[pd.DataFrame], kinds: int, cells: int = CELLS) -> Iterator[pd.DataFrame]:
+    """The rows of `batches`, so many at a time that a table of them by `kinds` has at most about `cells` cells."""
+    rows = max(1, cells // kinds)
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _indicators(sets: pd.Series, kinds: int) -> np.ndarray:
     """One row of 0s and 1s for each set of kind numbers."""
     x = np.zeros((len(sets), kinds))
@@ -102,7 +112,8 @@ def new_category_recommendations(lines: DataFrame, products: DataFrame, top: int
     square root of the product of their buyers. Households are held as sets
     of kinds; a task multiplies many of them at once with the likenesses.
     These number the square of the catalog's kinds, and are made and used for
-    so many kinds at a time that at most about `likenesses` are held.
+    so many kinds at a time that at most about `likenesses` are held. A task
+    takes few households at a time, so its memory does not grow with them.
     """
     spark = lines.sparkSession
     named = broadcast_if_small(products.select("product_id", F.col("sub_commodity_desc").alias("kind")).filter("kind IS NOT NULL"))
@@ -123,10 +134,9 @@ def new_category_recommendations(lines: DataFrame, products: DataFrame, top: int
 
         def together(batches: Iterator[pd.DataFrame], block: slice = block) -> Iterator[pd.DataFrame]:
             both = np.zeros((n, block.stop - block.start))
-            for batch in batches:
-                if len(batch):
-                    x = _indicators(batch["kinds"], n)
-                    both += x.T @ x[:, block]
+            for part in _slices(batches, n):
+                x = _indicators(part["kinds"], n)
+                both += x.T @ x[:, block]
             a, b = np.nonzero(both)
             yield pd.DataFrame({"a": a, "b": b, "n": both[a, b].astype(np.int64)})
 
@@ -136,16 +146,14 @@ def new_category_recommendations(lines: DataFrame, products: DataFrame, top: int
         like /= size[:, None] * size[block]
 
         def best(batches: Iterator[pd.DataFrame], block: slice = block, like: np.ndarray = like) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if not len(batch):
-                    continue
-                x = _indicators(batch["kinds"], n)
+            for part in _slices(batches, n):
+                x = _indicators(part["kinds"], n)
                 score = np.round(x @ like, 9)
                 score[x[:, block] > 0] = 0
                 order = np.argsort(-score, axis=1, kind="stable")[:, :top]
                 row, place = np.nonzero(np.take_along_axis(score, order, 1) > 0)
                 kind = order[row, place]
-                yield pd.DataFrame({"household_key": batch["household_key"].to_numpy()[row], "number": kind + block.start, "score": score[row, kind]})
+                yield pd.DataFrame({"household_key": part["household_key"].to_numpy()[row], "number": kind + block.start, "score": score[row, kind]})
 
         part = baskets.mapInPandas(best, "household_key long, number int, score double")
         found = part if found is None else found.union(part)

@@ -1,5 +1,6 @@
 """Offers, silent households and trade figures against DuckDB SQL, and the examples worked out by hand."""
 
+import pandas as pd
 import pytest
 from helpers import assert_same
 from pyspark.sql import functions as F
@@ -40,6 +41,13 @@ def test_recommendations_in_one_block_and_in_many(spark):
     assert targeting.new_category_recommendations(lines.limit(0), products).count() == 0
 
 
+def test_recommendations_take_few_households_at_a_time():
+    batches = [pd.DataFrame({"household_key": range(a, b)}) for a, b in ((0, 25), (25, 25), (25, 27))]
+    for kinds, most in ((3, 4), (50, 1)):
+        parts = list(targeting._slices(iter(batches), kinds, cells=12))
+        assert max(map(len, parts)) == most and [h for part in parts for h in part["household_key"]] == list(range(27))
+
+
 def test_price_response_by_hand(spark):
     rows = [(1, 1, 8, 8), (1, 2, 1, 2), (1, 2, 1, 2), (1, 3, 0, 5), (2, 1, 3, 1), (2, 2, 6, 2)]
     lines = spark.createDataFrame(rows, "product_id long, week_no int, quantity int, paid int").withColumn("sales_value", F.col("paid").cast("decimal(18,2)"))
