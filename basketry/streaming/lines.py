@@ -4,10 +4,13 @@ The feed arrives in loaded_at order. Each batch is merged into a line table
 so that a line (every column but loaded_at, nulls equal) is stored once,
 with its first arrival:
 
-1. the batch is de-duplicated on its own, keeping the earliest loaded_at;
-2. lines already stored are removed with a null-safe anti-join. A copy
-   shares its week with the original, so only the stored partitions of the
-   weeks in the batch are read, and of these only committed batches;
+1. hashes that the batch holds twice, or that stored lines have too, are
+   found. A copy shares its week with the original, so only the stored
+   partitions of the weeks in the batch are read, and of these only
+   committed batches;
+2. lines with such a hash are compared in full: copies within the batch
+   leave the earliest loaded_at, and lines already stored are removed with a
+   null-safe anti-join. All other lines are new, and are never shuffled;
 3. the new lines are written to partitions (week_no, batch_id) with dynamic
    partition overwrite, so replaying a batch after a failure rewrites the
    same partitions instead of adding copies;
@@ -29,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue
+from basketry.operators.joins import broadcast_if_small
 from basketry.sources.schemas import BASKET_LINES, LINE_COLUMNS, LINE_IDENTITY
 
 LINES = "lines"
@@ -115,6 +119,36 @@ class CommitLog:
         return None if log is None else log.select("batch_id")
 
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """`lines` with a hash of all that makes two lines the same."""
+    # The week of a stored line is read from a folder name, which may give another integer type; that changes the hash.
+    return lines.withColumn("_hash", F.xxhash64(*[F.col(c).cast("long") if c == "week_no" else F.col(c) for c in LINE_IDENTITY]))
+
+
+def _repeated_hashes(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Hashes of `rows` that occur in them twice or more, or in `stored` too."""
+    hashes = _hashed(rows).select("_hash", F.lit(True).alias("arrived"))
+    if stored is not None:
+        hashes = hashes.unionAll(_hashed(stored).select("_hash", F.lit(False)))
+    counted = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"), F.max("arrived").alias("arrived"))
+    return counted.filter("n > 1 AND arrived").select("_hash")
+
+
+def _new_lines(rows: DataFrame, stored: DataFrame | None, repeated: DataFrame) -> DataFrame:
+    """Each line of `rows` that `stored` lacks, once, with its first arrival.
+
+    Different lines may share a hash, so those whose hash is in `repeated` are compared in full.
+    """
+    rows = _hashed(rows)
+    alone = rows.join(repeated, "_hash", "left_anti").select(*LINE_COLUMNS)
+    doubtful = rows.join(repeated, "_hash", "left_semi").groupBy(*LINE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
+    if stored is not None:
+        prior = _hashed(stored).join(repeated, "_hash", "left_semi").select(*[F.col(c).alias(f"_p_{c}") for c in LINE_IDENTITY])
+        cond = [doubtful[c].eqNullSafe(prior[f"_p_{c}"]) for c in LINE_IDENTITY]
+        doubtful = doubtful.join(prior, cond, "left_anti")
+    return alone.unionByName(doubtful)
+
+
 Updater = Callable[[DataFrame, int, list], None]
 
 
@@ -136,7 +170,6 @@ class LineTableSink:
         if self.log.committed(spark, batch_id):
             return
         rows = batch.select(*LINE_COLUMNS)
-        deduped = rows.groupBy(*LINE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
         span = rows.agg(
             F.min("loaded_at").alias("lo"),
             F.max("loaded_at").alias("hi"),
@@ -148,16 +181,17 @@ class LineTableSink:
             return
         weeks = list(span["weeks"])
         stored = _read_partitions(spark, self.lines_path, "week_no", weeks)
-        new = deduped
         if stored is not None:
             # What an interrupted batch left behind is not stored: readers ignore it too.
             ids = self.log.ids(spark)
-            prior = stored.join(ids, "batch_id", "left_semi") if ids is not None else stored.limit(0)
-            prior = prior.select(*[F.col(c).alias(f"_p_{c}") for c in LINE_IDENTITY])
-            cond = [deduped[c].eqNullSafe(prior[f"_p_{c}"]) for c in LINE_IDENTITY]
-            new = deduped.join(prior, cond, "left_anti")
-        new = new.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _write_batch(new, self.lines_path, ["week_no", "batch_id"])
+            stored = stored.join(F.broadcast(ids), "batch_id", "left_semi") if ids is not None else None
+        repeated = _repeated_hashes(rows, stored).persist()
+        try:
+            new = _new_lines(rows, stored, broadcast_if_small(repeated))
+            new = new.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            _write_batch(new, self.lines_path, ["week_no", "batch_id"])
+        finally:
+            repeated.unpersist()
         written = _read_partitions(spark, self.lines_path, "week_no", weeks)
         written = written.filter(F.col("batch_id") == batch_id) if written is not None else None
         if written is not None and not written.isEmpty():  # else every line was a copy

@@ -18,8 +18,8 @@ from basketry.functions.columns import money_sum, revenue
 from basketry.plans.quality import basket_lines_dedup
 from basketry.plans.trends import weekly_kpis
 from basketry.sources.schemas import BASKET_LINES
-from basketry.streaming import jobs
-from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, merge_household_spend, read_household_spend
+from basketry.streaming import jobs, lines
+from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, merge_household_spend, read_household_spend, read_line_table
 
 DAY_ONE = dt.datetime(2024, 1, 1)
 
@@ -165,6 +165,20 @@ def test_household_table_takes_in_additions(spark, scratch, feed_rows):
     assert _as_set(read_household_spend(spark, state)) == now
 
 
+def test_lines_of_one_hash_are_compared_in_full(spark, scratch, feed_rows, monkeypatch):
+    feed = spark.createDataFrame(feed_rows, BASKET_LINES)
+    dedup = basket_lines_dedup(feed)
+    # Only hashes of lines that come again are kept for comparison.
+    assert lines._repeated_hashes(feed, None).count() == len({r[:-1] for r in feed_rows if [q[:-1] for q in feed_rows].count(r[:-1]) > 1})
+    assert lines._repeated_hashes(dedup, None).count() == 0
+    monkeypatch.setattr(lines, "_hashed", lambda df: df.withColumn("_hash", F.lit(1).cast("long")))
+    sink = LineTableSink(os.path.join(scratch, "alike"))
+    for k, part in enumerate((feed.filter("loaded_at < '2024-03-01'"), feed.filter("loaded_at >= '2024-03-01'"))):
+        sink(part, k)
+    assert _as_set(read_line_table(spark, sink.state_dir)) == _as_set(dedup)
+    assert read_line_table(spark, sink.state_dir).count() == dedup.count()
+
+
 def test_batch_of_copies_only_changes_nothing(spark, scratch, feed_rows):
     state = os.path.join(scratch, "copies")
     sink = LineTableSink(state, updaters=[HouseholdSpendState(state)])
