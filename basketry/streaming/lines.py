@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -369,14 +370,29 @@ def read_household_spend(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def feed_stream(spark: SparkSession, feed_dir: str, files_per_trigger: int = 64) -> DataFrame:
-    """The feed folder as a stream of lines, oldest files first."""
+    """The files that arrive in the feed folder as a stream of their paths, oldest first.
+
+    A batch of a stream is computed with all its columns each time it is used.
+    Lines read from the batch's files take only the columns that a step needs.
+    """
     return (
         spark.readStream.schema(BASKET_LINES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(feed_dir)
+        .filter("_metadata.row_index = 0")
+        .select("_metadata.file_path")
     )
 
 
+def read_arrived(files: DataFrame, feed_dir: str) -> DataFrame:
+    """The lines of one batch of `feed_stream`."""
+    spark = files.sparkSession
+    paths = [unquote(r["file_path"]) for r in files.collect()]
+    if not paths:
+        return spark.createDataFrame([], BASKET_LINES)
+    return spark.read.schema(BASKET_LINES).option("basePath", feed_dir).parquet(*paths)
+
+
 def run_stream(
     spark: SparkSession,
     feed_dir: str,
@@ -392,7 +408,7 @@ def run_stream(
     """
     query = (
         feed_stream(spark, feed_dir, files_per_trigger)
-        .writeStream.foreachBatch(sink)
+        .writeStream.foreachBatch(lambda files, batch_id: sink(read_arrived(files, feed_dir), batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

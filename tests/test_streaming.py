@@ -196,3 +196,19 @@ def test_batch_writes_state_of_its_own_households_only(spark, scratch, feed_rows
     sink(spark.createDataFrame(feed_rows, BASKET_LINES), 1)
     deltas = spark.read.parquet(f"{state}/household_deltas")
     assert [r.household_key for r in deltas.filter("batch_id = 1").collect()] == [7]
+
+
+def test_batches_of_the_stream_read_only_the_columns_used(spark, scratch, feed_rows):
+    feed_dir = os.path.join(scratch, "feed of lines")
+    _write_feed(spark, feed_rows, feed_dir, _windows(feed_rows))
+    plans, days = [], []
+
+    def sink(batch, batch_id):
+        used = batch.select("day")
+        plans.append(used._jdf.queryExecution().executedPlan().toString())
+        days.extend(r.day for r in used.collect())
+
+    lines.run_stream(spark, feed_dir, scratch, os.path.join(scratch, "progress"), sink, files_per_trigger=4)
+    assert len(plans) > 1
+    assert all("ReadSchema: struct<day:int>" in p for p in plans)
+    assert sorted(days) == sorted(r[2] for r in feed_rows)
