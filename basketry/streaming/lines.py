@@ -5,9 +5,9 @@ so that a line (every column but loaded_at, nulls equal) is stored once,
 with its first arrival:
 
 1. hashes that the batch holds twice, or that stored lines have too, are
-   found. A copy shares its week with the original, so only the stored
-   partitions of the weeks in the batch are read, and of these only
-   committed batches;
+   found. They cover only the few columns that nearly tell lines apart. A copy
+   shares its week with the original, so only the stored partitions of the
+   weeks in the batch are read, and of these only committed batches;
 2. lines with such a hash are compared in full: copies within the batch
    leave the earliest loaded_at, and lines already stored are removed with a
    null-safe anti-join. All other lines are new, and are never shuffled;
@@ -38,6 +38,8 @@ from basketry.sources.schemas import BASKET_LINES, LINE_COLUMNS, LINE_IDENTITY
 
 LINES = "lines"
 COMMITS = "_commits"
+#: A basket seldom holds a product twice at the same value, so these columns find nearly all lines without a copy.
+TELLING_COLUMNS = ("basket_id", "product_id", "sales_value")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -121,9 +123,8 @@ class CommitLog:
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
-    """`lines` with a hash of all that makes two lines the same."""
-    # The week of a stored line is read from a folder name, which may give another integer type; that changes the hash.
-    return lines.withColumn("_hash", F.xxhash64(*[F.col(c).cast("long") if c == "week_no" else F.col(c) for c in LINE_IDENTITY]))
+    """`lines` with a hash that copies of a line share, and hardly any other lines."""
+    return lines.withColumn("_hash", F.xxhash64(*TELLING_COLUMNS))
 
 
 def _repeated_hashes(rows: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -212,3 +213,13 @@ def test_batches_of_the_stream_read_only_the_columns_used(spark, scratch, feed_r
     assert len(plans) > 1
     assert all("ReadSchema: struct<day:int>" in p for p in plans)
     assert sorted(days) == sorted(r[2] for r in feed_rows)
+
+
+def test_search_for_copies_reads_few_columns(spark, scratch, feed_rows):
+    path = os.path.join(scratch, "narrow")
+    spark.createDataFrame(feed_rows, BASKET_LINES).write.parquet(path)
+    feed = spark.read.parquet(path)
+    plan = lines._repeated_hashes(feed, feed)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert schemas
+    assert {c for found in schemas for c in re.findall(r"(\w+):", found)} == {"basket_id", "product_id", "sales_value"}
