basket_lines_upsert: let the reader skip files of other dates

Symptom: every step of the upsert read the whole feed several times, although it merges only its own dates.
Evidence: the dates were picked by a computed day number, which the Parquet reader can't compare with a file's statistics; over 5 million lines, 259.3 million rows were read.
Fix: each step also filters on the first and last arrival of its dates, which the reader uses to skip row groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1983 -> 1438 s, shuffle 1.20 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 34.64 -> 9.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 8151 -> 6205 s, shuffle 7.42 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 224.60 -> 55.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2153 -> 1926 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 34.57 -> 9.28 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -443,14 +443,17 @@ def upsert_by_arrival_date(
     utc_day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400 * 1_000_000)).cast("long")
     dated = feed.withColumn("_day", utc_day)
     arrived = F.unix_micros("loaded_at")
-    days = dated.groupBy("_day").agg(F.max(arrived).alias("last")).orderBy("_day").collect()
+    days = dated.groupBy("_day").agg(F.min(arrived).alias("first"), F.max(arrived).alias("last")).orderBy("_day").collect()
     done, until = sink.log.covered(spark), sink.log.merged_until(spark)
-    pending = [r["_day"] for r in days if r["_day"] not in done or r["last"] > until]
+    pending = [r for r in days if r["_day"] not in done or r["last"] > until]
     dated = dated.filter(~F.col("_day").isin(done) | (arrived > until)) if done else dated
     batch_id = sink.last_batch(spark)
     for start in range(0, len(pending), dates_per_step):
-        group = pending[start : start + dates_per_step]
-        batch = dated.filter(F.col("_day").isin(group)).drop("_day")
+        step = pending[start : start + dates_per_step]
+        group = [r["_day"] for r in step]
+        # The reader can't tell a computed date from a file's statistics, but skips files outside this span.
+        span = [F.timestamp_micros(F.lit(t)) for t in (min(r["first"] for r in step), max(r["last"] for r in step))]
+        batch = dated.filter(F.col("loaded_at").between(*span) & F.col("_day").isin(group)).drop("_day")
         batch_id += 1
         sink(batch, batch_id, covers=group)
     return read_line_table(spark, state_dir)

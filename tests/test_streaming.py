@@ -151,6 +151,30 @@ def test_upsert_takes_later_lines_of_a_day_merged_before_it_was_over(spark, scra
     assert CommitLog(state).table(spark).count() == batches
 
 
+def test_upsert_steps_skip_files_of_other_dates(spark, scratch, feed_rows, monkeypatch):
+    # A line without a real arrival time, made up for the test, comes after all others.
+    rows = [*feed_rows, feed_rows[0][:1] + (9,) + feed_rows[0][2:-1] + (dt.datetime(9999, 12, 31, 23, 59, 59, 999999),)]
+    path = os.path.join(scratch, "feed")
+    spark.createDataFrame(rows, BASKET_LINES).write.parquet(path)
+    feed, merge, plans = spark.read.parquet(path), LineTableSink.__call__, []
+
+    def merges(self, batch, *args, **kwargs):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        merge(self, batch, *args, **kwargs)
+
+    monkeypatch.setattr(LineTableSink, "__call__", merges)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        final = jobs.basket_lines_upsert(feed, os.path.join(scratch, "state"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert _as_set(final) == _as_set(basket_lines_dedup(feed))
+    assert len(plans) > 1
+    for plan in plans:
+        pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+        assert "GreaterThanOrEqual(loaded_at," in pushed and "LessThanOrEqual(loaded_at," in pushed
+
+
 def test_household_table_takes_in_additions(spark, scratch, feed_rows):
     state = os.path.join(scratch, "merged")
     sink = LineTableSink(state, updaters=[HouseholdSpendState(state, merge_every=2)])
