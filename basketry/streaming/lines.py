@@ -29,7 +29,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import money_sum, revenue
@@ -171,7 +172,27 @@ class LineTableSink:
         spark = batch.sparkSession
         if self.log.committed(spark, batch_id):
             return
-        rows = batch.select(*LINE_COLUMNS)
+        # Merging uses the batch four times. Its files are read once; a copy on disk takes no memory, however large it is.
+        rows = batch.select(*LINE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+        try:
+            span = self._write_new_lines(rows, batch_id)
+        finally:
+            rows.unpersist()
+        if span is None:
+            self.log.record(spark, batch_id, None, None, 0, 0, covers)
+            return
+        if self.updaters:
+            weeks = list(span["weeks"])
+            written = _read_partitions(spark, self.lines_path, "week_no", weeks)
+            written = written.filter(F.col("batch_id") == batch_id) if written is not None else None
+            if written is not None and not written.isEmpty():  # else every line was a copy
+                for update in self.updaters:
+                    update(written, batch_id, weeks)
+        self.log.record(spark, batch_id, span["lo"], span["hi"], span["n"], None, covers)
+
+    def _write_new_lines(self, rows: DataFrame, batch_id: int) -> Row | None:
+        """Store the lines of a batch that committed batches lack; returns its arrival span, size and weeks, None if it is empty."""
+        spark = rows.sparkSession
         span = rows.agg(
             F.min("loaded_at").alias("lo"),
             F.max("loaded_at").alias("hi"),
@@ -179,10 +200,8 @@ class LineTableSink:
             F.array_sort(F.collect_set("week_no")).alias("weeks"),
         ).first()
         if span is None or span["n"] == 0:
-            self.log.record(spark, batch_id, None, None, 0, 0, covers)
-            return
-        weeks = list(span["weeks"])
-        stored = _read_partitions(spark, self.lines_path, "week_no", weeks)
+            return None
+        stored = _read_partitions(spark, self.lines_path, "week_no", list(span["weeks"]))
         if stored is not None:
             # What an interrupted batch left behind is not stored: readers ignore it too.
             ids = self.log.ids(spark)
@@ -194,12 +213,7 @@ class LineTableSink:
             _write_batch(new, self.lines_path, ["week_no", "batch_id"])
         finally:
             repeated.unpersist()
-        written = _read_partitions(spark, self.lines_path, "week_no", weeks)
-        written = written.filter(F.col("batch_id") == batch_id) if written is not None else None
-        if written is not None and not written.isEmpty():  # else every line was a copy
-            for update in self.updaters:
-                update(written, batch_id, weeks)
-        self.log.record(spark, batch_id, span["lo"], span["hi"], span["n"], None, covers)
+        return span
 
     def last_batch(self, spark: SparkSession) -> int:
         """The largest batch id in storage, committed or not; 0 without any."""

@@ -239,6 +239,31 @@ def test_batches_of_the_stream_read_only_the_columns_used(spark, scratch, feed_r
     assert sorted(days) == sorted(r[2] for r in feed_rows)
 
 
+def _counted(spark, rows, read):
+    """`rows` as lines, each of which adds 1 to `read` whenever it is read."""
+
+    def counts(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 4).map(counts), BASKET_LINES, verifySchema=False)
+
+
+def test_merge_reads_each_line_of_a_batch_once(spark, scratch, feed_rows):
+    read = spark.sparkContext.accumulator(0)
+    odd = [feed_rows[0][:3] + (None,) + feed_rows[0][4:]] * 2  # without a week, and twice
+    rows = sorted([*feed_rows, *odd], key=lambda r: r[-1])
+    half = len(rows) // 2
+    sink = LineTableSink(os.path.join(scratch, "once"))
+    for k, part in enumerate((rows[:half], rows[half:], [])):
+        sink(_counted(spark, part, read), k)
+    assert read.value == len(rows)
+    want = basket_lines_dedup(spark.createDataFrame(feed_rows, BASKET_LINES))
+    got = read_line_table(spark, sink.state_dir)
+    assert _as_set(got.filter("week_no IS NOT NULL")) == _as_set(want)
+    assert CommitLog(sink.state_dir).table(spark).count() == 3
+
+
 def test_search_for_copies_reads_few_columns(spark, scratch, feed_rows):
     path = os.path.join(scratch, "narrow")
     spark.createDataFrame(feed_rows, BASKET_LINES).write.parquet(path)
