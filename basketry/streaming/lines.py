@@ -261,23 +261,28 @@ class WeeklyKpiState:
 
     def __call__(self, lines: DataFrame, batch_id: int, weeks: list) -> None:
         spark = lines.sparkSession
-        cust = _new_keys(lines, self.state_dir, "week_households", ["household_key"], batch_id, weeks)
-        baskets = _new_keys(lines, self.state_dir, "week_baskets", ["basket_id"], batch_id, weeks)
-        rev = lines.groupBy("week_no").agg(money_sum(revenue()).alias("rev"))
-        new_cust = cust.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_cust"))
-        new_orders = baskets.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_orders"))
-        deltas = (
-            rev.join(new_cust, "week_no", "full")
-            .join(new_orders, "week_no", "full")
-            .select(
-                "week_no",
-                F.coalesce("rev", F.lit(0).cast("decimal(38,2)")).alias("rev"),
-                F.coalesce("new_cust", F.lit(0)).cast("long").alias("new_cust"),
-                F.coalesce("new_orders", F.lit(0)).cast("long").alias("new_orders"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
+        # All three figures come from these columns of the new lines, which are read once.
+        lines = lines.select("week_no", "household_key", "basket_id", revenue().alias("revenue")).persist(StorageLevel.DISK_ONLY)
+        try:
+            cust = _new_keys(lines, self.state_dir, "week_households", ["household_key"], batch_id, weeks)
+            baskets = _new_keys(lines, self.state_dir, "week_baskets", ["basket_id"], batch_id, weeks)
+            rev = lines.groupBy("week_no").agg(money_sum(F.col("revenue")).alias("rev"))
+            new_cust = cust.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_cust"))
+            new_orders = baskets.groupBy("week_no").agg(F.count(F.lit(1)).alias("new_orders"))
+            deltas = (
+                rev.join(new_cust, "week_no", "full")
+                .join(new_orders, "week_no", "full")
+                .select(
+                    "week_no",
+                    F.coalesce("rev", F.lit(0).cast("decimal(38,2)")).alias("rev"),
+                    F.coalesce("new_cust", F.lit(0)).cast("long").alias("new_cust"),
+                    F.coalesce("new_orders", F.lit(0)).cast("long").alias("new_orders"),
+                    F.lit(batch_id).cast("long").alias("batch_id"),
+                )
             )
-        )
-        _write_batch(deltas, f"{self.state_dir}/week_deltas", ["batch_id"])
+            _write_batch(deltas, f"{self.state_dir}/week_deltas", ["batch_id"])
+        finally:
+            lines.unpersist()
         history = spark.read.parquet(f"{self.state_dir}/week_deltas").filter(
             F.col("week_no").isin(weeks) & (F.col("batch_id") <= batch_id)
         )

@@ -20,7 +20,7 @@ from basketry.plans.quality import basket_lines_dedup
 from basketry.plans.trends import weekly_kpis
 from basketry.sources.schemas import BASKET_LINES
 from basketry.streaming import jobs, lines
-from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, merge_household_spend, read_household_spend, read_line_table
+from basketry.streaming.lines import CommitLog, HouseholdSpendState, LineTableSink, WeeklyKpiState, merge_household_spend, read_household_spend, read_line_table
 
 DAY_ONE = dt.datetime(2024, 1, 1)
 
@@ -264,6 +264,15 @@ def test_merge_reads_each_line_of_a_batch_once(spark, scratch, feed_rows):
     assert CommitLog(sink.state_dir).table(spark).count() == 3
 
 
+def test_weekly_figures_read_each_new_line_once(spark, scratch, feed_rows):
+    read = spark.sparkContext.accumulator(0)
+    weeks = sorted({r[3] for r in feed_rows})
+    WeeklyKpiState(scratch)(_counted(spark, feed_rows, read), 0, weeks)
+    assert read.value == len(feed_rows)
+    got = spark.read.parquet(f"{scratch}/week_updates").select("week_no", "rev", "cust", "orders")
+    assert _as_set(got) == _as_set(weekly_kpis(spark.createDataFrame(feed_rows, BASKET_LINES)))
+
+
 def test_search_for_copies_reads_few_columns(spark, scratch, feed_rows):
     path = os.path.join(scratch, "narrow")
     spark.createDataFrame(feed_rows, BASKET_LINES).write.parquet(path)
